@@ -1,8 +1,11 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after counting it against a row bound; beyond the
-bound the plain (shuffled) join is kept, so nothing whose size grows with the
-data is ever shipped whole to every executor.
+A side is broadcast only when the optimizer's size estimate for it is known
+and below a byte bound.  For file scans the estimate is the size of the files
+read, an upper bound that needs no extra job.  Where no bound is known (after
+an aggregation, say) the plain join is kept and adaptive execution picks a
+broadcast at run time from the measured shuffle size, so nothing whose size
+grows with the data is ever shipped whole to every executor.
 """
 
 from __future__ import annotations
@@ -10,18 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables, word lists and per-group offset tables stay far below this.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Dimension tables and word lists stay far below this.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def broadcast_checked(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is known to be below ``max_bytes``, else ``df``."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> list:

@@ -19,6 +19,9 @@ WHITESPACE_CLASS = (
 )
 STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
+# A class code 0..3 written as a whole number, optionally padded or with zero decimals.
+CODE_PATTERN = rf"^{WHITESPACE_CLASS}*\+?0*([0-3])(?:\.0*)?{WHITESPACE_CLASS}*$"
+
 # A token is a run of ASCII letters and digits, or a run of Han characters.
 TOKEN_RUN_PATTERN = r"[A-Za-z0-9]+|\p{IsHan}+"
 
@@ -56,13 +59,10 @@ def parse_count(col: Column | str) -> Column:
 
 
 def parse_int_code(col: Column | str) -> Column:
-    """A code stored as text (``' 1'``, ``'2.0'``) as an int, NULL unless whole."""
-    c = strip_ws(col)
-    num = c.try_cast("double")
-    return F.when(
-        c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$") & (num == F.floor(num)),
-        num.cast("int"),
-    )
+    """A class code stored as text, as an int: whole numbers 0..3 (``'1'``, ``' 1'``, ``'2.0'``), else NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    digit = F.regexp_extract(c, CODE_PATTERN, 1)
+    return F.when(digit != "", digit.cast("int"))
 
 
 def tokens(col: Column | str) -> Column:

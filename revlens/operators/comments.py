@@ -133,7 +133,7 @@ def labelled_set(raw: DataFrame) -> DataFrame:
         "content",
         parse_count("like_count").alias("likes"),
         parse_count("sub_comment_count").alias("replies"),
-        F.when(code.between(0, 3), code).cast("int").alias("label"),
+        code.alias("label"),
         F.col("like_count").alias("like_count"),
         F.col("sub_comment_count").alias("sub_comment_count"),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.functions.text import ASCII_DIGIT_VALUES, NON_ASCII_DIGITS, WHITESPACE_CLASS
+from revlens.functions.text import ASCII_DIGIT_VALUES, CODE_PATTERN, NON_ASCII_DIGITS, WHITESPACE_CLASS
 from revlens.operators.comments import canonical_comments, labelled_set
 from revlens.session import new_run_dir
 from revlens.sources.tables import read_table
@@ -72,13 +72,10 @@ FROM review_comments r LEFT JOIN car_models m ON r.source_table = m.table_name
 """
 
 # Label text read as a whole number 0..3, else NULL.
-_LABEL_TEXT = strip_sql("sentiment_analysis_results")
 LABELLED_SET_SQL = f"""
 SELECT id, car_name, content,
        {count_sql('like_count')} AS likes,
        {count_sql('sub_comment_count')} AS replies,
-       CASE WHEN regexp_matches({_LABEL_TEXT}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
-                 AND TRY_CAST({_LABEL_TEXT} AS DOUBLE) IN (0, 1, 2, 3)
-            THEN CAST(TRY_CAST({_LABEL_TEXT} AS DOUBLE) AS INTEGER) END AS label
+       CAST(NULLIF(regexp_extract(sentiment_analysis_results, '{CODE_PATTERN}', 1), '') AS INTEGER) AS label
 FROM (SELECT DISTINCT * FROM labelled_comments)
 """
