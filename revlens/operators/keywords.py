@@ -48,21 +48,18 @@ def comment_tokens(comments: DataFrame, stopwords: DataFrame, drop_ascii: bool =
 
 def keyword_counts(comments: DataFrame, car_models: DataFrame, stopwords: DataFrame,
                    drop_ascii: bool = True) -> DataFrame:
-    """Occurrences per ``(entity_id, label, word)`` of keyword tokens in labelled comments of known cars."""
-    rows = known_entities(comments.filter(F.col("label").isNotNull()), car_models)
-    toks = comment_tokens(rows, stopwords, drop_ascii=drop_ascii, extra_cols=("entity_id", "label"))
-    return toks.filter("is_keyword").groupBy("entity_id", "label", F.col("token").alias("word")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """Occurrences per ``(entity_id, sentiment_type, word)`` of keyword tokens in labelled comments of known cars.
 
-
-def with_any_slice(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Slices 0..3 are the labels; slice 4 sums a word's counts over all four."""
-    by_label = counts.select(*keys, F.col("label").alias("sentiment_type"), "word", "count")
-    any_label = counts.groupBy(*keys, "word").agg(F.sum("count").alias("count")).select(
-        *keys, F.lit(ANY_LABEL_SLICE).alias("sentiment_type"), "word", "count"
-    )
-    return by_label.unionByName(any_label)
+    Slices 0..3 are the labels and slice 4 sums a word over all four; both come
+    from one scan through grouping sets.
+    """
+    rows = known_entities(comments.filter(F.col("label").isNotNull()), car_models)
+    toks = comment_tokens(rows, stopwords, drop_ascii=drop_ascii, extra_cols=("entity_id", "label")).filter(
+        "is_keyword").select("entity_id", "label", F.col("token").alias("word"))
+    counted = toks.groupingSets([["entity_id", "label", "word"], ["entity_id", "word"]],
+                                "entity_id", "label", "word").agg(F.count(F.lit(1)).alias("count"))
+    return counted.select("entity_id", F.coalesce("label", F.lit(ANY_LABEL_SLICE)).cast("int").alias("sentiment_type"),
+                          "word", "count")
 
 
 def _ranked_keywords(sliced: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -75,16 +72,15 @@ def _ranked_keywords(sliced: DataFrame, keys: list[str], k: int) -> DataFrame:
 
 def keywords_by_entity(counts: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     """Top-k keywords per car and slice by occurrences, ties by word."""
-    return _ranked_keywords(with_any_slice(counts, ["entity_id"]), ["entity_id"], k)
+    return _ranked_keywords(counts, ["entity_id"], k)
 
 
 def keywords_by_category(counts: DataFrame, car_models: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     """Top-k keywords per category and slice, counts summed over the category's cars first."""
     bridge = broadcast_checked(category_bridge(car_models).select("entity_id", "category"))
-    per_cat = counts.join(bridge, "entity_id").groupBy("category", "label", "word").agg(
-        F.sum("count").alias("count")
-    )
-    return _ranked_keywords(with_any_slice(per_cat, ["category"]), ["category"], k)
+    per_cat = counts.join(bridge, "entity_id").groupBy("category", "sentiment_type", "word").agg(
+        F.sum("count").alias("count"))
+    return _ranked_keywords(per_cat, ["category"], k)
 
 
 def vocabulary_counts(comments: DataFrame, stopwords: DataFrame) -> DataFrame:
