@@ -187,16 +187,23 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
     done = committed_scores(spark, output)
     if done is not None:
         pending = pending.join(done.select("comment_id"), "comment_id", "left_anti")
+    quarantine_runs = [f"{output}/quarantine/{n}" for n in list_children(spark, f"{output}/quarantine")
+                       if committed(spark, f"{output}/quarantine/{n}")]
+    if quarantine_runs:
+        pending = pending.join(spark.read.parquet(*quarantine_runs).select("comment_id"), "comment_id", "left_anti")
     blank = pending.filter(~F.col("has_text")).select("source_table", F.lit("blank_text").alias("reason"),
                                                       "comment_id")
     todo = pending.filter("has_text")
     n_todo = todo.count()
-    if n_todo == 0 and blank.limit(1).count() == 0:
-        return done.select(*SCORE_COLUMNS) if done is not None else spark.createDataFrame(
-            [], "comment_id bigint, label int, probs array<double>")
+    has_blank = blank.limit(1).count() > 0
+    empty = spark.createDataFrame([], "comment_id bigint, label int, probs array<double>")
+    if n_todo == 0 and not has_blank:
+        return done.select(*SCORE_COLUMNS) if done is not None else empty
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    if blank.limit(1).count():
+    if has_blank:
         blank.write.mode("errorifexists").parquet(f"{output}/quarantine/run={stamp}")
+    if n_todo == 0:
+        return done.select(*SCORE_COLUMNS) if done is not None else empty
     model_path = f"{output}/models/{model_version}"
     if not committed(spark, f"{model_path}/class_sizes"):
         train_scoring_model(spark, source).save(model_path)
