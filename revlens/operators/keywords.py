@@ -8,12 +8,13 @@ per (car, label, word) and map task rather than one per token.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.constants import ANY_LABEL_SLICE
 from revlens.functions.joins import broadcast_checked, collect_bounded
-from revlens.functions.text import ascii_lower, is_all_ascii, is_all_digits, tokens
+from revlens.functions.text import is_all_ascii, is_all_digits, tokens
 from revlens.operators.comments import category_bridge, known_entities
 from revlens.operators.rank import top_k
 
@@ -119,19 +120,54 @@ def tfidf_keywords(comments: DataFrame, car_models: DataFrame, stopwords: DataFr
                          F.col("tf").cast("bigint").alias("tf"), F.col("df").cast("bigint").alias("df"), "score")
 
 
-def _term_array(terms: DataFrame) -> Column:
-    rows = collect_bounded(terms.select("term").orderBy("term"), MAX_LEXICON_TERMS)
-    return F.array(*[F.lit(r["term"]) for r in rows]) if rows else F.array().cast("array<string>")
+def _term_list(terms: DataFrame) -> list[str]:
+    return sorted(r["term"] for r in collect_bounded(terms.select("term").distinct(), MAX_LEXICON_TERMS))
+
+
+def _matcher(term_list: list[str], fold_ascii: bool):
+    """A pandas function returning, per text, the sorted distinct terms it contains.
+
+    Texts are scanned once with an Aho-Corasick automaton, so the cost per
+    text grows with its length, not with the number of terms.
+    """
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    state: dict = {}
+
+    def automaton():
+        if "a" not in state:
+            import ahocorasick
+
+            a = ahocorasick.Automaton()
+            for t in term_list:
+                a.add_word(t, t)
+            a.make_automaton()
+            state["a"] = a
+        return state["a"]
+
+    def match(texts: pd.Series) -> pd.Series:
+        if not term_list:
+            return pd.Series([[] for _ in range(len(texts))])
+        a = automaton()
+        out = []
+        for text in texts:
+            if text is None:
+                out.append(None)
+                continue
+            hay = text.translate(fold) if fold_ascii else text
+            out.append(sorted({t for _, t in a.iter(hay)}))
+        return pd.Series(out)
+
+    return match
 
 
 def matched_terms(text: Column, terms: DataFrame, fold_ascii: bool) -> Column:
-    """Sorted lexicon terms occurring in ``text`` as substrings.
+    """Sorted distinct lexicon terms occurring in ``text`` as substrings.
 
-    The lexicon is a curated list with a checked size, inlined as a literal
-    array so matching stays a JVM-side expression with no join.
+    The curated lexicon has a checked size and travels with the function; with
+    ``fold_ascii`` the text's ASCII letters are lower-cased before matching.
     """
-    haystack = ascii_lower(text) if fold_ascii else text
-    return F.filter(_term_array(terms), lambda t: F.instr(haystack, t) > 0)
+    match = F.pandas_udf(_matcher(_term_list(terms), fold_ascii), "array<string>")
+    return match(text)
 
 
 def lexicon_filter(comments: DataFrame, lexicon_ascii_folded: DataFrame) -> DataFrame:
