@@ -74,27 +74,28 @@ def fit_naive_bayes(train: DataFrame, stopwords: DataFrame, text_col: str = "con
     return NaiveBayesModel(counts, sizes)
 
 
-def _log_tables(model: NaiveBayesModel):
-    """Per-token log P(w | c) and per-class log priors, with Laplace smoothing over |V|."""
+def _log_tables(model: NaiveBayesModel, alpha: float = 1.0):
+    """Per-token log P(w | c) and per-class log priors, with additive smoothing ``alpha`` over |V|."""
     stats = model.token_counts.agg(
         F.count(F.lit(1)).alias("v"), *[F.sum(f"c{k}").alias(f"t{k}") for k in LABELS]).collect()[0]
     sizes = {r["label"]: r["n"] for r in model.class_sizes.collect()}
     n_total = sum(sizes.values())
     v = stats["v"]
     log_p = model.token_counts.select(
-        "token", *[F.log((F.col(f"c{k}") + 1.0) / F.lit(float((stats[f"t{k}"] or 0) + v))).alias(f"lp{k}")
+        "token", *[F.log((F.col(f"c{k}") + alpha) / F.lit(float((stats[f"t{k}"] or 0) + alpha * v))).alias(f"lp{k}")
                    for k in LABELS])
     priors = [math.log(sizes[k] / n_total) if sizes.get(k) else None for k in LABELS]
     return log_p, priors
 
 
 def score_naive_bayes(model: NaiveBayesModel, rows: DataFrame, stopwords: DataFrame, text_col: str = "content",
-                      id_col: str = "id", engagement: bool = False) -> DataFrame:
+                      id_col: str = "id", engagement: bool = False, alpha: float = 1.0) -> DataFrame:
     """``(id, probs, pred)`` for every row; tokens outside the vocabulary are ignored.
 
-    A class without training rows gets probability 0.
+    ``alpha`` is the additive smoothing (1 is Laplace).  A class without
+    training rows gets probability 0.
     """
-    log_p, priors = _log_tables(model)
+    log_p, priors = _log_tables(model, alpha)
     toks = model_tokens(rows, text_col, stopwords, id_col, engagement)
     sums = toks.join(log_p, "token").groupBy(id_col).agg(*[F.sum(f"lp{k}").alias(f"s{k}") for k in LABELS])
     scored = rows.select(id_col).join(sums, id_col, "left")

@@ -41,7 +41,7 @@ def confusion(rows: DataFrame, keys: list[str], label_col: str = "label", pred_c
     counts = rows.groupBy(*keys, F.col(label_col).alias("true_label"), F.col(pred_col).alias("pred_label")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    grid = _class_grid(rows.select(*keys).distinct())
+    grid = _class_grid(counts.select(*keys).distinct())
     return grid.join(counts, [*keys, "true_label", "pred_label"], "left").select(
         *keys, F.col("true_label").cast("int"), F.col("pred_label").cast("int"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -52,42 +52,54 @@ def _safe_div(a, b):
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 
 
+def _wide_counts(conf: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with tp, support and predicted counts of every class."""
+    aggs = []
+    for k in LABELS:
+        aggs += [
+            F.sum(F.when((F.col("true_label") == k) & (F.col("pred_label") == k), F.col("count")).otherwise(0))
+            .alias(f"tp{k}"),
+            F.sum(F.when(F.col("true_label") == k, F.col("count")).otherwise(0)).alias(f"sup{k}"),
+            F.sum(F.when(F.col("pred_label") == k, F.col("count")).otherwise(0)).alias(f"pred{k}"),
+        ]
+    return conf.groupBy(*keys).agg(*aggs)
+
+
 def per_class_metrics(conf: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and class: precision, recall, f1, support (zero denominators give 0)."""
-    tp = conf.filter(F.col("true_label") == F.col("pred_label")).select(
-        *keys, F.col("true_label").alias("cls"), F.col("count").alias("tp"))
-    support = conf.groupBy(*keys, F.col("true_label").alias("cls")).agg(F.sum("count").alias("support"))
-    predicted = conf.groupBy(*keys, F.col("pred_label").alias("cls")).agg(F.sum("count").alias("predicted"))
-    j = tp.join(support, [*keys, "cls"]).join(predicted, [*keys, "cls"])
-    p = _safe_div(F.col("tp"), F.col("predicted"))
-    r = _safe_div(F.col("tp"), F.col("support"))
-    return j.select(*keys, "cls", "tp", "support", p.alias("precision"), r.alias("recall")).withColumn(
-        "f1", _safe_div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    )
+    """Per key and class: tp, support, precision, recall, f1 (zero denominators give 0), from one aggregation."""
+    wide = _wide_counts(conf, keys)
+    rows = []
+    for k in LABELS:
+        p = _safe_div(F.col(f"tp{k}"), F.col(f"pred{k}"))
+        r = _safe_div(F.col(f"tp{k}"), F.col(f"sup{k}"))
+        rows.append(F.struct(F.lit(k).alias("cls"), F.col(f"tp{k}").alias("tp"), F.col(f"sup{k}").alias("support"),
+                             p.alias("precision"), r.alias("recall"),
+                             _safe_div(2 * p * r, p + r).alias("f1")))
+    return wide.select(*keys, F.explode(F.array(*rows)).alias("m")).select(*keys, "m.*")
 
 
 def classification_report(conf: DataFrame, keys: list[str]) -> DataFrame:
     """Rows '0'..'3', 'macro avg' and 'weighted avg' per key, with accuracy repeated on each."""
-    pc = per_class_metrics(conf, keys)
-    totals = pc.groupBy(*keys).agg(
-        F.sum("support").alias("rows"), F.sum("tp").alias("correct"),
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-    )
-    classes = pc.select(*keys, F.col("cls").cast("string").alias("row_name"), "precision", "recall", "f1",
-                        F.col("support").cast("bigint").alias("support"))
-    macro = totals.select(*keys, F.lit("macro avg").alias("row_name"), F.col("mp").alias("precision"),
-                          F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                          F.col("rows").cast("bigint").alias("support"))
-    weighted = totals.select(*keys, F.lit("weighted avg").alias("row_name"),
-                             _safe_div(F.col("wp"), F.col("rows")).alias("precision"),
-                             _safe_div(F.col("wr"), F.col("rows")).alias("recall"),
-                             _safe_div(F.col("wf"), F.col("rows")).alias("f1"),
-                             F.col("rows").cast("bigint").alias("support"))
-    acc = totals.select(*keys, _safe_div(F.col("correct"), F.col("rows")).alias("accuracy"))
-    return classes.unionByName(macro).unionByName(weighted).join(acc, keys)
+    wide = _wide_counts(conf, keys)
+    p = {k: _safe_div(F.col(f"tp{k}"), F.col(f"pred{k}")) for k in LABELS}
+    r = {k: _safe_div(F.col(f"tp{k}"), F.col(f"sup{k}")) for k in LABELS}
+    f1 = {k: _safe_div(2 * p[k] * r[k], p[k] + r[k]) for k in LABELS}
+    sup = {k: F.col(f"sup{k}") for k in LABELS}
+    rows_total = sum(sup.values())
+    correct = sum(F.col(f"tp{k}") for k in LABELS)
+    n = float(len(LABELS))
+
+    def entry(name, precision, recall, f, support):
+        return F.struct(F.lit(name).alias("row_name"), precision.alias("precision"), recall.alias("recall"),
+                        f.alias("f1"), support.cast("bigint").alias("support"))
+
+    entries = [entry(str(k), p[k], r[k], f1[k], sup[k]) for k in LABELS]
+    entries.append(entry("macro avg", sum(p.values()) / n, sum(r.values()) / n, sum(f1.values()) / n, rows_total))
+    entries.append(entry("weighted avg", _safe_div(sum(p[k] * sup[k] for k in LABELS), rows_total),
+                         _safe_div(sum(r[k] * sup[k] for k in LABELS), rows_total),
+                         _safe_div(sum(f1[k] * sup[k] for k in LABELS), rows_total), rows_total))
+    return wide.select(*keys, F.explode(F.array(*entries)).alias("m"),
+                       _safe_div(correct, rows_total).alias("accuracy")).select(*keys, "m.*", "accuracy")
 
 
 def roc_auc_ovr(rows: DataFrame, keys: list[str], n_buckets: int = AUC_BUCKETS) -> DataFrame:

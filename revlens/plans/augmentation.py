@@ -11,7 +11,6 @@ from revlens.constants import (
 from revlens.functions.probs import threshold_label
 from revlens.functions.text import parse_count
 from revlens.operators import augment as aug
-from revlens.operators import classify as clf
 from revlens.operators import neighbours as nb
 from revlens.operators import sampling as smp
 from revlens.operators.keywords import relevance_of_texts
@@ -54,16 +53,13 @@ def augment_sources(sources: DataFrame, inputs: dict, seed: int = DEFAULT_SEED)
 def consistency_scores(spark: SparkSession, source: str, augmented: DataFrame, work: str,
                        threshold: float = SHIPPED_THRESHOLD) -> DataFrame:
     """Predicted labels of augmented texts from the trained classifier: ``(id, pred)``."""
-    from pyspark.ml import PipelineModel
-
-    from revlens.plans.models import run_classifier_training
+    from revlens.plans.models import run_classifier_training, trained_classifier
 
     run_classifier_training(spark, f"{source}/labelled_comments.parquet", f"{work}/classifier")
-    model = PipelineModel.load(f"{work}/classifier/model")
+    score = trained_classifier(spark, f"{work}/classifier")
     rows = augmented.select("id", "content", parse_count("like_count").alias("likes"),
                             parse_count("sub_comment_count").alias("replies"))
-    scored = clf.pipeline_scores(model, clf.featurize(rows, "content", None))
-    return scored.select("id", threshold_label("probs", threshold).alias("pred"))
+    return score(rows).select("id", threshold_label("probs", threshold).alias("pred"))
 
 
 def label_consistency_of(augmented: DataFrame, preds: DataFrame) -> DataFrame:

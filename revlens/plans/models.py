@@ -81,37 +81,83 @@ def dataset_split(rows: DataFrame, version: str, seed: int = DEFAULT_SEED) -> Da
     return smp.stratified_split(rows, seed)
 
 
-def run_classifier_training(spark: SparkSession, input_path: str, output: str, dataset: str = "v3",
-                            candidates: tuple[tuple[int, float], ...] = ((10, 0.01), (25, 0.01)),
-                            seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train one pipeline per candidate ``(max_iter, reg_param)`` and keep the best by validation F1.
+NB_CANDIDATES = (("naive_bayes", 1.0), ("naive_bayes", 0.5), ("naive_bayes", 0.2))
+LOGISTIC_CANDIDATES = (("logistic", 10, 0.01), ("logistic", 25, 0.01))
+
+
+def fit_candidate(spec: tuple, train: DataFrame):
+    if spec[0] == "naive_bayes":
+        return clf.fit_naive_bayes(train, no_stopwords(train.sparkSession), engagement=True)
+    return clf.logistic_pipeline(spec[1], spec[2]).fit(clf.featurize(train, "content", None).withColumn(
+        "label", F.col("label").cast("double")))
+
+
+def score_candidate(spec: tuple, model, rows: DataFrame) -> DataFrame:
+    """``(id, probs, pred)`` of a fitted candidate for rows with ``id, content, likes, replies``."""
+    if spec[0] == "naive_bayes":
+        return clf.score_naive_bayes(model, rows, no_stopwords(rows.sparkSession), engagement=True, alpha=spec[1])
+    return clf.pipeline_scores(model, clf.featurize(rows, "content", None))
+
+
+def save_candidate(spec: tuple, model, path: str) -> None:
+    if spec[0] == "naive_bayes":
+        model.save(path)
+    else:
+        model.write().save(path)
+
+
+def load_candidate(spark: SparkSession, spec: tuple, path: str):
+    if spec[0] == "naive_bayes":
+        return clf.NaiveBayesModel.load(spark, path)
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path)
+
 
-    Saves the chosen model under ``output/model`` and per-candidate metrics
-    under ``output/candidates``; returns the chosen model's validation scores.
+def run_classifier_training(spark: SparkSession, input_path: str, output: str, dataset: str = "v3",
+                            candidates: tuple[tuple, ...] = NB_CANDIDATES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train every candidate on the train split and keep the best by validation weighted F1.
+
+    Candidates are naive Bayes settings (smoothing) or logistic-regression
+    pipelines (``("logistic", max_iter, reg_param)``); the earliest wins ties.
+    Saves the chosen model under ``output/model`` (its spec in
+    ``output/model_spec.json``) and per-candidate metrics under
+    ``output/candidates``; returns the chosen model's validation scores.
     """
     split = dataset_split(labelled_set(load_labelled_input(spark, input_path)), dataset, seed)
     split.write.mode("errorifexists").parquet(f"{output}/split")
     split = spark.read.parquet(f"{output}/split")
-    feats = clf.featurize(split, "content", None).withColumn("label", F.col("label").cast("double"))
-    train = feats.filter(F.col("split") == "train")
-    valid = feats.filter(F.col("split") == "validation")
+    train = split.filter(F.col("split") == "train")
+    valid = split.filter(F.col("split") == "validation")
+    truth = valid.select("id", F.col("label").cast("int"))
     results = []
     best = None
-    for i, (max_iter, reg) in enumerate(candidates):
-        model = clf.logistic_pipeline(max_iter, reg).fit(train)
-        scored = clf.pipeline_scores(model, valid).join(valid.select("id", F.col("label").cast("int")), "id")
+    fitted = {}
+    for i, spec in enumerate(candidates):
+        key = spec[0] if spec[0] == "naive_bayes" else spec
+        if key not in fitted:
+            fitted[key] = fit_candidate(spec, train)
+        scored = score_candidate(spec, fitted[key], valid).join(truth, "id")
         f1 = _weighted_f1(scored)
-        results.append((i, max_iter, reg, f1))
+        results.append((i, str(spec), f1))
         if best is None or f1 > best[0]:
-            best = (f1, i, model)
-    spark.createDataFrame(results, "candidate int, max_iter int, reg_param double, f1_weighted double").write.mode(
+            best = (f1, spec, fitted[key])
+    spark.createDataFrame(results, "candidate int, spec string, f1_weighted double").write.mode(
         "errorifexists").parquet(f"{output}/candidates")
-    best[2].write().save(f"{output}/model")
-    from pyspark.ml import PipelineModel
+    spec = best[1]
+    save_candidate(spec, best[2], f"{output}/model")
+    write_json_report(spark, {"spec": list(spec), "dataset": dataset}, f"{output}/model_spec.json")
+    chosen = load_candidate(spark, spec, f"{output}/model")
+    return score_candidate(spec, chosen, valid).join(truth, "id").select("id", "label", "probs", "pred")
+
+
+def trained_classifier(spark: SparkSession, output: str):
+    """The chosen model of a training run and a function scoring ``id, content, likes, replies`` rows."""
+    from revlens.sources.reports import read_json_report
 
-    chosen = PipelineModel.load(f"{output}/model")
-    return clf.pipeline_scores(chosen, valid).join(valid.select("id", F.col("label").cast("int")), "id").select(
-        "id", "label", "probs", "pred")
+    spec = tuple(read_json_report(spark, f"{output}/model_spec.json")["spec"])
+    model = load_candidate(spark, spec, f"{output}/model")
+    return lambda rows: score_candidate(spec, model, rows)
 
 
 def classifier_training_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +172,7 @@ def run_model_evaluation(spark: SparkSession, input_path: str, output: str, data
     publish(conf.drop("_k"), f"{output}/confusion_matrix")
     rows = report.collect()
     write_json_report(spark, {
-        "model_version": f"logistic-{dataset}",
+        "model_version": f"classifier-{dataset}",
         "evaluated_at": datetime.now(timezone.utc).isoformat(),
         "metrics": [r.asDict() for r in rows],
     }, f"{output}/evaluation_report.json")
