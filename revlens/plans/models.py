@@ -13,6 +13,7 @@ from revlens.constants import (
 )
 from revlens.functions.joins import broadcast_checked
 from revlens.functions.probs import threshold_label
+from revlens.functions.text import parse_count
 from revlens.operators import aggregate as agg
 from revlens.operators import classify as clf
 from revlens.operators import metrics as mt
@@ -342,9 +343,19 @@ def label_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- staged training and the release cycle ---------------------------------------------------
 
 
+def _stage_split(spark: SparkSession, source: str, rows: DataFrame, stage: str, output: str, seed: int) -> DataFrame:
+    if stage != "v4":
+        return dataset_split(rows, stage, seed)
+    from revlens.plans.augmentation import run_augmentation_job
+
+    augmented = run_augmentation_job(spark, source, f"{output}/{stage}/augmentation", seed, with_report=False)
+    return smp.three_way_split(augmented, seed).withColumn("likes", parse_count("like_count")).withColumn(
+        "replies", parse_count("sub_comment_count"))
+
+
 def run_staged_training(spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED,
-                        stages: tuple[str, ...] = ("v1", "v2", "v3")) -> DataFrame:
-    """Train stage by stage, each stage adding its training counts to the previous model.
+                        stages: tuple[str, ...] = ("v1", "v2", "v3", "v4")) -> DataFrame:
+    """Train stage by stage on the v1..v4 sets, each stage adding its training counts to the previous model.
 
     Returns per-stage validation metrics: ``(stage, train_rows, validation_rows, accuracy, f1_weighted)``.
     """
@@ -353,7 +364,7 @@ def run_staged_training(spark: SparkSession, source: str, output: str, seed: int
     model = None
     results = []
     for stage in stages:
-        split = dataset_split(rows, stage, seed)
+        split = _stage_split(spark, source, rows, stage, output, seed)
         split.write.mode("errorifexists").parquet(f"{output}/{stage}/split")
         split = spark.read.parquet(f"{output}/{stage}/split")
         train = split.filter(F.col("split") == "train")
