@@ -29,7 +29,7 @@ def exact_rank(
     keys: list[str],
     order: list[Column],
     bucket: Column,
-    n_buckets: int = 1024,
+    n_buckets: int = 16384,
     rank_col: str = "rank",
     max_rank: Column | None = None,
 ) -> DataFrame:
