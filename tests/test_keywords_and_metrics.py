@@ -83,3 +83,24 @@ def test_never_predicted_class_has_zero_precision_and_equal_scores_give_half_auc
     assert by["3"].precision == 0.0 and by["1"].precision == 0.0
     auc = {r.row_name: r.auc for r in mt.roc_auc_ovr(rows, ["model_version"]).collect()}
     assert auc["0"] == 0.5 and auc["3"] is None and auc["mean"] == 0.5
+
+
+def test_frequent_word_estimates_stay_within_bounds(spark):
+    from revlens.operators.sketches import approx_top_words
+
+    # made-up word stream: a few heavy words and a long tail, spread over many partitions
+    words = [("hot",)] * 3000 + [("warm",)] * 1200 + [(f"w{i}",) for i in range(6000)] * 2
+    df = spark.createDataFrame(words, "word string").repartition(7)
+    total = len(words)
+    est = {r.word: r["count"] for r in approx_top_words(df, 5, counters=64).collect()}
+    assert abs(est["hot"] - 3000) <= total / 65 and abs(est["warm"] - 1200) <= total / 65
+    assert len(est) <= 5
+
+
+def test_approx_vocabulary_matches_exact_within_error(spark):
+    folder = data_dir("sf0.01")
+    exact = {r.word: r["count"] for r in text_jobs.corpus_vocabulary_job(spark, folder).collect()}
+    approx = {r.word: r["count"] for r in text_jobs.approx_vocabulary_top(spark, folder).collect()}
+    total = sum(exact.values())
+    assert all(abs(approx[w] - exact[w]) <= 0.001 * total for w in approx if w in exact)
+    assert len(approx) <= 500
