@@ -22,8 +22,10 @@ STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 # A class code 0..3 written as a whole number, optionally padded or with zero decimals.
 CODE_PATTERN = rf"^{WHITESPACE_CLASS}*\+?0*([0-3])(?:\.0*)?{WHITESPACE_CLASS}*$"
 
-# A token is a run of ASCII letters and digits, or a run of Han characters.
-TOKEN_RUN_PATTERN = r"[A-Za-z0-9]+|\p{IsHan}+"
+# At each position, a token starts when an ASCII letter/digit run starts there, when two Han
+# characters follow, or when a lone Han character stands there.
+TOKEN_PATTERN = (r"(?=((?<![A-Za-z0-9])[A-Za-z0-9]+|\p{IsHan}\p{IsHan}"
+                 r"|(?<!\p{IsHan})\p{IsHan}(?!\p{IsHan})))")
 
 
 def _decimal_digit_tables() -> tuple[str, str]:
@@ -70,20 +72,12 @@ def tokens(col: Column | str) -> Column:
 
     Each run of ASCII letters and digits is one token as written.  Each run of
     Han characters gives its overlapping character pairs, or the character
-    itself when the run has one.  Everything else only separates.
+    itself when the run has one.  Everything else only separates.  One
+    regular expression with a zero-width look-ahead yields the tokens in text
+    order, so tokenising is a single code-generated expression.
     """
     c = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(c, F.lit(TOKEN_RUN_PATTERN), F.lit(0))
-    return F.flatten(
-        F.transform(
-            runs,
-            lambda r: F.when(
-                r.rlike("^[A-Za-z0-9]") | (F.length(r) == 1), F.array(r)
-            ).otherwise(
-                F.transform(F.sequence(F.lit(1), F.length(r) - 1), lambda i: F.substr(r, i, F.lit(2)))
-            ),
-        )
-    )
+    return F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), F.lit(1))
 
 
 def is_all_digits(col: Column) -> Column:
