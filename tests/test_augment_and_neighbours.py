@@ -88,3 +88,12 @@ def test_lsh_neighbours_recall_and_exact_similarities(spark):
     found = {(r.word, r.neighbour): r.similarity for r in approx}
     assert len(set(truth) & set(found)) >= 0.9 * len(truth)
     assert all(r.similarity >= 0.7 and r.word != r.neighbour for r in approx)
+
+
+def test_pair_similarity(spark):
+    vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("z", [0.0, 0.0])],
+                                 "word string, vector array<float>")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "z"), ("a", "missing")], "word_a string, word_b string")
+    got = {(r.word_a, r.word_b): r.similarity for r in nb.pair_similarity(vecs, pairs).collect()}
+    assert abs(got[("a", "b")] - 2 ** -0.5) < 1e-12
+    assert got[("a", "z")] is None and got[("a", "missing")] is None
