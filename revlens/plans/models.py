@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 from importlib import resources
 
@@ -25,6 +26,7 @@ from revlens.sources.reports import load_threshold, write_json_report
 from revlens.sources.tables import list_children, committed, publish, read_published, read_table
 
 SCORE_COLUMNS = ["comment_id", "label", "probs"]
+LOG = logging.getLogger(__name__)
 
 
 def no_stopwords(spark: SparkSession) -> DataFrame:
@@ -268,7 +270,7 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
             except Exception as exc:
                 if attempt == max_retries - 1:
                     failed.append(b)
-                    print(f"batch {b} failed {max_retries} times: {str(exc)[:300]}")
+                    LOG.warning("batch %d failed %d times: %s", b, max_retries, str(exc)[:300])
     if failed:
         dead = todo.filter(batch_key.isin(failed)).select(
             "source_table", F.lit("scoring_failed").alias("reason"), "comment_id")

@@ -12,11 +12,11 @@ from revlens.operators.comments import canonical_comments as canonical_frame
 from revlens.operators.sketches import approx_top_words
 from revlens.plans.common import CANONICAL_COMMENTS_SQL, canonical, car_models, raw_comments, run_dir
 from revlens.sources.tables import publish, read_published, read_table
-from revlens.sources.wordlists import lexicon, stopword_list, write_wordlist
+from revlens.sources.wordlists import lexicon, stopword_list as clean_stopwords, write_wordlist
 
 
 def stopwords(spark: SparkSession, folder: str) -> DataFrame:
-    return stopword_list(read_table(spark, folder, "stopword_lines"))
+    return clean_stopwords(read_table(spark, folder, "stopword_lines"))
 
 
 def domain_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def run_all_results_refresh(spark: SparkSession, source: str, target: str) -> Da
 # --- queries over a folder of tables ----------------------------------------
 
 
-def stopword_list_query(spark: SparkSession, folder: str) -> DataFrame:
+def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
     return stopwords(spark, folder)
 
 

@@ -10,7 +10,7 @@ from revlens.operators import metrics as mt
 from revlens.plans import evaluation, text_jobs, vector_jobs
 
 TEXT_QUERIES = [
-    (text_jobs.stopword_list_query, text_jobs.STOPWORD_LIST_SQL),
+    (text_jobs.stopword_list, text_jobs.STOPWORD_LIST_SQL),
     (text_jobs.comment_tokens, text_jobs.COMMENT_TOKENS_SQL),
     (text_jobs.entity_keywords_job, text_jobs.ENTITY_KEYWORDS_SQL),
     (text_jobs.category_keywords_job, text_jobs.CATEGORY_KEYWORDS_SQL),
