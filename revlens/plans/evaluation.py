@@ -213,8 +213,8 @@ SELECT label, CASE label WHEN 0 THEN '负面' WHEN 1 THEN '正面' WHEN 2 THEN '
 
 THRESHOLD_SEARCH_SQL = f"""WITH {_JOINED},
 v AS (SELECT * FROM j WHERE model_version = 'v4'),
-st AS (SELECT 'argmax' AS setting, CAST(NULL AS DOUBLE) AS threshold
-       UNION ALL SELECT printf('%.2f', t), t FROM (SELECT unnest([0.36, 0.38, 0.40, 0.42, 0.44, 0.46]) AS t)),
+st AS (SELECT * FROM (VALUES ('argmax', CAST(NULL AS DOUBLE)), ('0.36', 0.36), ('0.38', 0.38), ('0.40', 0.40),
+                             ('0.42', 0.42), ('0.44', 0.44), ('0.46', 0.46)) AS g(setting, threshold)),
 d AS (SELECT st.setting, st.threshold, v.label,
              CASE WHEN st.threshold IS NULL THEN v.pred
                   WHEN v.probs[2] > st.threshold THEN 1
@@ -223,10 +223,11 @@ d AS (SELECT st.setting, st.threshold, v.label,
       FROM v, st),
 k AS (SELECT unnest([0, 1, 2, 3]) AS cls),
 pc AS (SELECT st.setting, st.threshold, k.cls,
-              (SELECT count(*) FROM d WHERE d.setting = st.setting AND d.label = k.cls AND d.p = k.cls) AS tp,
-              (SELECT count(*) FROM d WHERE d.setting = st.setting AND d.label = k.cls) AS support,
-              (SELECT count(*) FROM d WHERE d.setting = st.setting AND d.p = k.cls) AS predicted
-       FROM st, k),
+              count(d.label) FILTER (WHERE d.label = k.cls AND d.p = k.cls) AS tp,
+              count(d.label) FILTER (WHERE d.label = k.cls) AS support,
+              count(d.label) FILTER (WHERE d.p = k.cls) AS predicted
+       FROM st CROSS JOIN k LEFT JOIN d ON d.setting = st.setting
+       GROUP BY st.setting, st.threshold, k.cls),
 m AS (SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS pr,
                 CASE WHEN support > 0 THEN tp / support ELSE 0 END AS rc FROM pc),
 m2 AS (SELECT *, CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END AS f1 FROM m),
