@@ -90,3 +90,19 @@ def test_incremental_rollup_equals_batch_counts(spark):
     cols = ["entity_id", *agg.COUNT_COLUMNS]
     assert sorted(map(tuple, rolled.select(*cols).collect())) == sorted(map(tuple, stats.select(*cols).collect()))
     assert rolled.filter(F.col("updated_at").isNull()).count() == 0
+
+
+def test_content_export_round_trip_and_header(spark):
+    import glob
+
+    from revlens.plans.datasets import run_content_export
+
+    folder = data_dir("sf0.001")
+    out = _tmp("export-")
+    back = run_content_export(spark, folder, out)
+    raw = spark.read.parquet(f"{folder}/review_comments.parquet").select("content")
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    files = glob.glob(os.path.join(out, "content_*", "*.csv"))
+    with open(files[0], "rb") as fh:
+        head = fh.read(16)
+    assert head.startswith(b"content") and not head.startswith(b"\xef\xbb\xbf")
