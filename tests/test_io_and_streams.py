@@ -106,3 +106,25 @@ def test_content_export_round_trip_and_header(spark):
     with open(files[0], "rb") as fh:
         head = fh.read(16)
     assert head.startswith(b"content") and not head.startswith(b"\xef\xbb\xbf")
+
+
+def test_labelling_batch_quotas_prefix_and_ids(spark):
+    from revlens.functions.text import strip_ws
+    from revlens.plans.datasets import labelling_batch
+
+    folder = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{folder}/review_comments.parquet")
+    cars = spark.read.parquet(f"{folder}/car_models.parquet")
+    batch = labelling_batch(raw, cars, per_table=100, seed=42).cache()
+    eligible = raw.filter(strip_ws("content") != "").groupBy("source_table").count().collect()
+    names = {r.table_name: r.car_name for r in cars.collect()}
+    expected = {names.get(r.source_table, "未知车型"): 0 for r in eligible}
+    for r in eligible:
+        expected[names.get(r.source_table, "未知车型")] += min(100, r["count"])
+    got = {r.car_name: r["count"] for r in batch.groupBy("car_name").count().collect()}
+    assert got == expected
+    assert sorted(r.id for r in batch.select("id").collect()) == list(range(1, batch.count() + 1))
+    assert batch.filter(~F.col("content").startswith(F.concat("car_name", F.lit("：")))).count() == 0
+    assert batch.filter(F.col("sentiment_analysis_results") != "").count() == 0
+    again = labelling_batch(raw.repartition(5), cars, per_table=100, seed=42)
+    assert sorted(r.content for r in again.collect()) == sorted(r.content for r in batch.collect())
