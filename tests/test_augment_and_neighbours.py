@@ -97,3 +97,23 @@ def test_pair_similarity(spark):
     got = {(r.word_a, r.word_b): r.similarity for r in nb.pair_similarity(vecs, pairs).collect()}
     assert abs(got[("a", "b")] - 2 ** -0.5) < 1e-12
     assert got[("a", "z")] is None and got[("a", "missing")] is None
+
+
+def test_grouped_v4_keeps_variants_with_their_source(spark):
+    import os
+    import tempfile
+
+    from revlens.plans.augmentation import run_grouped_v4
+
+    folder = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="grouped-", dir=os.environ.get("TMPDIR", "/tmp"))
+    rows = run_grouped_v4(spark, folder, out).cache()
+    per_source = rows.groupBy("source_id").agg(F.countDistinct("split").alias("n")).filter("n > 1")
+    assert per_source.count() == 0
+    sources = spark.read.parquet(os.path.join(out, "source_split"))
+    joined = rows.join(sources.select(F.col("id").alias("source_id"), F.col("split").alias("src_split")), "source_id")
+    assert joined.filter(F.col("split") != F.col("src_split")).count() == 0
+    per_split = {r.split: r["count"] for r in sources.groupBy("split").count().collect()}
+    variants = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
+    assert all(variants.get(s, 0) == 5 * n for s, n in per_split.items())
+    assert sorted(r.id for r in rows.select("id").collect()) == list(range(1, rows.count() + 1))
