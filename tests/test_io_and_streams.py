@@ -128,3 +128,23 @@ def test_labelling_batch_quotas_prefix_and_ids(spark):
     assert batch.filter(F.col("sentiment_analysis_results") != "").count() == 0
     again = labelling_batch(raw.repartition(5), cars, per_table=100, seed=42)
     assert sorted(r.content for r in again.collect()) == sorted(r.content for r in batch.collect())
+
+
+def test_rollup_restart_counts_only_new_files(spark):
+    from revlens.operators import aggregate as agg
+    from revlens.operators.comments import canonical_comments
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/review_comments.parquet")
+    cars = spark.read.parquet(f"{folder}/car_models.parquet")
+    src = _tmp("rollup-restart-")
+    out = _tmp("rollup-restart-out-")
+    part = F.pmod(F.col("id"), F.lit(3))
+    raw.filter(part != 2).write.parquet(os.path.join(src, "part0"))
+    jobs.run_incremental_rollup(spark, os.path.join(src, "part*"), raw.schema, cars, out)
+    raw.filter(part == 2).write.parquet(os.path.join(src, "part1"))
+    rolled = jobs.run_incremental_rollup(spark, os.path.join(src, "part*"), raw.schema, cars, out)
+    stats = agg.entity_stats(canonical_comments(raw, cars)).join(
+        cars.select(F.col("car_id").alias("entity_id")), "entity_id")
+    cols = ["entity_id", *agg.COUNT_COLUMNS]
+    assert sorted(map(tuple, rolled.select(*cols).collect())) == sorted(map(tuple, stats.select(*cols).collect()))
