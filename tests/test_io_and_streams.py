@@ -148,3 +148,22 @@ def test_rollup_restart_counts_only_new_files(spark):
         cars.select(F.col("car_id").alias("entity_id")), "entity_id")
     cols = ["entity_id", *agg.COUNT_COLUMNS]
     assert sorted(map(tuple, rolled.select(*cols).collect())) == sorted(map(tuple, stats.select(*cols).collect()))
+
+
+def test_stream_scoring_equals_batch_scoring_and_rerun_adds_nothing(spark):
+    from revlens.operators.classify import NaiveBayesModel
+    from revlens.plans.models import run_incremental_scoring, train_scoring_model
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/review_comments.parquet")
+    cars = spark.read.parquet(f"{folder}/car_models.parquet")
+    out = _tmp("score-stream-")
+    train_scoring_model(spark, folder).save(os.path.join(out, "model"))
+    model = NaiveBayesModel.load(spark, os.path.join(out, "model"))
+    src = _split_into_files(spark, raw, _tmp("score-src-"), 3)
+    streamed = jobs.run_stream_scoring(spark, src, raw.schema, cars, model, 0.4, out, max_files_per_trigger=1)
+    batch = run_incremental_scoring(spark, folder, _tmp("score-batch-"))
+    assert streamed.select("comment_id", "label").exceptAll(batch.select("comment_id", "label")).count() == 0
+    assert streamed.count() == batch.count() == streamed.select("comment_id").distinct().count()
+    again = jobs.run_stream_scoring(spark, src, raw.schema, cars, model, 0.4, out, max_files_per_trigger=1)
+    assert again.count() == streamed.count()
