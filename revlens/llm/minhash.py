@@ -1,8 +1,10 @@
 """Near-equal pieces of text (lines, paragraphs) by banded MinHash, exact Jaccard and components.
 
 A signature is a one-permutation MinHash: each shingle is hashed once, into one
-of ``bands * rows`` bins that keep their smallest value; an empty bin borrows from
-the next filled one.  Pieces that agree on all rows of a band share a bucket.
+of 64 bins that keep their smallest value; an empty bin borrows from the next
+filled one.  Pieces that agree on all rows of a band share a bucket.  Two bits of every
+bin are kept as a sketch, and pairs whose sketches are too far apart for the
+wanted similarity are passed over.
 
 Equal pieces are collapsed first.  In each bucket the most frequent piece is the
 hub, and every other one is compared with it.  Two pieces that both match the hub
@@ -26,7 +28,10 @@ from pyspark.sql import functions as F
 from revlens.llm.common import join_by_leaf, leaf, unused, written
 from revlens.llm.components import connected_components
 
+BINS = 64
 EMPTY = np.uint32(0xFFFFFFFF)
+# Standard errors that the sketch distance of an alike pair may lie above its mean, for pieces of few shingles.
+ERRORS = 3.5
 # Shingles hashed at once.
 BLOCK = 1_000_000
 
@@ -45,6 +50,15 @@ class Resemblance:
     similarity: float = 0.8
     least: int = 1
 
+    @property
+    def most_different(self) -> int:
+        """Bins in which the sketches of an alike pair differ at most: unequal values agree in two bits one time in four.
+
+        A short piece fills about half of the bins, so the error is that of 32 draws.
+        """
+        apart = 1 - self.similarity
+        return round(0.75 * BINS * (apart + ERRORS * (apart * self.similarity / 32) ** 0.5))
+
     def normalise(self, piece: str) -> str:
         return " ".join(piece.lower().split())
 
@@ -57,9 +71,9 @@ class Resemblance:
     def elements(self, piece: str) -> np.ndarray:
         """One number per character or word, padded to the length of a shingle."""
         if self.by == "words":
-            found = np.array([xxhash.xxh3_64_intdigest(w) for w in piece.split()], dtype=np.uint64)
+            found = np.array([xxhash.xxh3_64_intdigest(w) for w in piece.split()], dtype=np.uint64).astype(np.uint32)
         else:
-            found = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+            found = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         return found if len(found) >= self.shingle else np.pad(found, (0, self.shingle - len(found)))
 
 
@@ -78,43 +92,56 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def band_keys(pieces: list[str], how: Resemblance) -> np.ndarray:
-    """A row of band keys for each normalised piece."""
-    bins = how.bands * how.rows
-    signature = np.full(len(pieces) * bins, EMPTY, dtype=np.uint32)
+def _mix32(h: np.ndarray) -> np.ndarray:
+    h ^= h >> np.uint32(16)
+    h *= np.uint32(0x85EBCA6B)
+    h ^= h >> np.uint32(13)
+    h *= np.uint32(0xC2B2AE35)
+    h ^= h >> np.uint32(16)
+    return h
+
+
+def _minima(pieces: list[str], how: Resemblance) -> np.ndarray:
+    """The smallest shingle hash of each piece in each bin."""
+    found = np.full(len(pieces) * BINS, EMPTY, dtype=np.uint32)
     elements = [how.elements(p) for p in pieces]
     sizes = np.array([len(e) for e in elements])
+    ends = np.cumsum(sizes)
     at = 0
     while at < len(pieces):
         # Whole pieces, at least one, up to a block of elements.
-        upto = max(at + 1, int(np.searchsorted(np.cumsum(sizes[at:]), BLOCK, side="right")) + at)
+        upto = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + BLOCK, side="right")))
         stream = np.concatenate(elements[at:upto])
-        rolled = np.zeros(len(stream) - how.shingle + 1, dtype=np.uint64)
+        hashes = np.zeros(len(stream) - how.shingle + 1, dtype=np.uint32)
         for k in range(how.shingle):
-            rolled *= np.uint64(0x9E3779B97F4A7C15)
-            rolled += stream[k:k + len(rolled)]
-        owner = np.repeat(np.arange(at, upto), sizes[at:upto])[:len(rolled)]
+            hashes *= np.uint32(0x9E3779B1)
+            hashes += stream[k:k + len(hashes)]
+        owner = np.repeat(np.arange(at * BINS, upto * BINS, BINS), sizes[at:upto])
         # Shingles that would run into the next piece are left out.
-        inside = owner == np.repeat(np.arange(at, upto), sizes[at:upto])[how.shingle - 1:]
-        hashes, owner = _mix(rolled[inside]), owner[inside]
-        slot = owner * bins + ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-        np.minimum.at(signature, slot, (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+        inside = owner[:len(hashes)] == owner[how.shingle - 1:]
+        hashes = _mix32(hashes[inside])
+        np.minimum.at(found, owner[:len(inside)][inside] + (hashes >> np.uint32(26)), hashes & np.uint32(0x03FFFFFF))
         at = upto
-    signature = signature.reshape(len(pieces), bins)
+    return found.reshape(len(pieces), BINS)
+
+
+def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and sketch (two words of one bit per bin) of each normalised piece."""
+    minima = _minima(pieces, how)
     # Empty bins borrow from the next filled bin, going round.
-    place = np.where(signature == EMPTY, 2 * bins, np.arange(bins))
-    place = np.concatenate([place, np.where(place < bins, place + bins, place)], axis=1)
-    source = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :bins]
-    borrowed = np.take_along_axis(signature, source % bins, axis=1).astype(np.uint64)
-    values = _mix(borrowed + ((source - np.arange(bins)).astype(np.uint64) << np.uint64(32)) + np.uint64(1))
+    place = np.where(minima == EMPTY, 2 * BINS, np.arange(BINS))
+    place = np.concatenate([place, np.where(place < BINS, place + BINS, place)], axis=1)
+    source = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :BINS]
+    values = _mix32(np.take_along_axis(minima, source % BINS, axis=1) + ((source - np.arange(BINS)).astype(np.uint32) << np.uint32(26)) + np.uint32(1))
+    sketch = np.stack([np.packbits((values >> np.uint32(k)) & np.uint32(1), axis=1).view(np.int64)[:, 0] for k in range(2)], axis=1)
     keys = np.zeros((len(pieces), how.bands), dtype=np.uint64) + np.arange(how.bands, dtype=np.uint64)
     for row in range(how.rows):
-        keys = _mix(keys * np.uint64(31) + values[:, row::how.rows])
-    return keys.view(np.int64)
+        keys = _mix(keys * np.uint64(31) + values[:, row * how.bands:(row + 1) * how.bands])
+    return keys.view(np.int64), sketch
 
 
 def _signed(docs: DataFrame, how: Resemblance) -> DataFrame:
-    """``doc_id, line, digest, bands`` of every piece."""
+    """``doc_id, line, digest, bands, sketch_0, sketch_1`` of every piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -124,16 +151,16 @@ def _signed(docs: DataFrame, how: Resemblance) -> DataFrame:
                 if not found:
                     continue
                 row, line, texts = zip(*found)
-                keys = band_keys(list(texts), how)
+                keys, sketch = signatures(list(texts), how)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(line, pa.int32()),
                      pa.array([xxhash.xxh3_128_digest(t) for t in texts], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, how.bands), pa.int32()), pa.array(keys.ravel()))],
-                    ["doc_id", "line", "digest", "bands"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, how.bands), pa.int32()), pa.array(keys.ravel())),
+                     pa.array(sketch[:, 0]), pa.array(sketch[:, 1])], ["doc_id", "line", "digest", "bands", "sketch_0", "sketch_1"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(run, f"doc_id {kind}, line int, digest binary, bands array<long>"))
+            .mapInArrow(run, f"doc_id {kind}, line int, digest binary, bands array<long>, sketch_0 long, sketch_1 long"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, how: Resemblance) -> DataFrame:
@@ -182,27 +209,40 @@ def near_copies(docs: DataFrame, how: Resemblance) -> DataFrame:
     """
     rows = written(_signed(docs, how).withColumn("leaf", leaf("doc_id", "line")), "pieces")
     distinct = written(rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"),
-                                                  F.first("bands").alias("bands"), F.collect_set("leaf").alias("leaves"))
+                                                  *[F.first(c).alias(c) for c in ("bands", "sketch_0", "sketch_1")],
+                                                  F.collect_set("leaf").alias("leaves"))
                        .withColumn("id", F.monotonically_increasing_id()), "distinct_pieces")
     bucket = Window.partitionBy("band").orderBy(F.desc("copies"), "id")
-    met = written(distinct.select("id", F.col("copies").cast("int").alias("copies"), F.explode("bands").alias("band"))
-                  .withColumn("hub", F.first("id").over(bucket)).where("id != hub").select("band", "hub", "id"), "buckets")
+    met = (distinct.select("id", F.col("copies").cast("int").alias("copies"), F.explode("bands").alias("band"))
+           .withColumn("hub", F.first("id").over(bucket)).where("id != hub").select("band", "hub", "id"))
+    for role in ("hub", "id"):
+        sketch = distinct.select(F.col("id").alias(role), F.struct("sketch_0", "sketch_1").alias(f"{role}_sketch"))
+        met = met.join(sketch, role)
+    met = written(met, "buckets")
     named = met.select("id").union(met.select("hub")).distinct()
     texts = written(_texts(docs, distinct.join(named, "id").select("id", "digest", "first.*"), how), "piece_texts")
 
-    with_hub = written(_alike(met.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, how), "hub_links")
-    missed = met.join(with_hub.select(F.col("a").alias("hub"), F.col("b").alias("id")), ["hub", "id"], "left_anti")
-    other = met.select("band", F.col("id").alias("other"))
-    rest = missed.join(other, "band").where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    def may_match(one: str, other: str):
+        apart = F.col(f"{one}.sketch_0").bitwiseXOR(F.col(f"{other}.sketch_0")).bitwiseOR(
+            F.col(f"{one}.sketch_1").bitwiseXOR(F.col(f"{other}.sketch_1")))
+        return F.bit_count(apart) <= how.most_different
+
+    hubs = met.where(may_match("hub_sketch", "id_sketch")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    with_hub = written(_alike(hubs, texts, how), "hub_links")
+    missed = (met.join(with_hub.select(F.col("a").alias("hub"), F.col("b").alias("id")), ["hub", "id"], "left_anti")
+              .select("band", "id", "id_sketch"))
+    other = met.select("band", F.col("id").alias("other"), F.col("id_sketch").alias("other_sketch"))
+    rest = (missed.join(other, "band").where((F.col("id") != F.col("other")) & may_match("id_sketch", "other_sketch"))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     links = with_hub.unionByName(_alike(rest, texts, how))
 
     groups = connected_components(links, "a", "b")
-    labelled = (distinct.drop("bands").join(groups, distinct["id"] == groups["node"], "left")
+    labelled = (distinct.select("id", "digest", "copies", "first", "leaves").join(groups, distinct["id"] == groups["node"], "left")
                 .withColumn("component", F.coalesce("component", "id")).select("digest", "copies", "first", "leaves", "component"))
     totals = (labelled.groupBy("component").agg(F.sum("copies").alias("group_size"), F.min("first").alias("kept"))
               .where("group_size > 1"))
     verdicts = labelled.join(totals, "component").select("digest", "leaves", "kept", "group_size")
-    return (join_by_leaf(rows.drop("bands"), verdicts, ["digest"])
+    return (join_by_leaf(rows.select("doc_id", "line", "digest", "leaf"), verdicts, ["digest"])
             .where("struct(doc_id, line) != kept")
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "group_size"))
 
