@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 SAMPLE_DOCUMENTS = 8_000
 # Word beginnings used as features beside whole words: they carry over to inflected forms.
 PREFIXES = (3, 4, 5, 6)
-# Features kept: strongest association with the label first (chi-square, at least MIN_CHI2).
+# Features kept: strongest association with the label first (chi-square, at least MIN_CHI2), in at least MIN_DOCUMENTS toxic documents.
 MAX_FEATURES = 20_000
+MIN_DOCUMENTS = 3
 MIN_CHI2 = 8.0
 STEPS, LEARNING_RATE, RIDGE = 300, 0.1, 1e-3
 
@@ -88,26 +89,29 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMode
     toxic = np.asarray(toxic, dtype=bool)
     if not toxic.any() or toxic.all():
         return ToxicityModel(-30.0, {})
-    bags = [[[f for w in WORD.findall(m.group().lower()) for f in features(w)] for m in SENTENCE.finditer(t or "")] for t in texts]
-    seen = (Counter(), Counter())
-    for bag, label in zip(bags, toxic):
-        seen[int(label)].update({f for sentence in bag for f in sentence})
+    # Only features of several toxic documents are counted elsewhere: the many rare words stay out of memory.
+    parts = lambda text: {f for w in set(WORD.findall((text or "").lower())) for f in features(w)}
+    seen, clean = Counter(), Counter()
+    for text in (t for t, label in zip(texts, toxic) if label):
+        seen.update(parts(text))
+    seen = {f: n for f, n in seen.items() if n >= MIN_DOCUMENTS}
+    for text in (t for t, label in zip(texts, toxic) if not label):
+        clean.update(f for f in parts(text) if f in seen)
     n1, n0 = int(toxic.sum()), int((~toxic).sum())
     chi2 = {}
-    for f, a in seen[1].items():
-        b = seen[0][f]
-        rest = a + b
-        if a * n0 > b * n1 and rest < len(texts):
-            chi2[f] = (a * (n0 - b) - b * (n1 - a)) ** 2 * (n0 + n1) / (rest * n1 * n0 * (n0 + n1 - rest))
+    for f, a in seen.items():
+        b = clean[f]
+        if a * n0 > b * n1 and a + b < len(texts):
+            chi2[f] = (a * (n0 - b) - b * (n1 - a)) ** 2 * (n0 + n1) / ((a + b) * n1 * n0 * (n0 + n1 - a - b))
     chosen = sorted((f for f, x in chi2.items() if x >= MIN_CHI2), key=lambda f: (-chi2[f], f))[:MAX_FEATURES]
     index = {f: i for i, f in enumerate(chosen)}
 
     # Sentences without a chosen feature all score the bias: only their number counts.
     cols, rows, owner = [], [], []
-    plain = np.zeros(len(bags))
-    for d, bag in enumerate(bags):
-        for sentence in bag:
-            hits = [index[f] for f in sentence if f in index]
+    plain = np.zeros(len(texts))
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.finditer(text or ""):
+            hits = [index[f] for w in WORD.findall(sentence.group().lower()) for f in features(w) if f in index]
             if hits:
                 cols += hits
                 rows += [len(owner)] * len(hits)
@@ -120,7 +124,7 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMode
     weight = np.asarray(weight, dtype=float) / np.sum(weight)
     for step in range(1, STEPS + 1):
         z = theta[-1] + np.bincount(rows, theta[cols], len(owner))
-        log_clean = np.bincount(owner, np.logaddexp(0, z), len(bags)) + plain * np.logaddexp(0, theta[-1])
+        log_clean = np.bincount(owner, np.logaddexp(0, z), len(texts)) + plain * np.logaddexp(0, theta[-1])
         pull = weight * np.where(toxic, -1 / np.expm1(np.maximum(log_clean, 1e-9)), 1.0)
         slope = pull[owner] / (1 + np.exp(-z))
         gradient = np.append(np.bincount(cols, slope[rows], len(chosen)), slope.sum() + (pull * plain).sum() / (1 + np.exp(-theta[-1])))
