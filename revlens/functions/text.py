@@ -23,9 +23,10 @@ STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 CODE_PATTERN = rf"^{WHITESPACE_CLASS}*\+?0*([0-3])(?:\.0*)?{WHITESPACE_CLASS}*$"
 
 # At each position, a token starts when an ASCII letter/digit run starts there, when two Han
-# characters follow, or when a lone Han character stands there.
+# characters follow, or when a lone Han character stands there.  Java looks behind by one UTF-16 unit
+# unless the class names a character of two units, hence the literal U+20000.
 TOKEN_PATTERN = (r"(?=((?<![A-Za-z0-9])[A-Za-z0-9]+|\p{IsHan}\p{IsHan}"
-                 r"|(?<!\p{IsHan})\p{IsHan}(?!\p{IsHan})))")
+                 "|(?<![\\p{IsHan}\U00020000])\\p{IsHan}(?!\\p{IsHan})))")
 
 
 def _decimal_digit_tables() -> tuple[str, str]:

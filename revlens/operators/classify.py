@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.constants import LABELS
@@ -22,21 +22,29 @@ from revlens.functions.probs import argmax
 from revlens.functions.text import is_all_digits, tokens
 
 
+# Tokens a classifier reads of each text, and what marks the tokens that stand for likes and replies.
+MAX_TOKENS = 128
+ENGAGEMENT_MARK = "#"
+
+
+def engagement_tokens() -> list[Column]:
+    """The likes and replies of a row as two tokens, in buckets that double in width."""
+    return [F.concat(F.lit(f"{ENGAGEMENT_MARK}{c}:"), F.floor(F.log2(F.lit(1.0) + F.col(c))).cast("string"))
+            for c in ("likes", "replies")]
+
+
 def model_tokens(df: DataFrame, text_col: str, stopwords: DataFrame, id_col: str = "id",
-                 engagement: bool = False) -> DataFrame:
+                 engagement: bool = False, max_tokens: int | None = None) -> DataFrame:
     """``(id, token)`` with repeats: comment tokens that are not stop words, longer than one
-    character and not all digits (ASCII words count).  With ``engagement``, bucketed
-    likes and replies are added as two extra tokens."""
-    exploded = df.select(id_col, F.explode(tokens(F.col(text_col))).alias("token"))
+    character and not all digits (ASCII words count).  With ``max_tokens`` only a text's first
+    tokens are read; with ``engagement``, bucketed likes and replies are two extra tokens."""
+    found = tokens(F.col(text_col))
+    exploded = df.select(id_col, F.explode(found if max_tokens is None else F.slice(found, 1, max_tokens)).alias("token"))
     sw = broadcast_checked(stopwords.select(F.col("word").alias("token")).distinct())
     kept = exploded.join(sw, "token", "left_anti").filter((F.length("token") > 1) & ~is_all_digits(F.col("token")))
     if not engagement:
         return kept
-    extra = df.select(id_col, F.explode(F.array(
-        F.concat(F.lit("#likes:"), F.floor(F.log2(F.lit(1.0) + F.col("likes"))).cast("string")),
-        F.concat(F.lit("#replies:"), F.floor(F.log2(F.lit(1.0) + F.col("replies"))).cast("string")),
-    )).alias("token"))
-    return kept.unionByName(extra)
+    return kept.unionByName(df.select(id_col, F.explode(F.array(*engagement_tokens())).alias("token")))
 
 
 @dataclass
@@ -63,10 +71,10 @@ class NaiveBayesModel:
 
 
 def fit_naive_bayes(train: DataFrame, stopwords: DataFrame, text_col: str = "content", id_col: str = "id",
-                    label_col: str = "label", engagement: bool = False) -> NaiveBayesModel:
+                    label_col: str = "label", engagement: bool = False, max_tokens: int | None = None) -> NaiveBayesModel:
     """Count tokens per class over labelled training rows."""
     rows = train.filter(F.col(label_col).isNotNull())
-    toks = model_tokens(rows, text_col, stopwords, id_col, engagement).join(
+    toks = model_tokens(rows, text_col, stopwords, id_col, engagement, max_tokens).join(
         rows.select(id_col, F.col(label_col).alias("_label")), id_col)
     counts = toks.groupBy("token").agg(*[F.count_if(F.col("_label") == k).cast("bigint").alias(f"c{k}")
                                          for k in LABELS])
@@ -89,16 +97,26 @@ def _log_tables(model: NaiveBayesModel, alpha: float = 1.0):
 
 
 def score_naive_bayes(model: NaiveBayesModel, rows: DataFrame, stopwords: DataFrame, text_col: str = "content",
-                      id_col: str = "id", engagement: bool = False, alpha: float = 1.0) -> DataFrame:
+                      id_col: str = "id", engagement: bool = False, alpha: float = 1.0,
+                      max_tokens: int | None = None) -> DataFrame:
     """``(id, probs, pred)`` for every row; tokens outside the vocabulary are ignored.
 
     ``alpha`` is the additive smoothing (1 is Laplace).  A class without
     training rows gets probability 0.
     """
     log_p, priors = _log_tables(model, alpha)
-    toks = model_tokens(rows, text_col, stopwords, id_col, engagement)
+    toks = model_tokens(rows, text_col, stopwords, id_col, max_tokens=max_tokens)
     sums = toks.join(log_p, "token").groupBy(id_col).agg(*[F.sum(f"lp{k}").alias(f"s{k}") for k in LABELS])
-    scored = rows.select(id_col).join(sums, id_col, "left")
+    if engagement:
+        # Every row has these two tokens, so they are looked up in place instead of meeting on a few join keys.
+        known = {r["token"]: r for r in log_p.filter(F.col("token").startswith(ENGAGEMENT_MARK)).collect()}
+        found = [F.create_map(*[F.lit(x) for t, r in known.items() for x in (t, r[f"lp{k}"])]) if known else None for k in LABELS]
+        extra = [sum((F.coalesce(F.try_element_at(m, t), F.lit(0.0)) for t in engagement_tokens()), F.lit(0.0))
+                 if m is not None else F.lit(0.0) for m in found]
+    else:
+        extra = [F.lit(0.0)] * len(LABELS)
+    scored = rows.select(id_col, *[e.alias(f"e{k}") for k, e in zip(LABELS, extra)]).join(sums, id_col, "left").select(
+        id_col, *[(F.coalesce(f"s{k}", F.lit(0.0)) + F.col(f"e{k}")).alias(f"s{k}") for k in LABELS])
     scores = [F.lit(priors[k]) + F.coalesce(F.col(f"s{k}"), F.lit(0.0)) if priors[k] is not None else None
               for k in LABELS]
     present = [s for s in scores if s is not None]
@@ -114,8 +132,7 @@ def score_naive_bayes(model: NaiveBayesModel, rows: DataFrame, stopwords: DataFr
 # --- MLlib pipeline -------------------------------------------------------------------------
 
 
-def featurize(df: DataFrame, text_col: str, stopwords: DataFrame, id_col: str = "id",
-              max_tokens: int = 128) -> DataFrame:
+def featurize(df: DataFrame, text_col: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Model input: the first ``max_tokens`` kept tokens of the text, plus log likes and replies."""
     toks = F.slice(tokens(F.col(text_col)), 1, max_tokens)
     return df.withColumn("tokens", toks).withColumn("log_likes", F.log1p("likes")).withColumn(

@@ -142,11 +142,18 @@ def log_loss(rows: DataFrame, keys: list[str], eps: float = LOG_LOSS_EPS) -> Dat
     )
 
 
+def setting_name(threshold: float) -> str:
+    """A threshold with two decimals, or with all it has if there are more."""
+    short = f"{threshold:.2f}"
+    return short if float(short) == float(threshold) else repr(float(threshold))
+
+
 def threshold_sweep(rows: DataFrame, thresholds: list[float], keys: tuple[str, ...] = ()) -> DataFrame:
-    """Metrics per setting ('argmax' and each threshold) from one pass over stored probabilities."""
+    """Metrics per setting ('argmax' and each distinct threshold) from one pass over stored probabilities."""
+    thresholds = sorted(set(map(float, thresholds)))
     settings = F.array(
         F.struct(F.lit("argmax").alias("setting"), F.lit(None).cast("double").alias("threshold")),
-        *[F.struct(F.lit(f"{t:.2f}").alias("setting"), F.lit(float(t)).alias("threshold")) for t in thresholds],
+        *[F.struct(F.lit(setting_name(t)).alias("setting"), F.lit(t).alias("threshold")) for t in thresholds],
     )
     exploded = rows.select(*keys, "label", "probs", F.explode(settings).alias("_s")).select(
         *keys, "label", "probs", "_s.setting", "_s.threshold"
@@ -169,7 +176,7 @@ def threshold_sweep(rows: DataFrame, thresholds: list[float], keys: tuple[str, .
     w_pp, w_pw, w_fp, w_fw = THRESHOLD_SCORE_WEIGHTS
     spark = rows.sparkSession
     table = spark.createDataFrame(
-        [("argmax", None)] + [(f"{t:.2f}", float(t)) for t in thresholds], "setting string, threshold double")
+        [("argmax", None)] + [(setting_name(t), t) for t in thresholds], "setting string, threshold double")
     out = pos.join(wsum, k).join(F.broadcast(table), "setting").withColumn(
         "score", w_pp * F.col("p_pos") + w_pw * F.col("p_weighted") + w_fp * F.col("f1_pos")
         + w_fw * F.col("f1_weighted"))

@@ -165,13 +165,17 @@ def dataset_v4_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_grouped_v4(spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split source rows first, then augment each split's sources, so variants never cross splits."""
+    """Split source rows first, then augment each split from its own sources, so that no text crosses splits."""
+    cars = car_models(spark, source)
     inputs = augmentation_inputs(spark, source, f"{output}/inputs")
     split_sources = _materialise(smp.three_way_split(inputs["sources"], seed), f"{output}/source_split")
     parts = []
     offset = 0
     for name in ("train", "validation", "test"):
-        part = augment_sources(split_sources.filter(F.col("split") == name).drop("split"), inputs, seed)
+        sources = split_sources.filter(F.col("split") == name).drop("split")
+        # Templates are made of comments too: each split fills only those of its own sources.
+        own = _materialise(aug.extract_templates(sources, cars), f"{output}/templates_{name}")
+        part = augment_sources(sources, inputs | {"templates": own}, seed)
         part = _materialise(part.withColumn("split", F.lit(name)), f"{output}/variants_{name}")
         parts.append(part.withColumn("id", F.col("id") + F.lit(offset)))
         offset += part.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import datetime, timezone
 from importlib import resources
@@ -33,9 +34,12 @@ def no_stopwords(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "word string")
 
 
-def shipped_threshold_config() -> str:
-    """Path of the threshold config shipped with the package (best_threshold 0.4)."""
-    return str(resources.files("revlens.resources").joinpath("threshold_config.json"))
+def decision_threshold(spark: SparkSession, config: str | None = None) -> float:
+    """``best_threshold`` of the config at ``config`` on the cluster's file system, else of the one shipped in the package."""
+    if config:
+        return load_threshold(spark, config)
+    shipped = resources.files("revlens.resources").joinpath("threshold_config.json").read_text(encoding="utf-8")
+    return float(json.loads(shipped)["best_threshold"])
 
 
 def _weighted_f1(scored: DataFrame) -> float:
@@ -90,16 +94,17 @@ LOGISTIC_CANDIDATES = (("logistic", 10, 0.01), ("logistic", 25, 0.01))
 
 def fit_candidate(spec: tuple, train: DataFrame):
     if spec[0] == "naive_bayes":
-        return clf.fit_naive_bayes(train, no_stopwords(train.sparkSession), engagement=True)
-    return clf.logistic_pipeline(spec[1], spec[2]).fit(clf.featurize(train, "content", None).withColumn(
+        return clf.fit_naive_bayes(train, no_stopwords(train.sparkSession), engagement=True, max_tokens=clf.MAX_TOKENS)
+    return clf.logistic_pipeline(spec[1], spec[2]).fit(clf.featurize(train, "content").withColumn(
         "label", F.col("label").cast("double")))
 
 
 def score_candidate(spec: tuple, model, rows: DataFrame) -> DataFrame:
     """``(id, probs, pred)`` of a fitted candidate for rows with ``id, content, likes, replies``."""
     if spec[0] == "naive_bayes":
-        return clf.score_naive_bayes(model, rows, no_stopwords(rows.sparkSession), engagement=True, alpha=spec[1])
-    return clf.pipeline_scores(model, clf.featurize(rows, "content", None))
+        return clf.score_naive_bayes(model, rows, no_stopwords(rows.sparkSession), engagement=True, alpha=spec[1],
+                                       max_tokens=clf.MAX_TOKENS)
+    return clf.pipeline_scores(model, clf.featurize(rows, "content"))
 
 
 def save_candidate(spec: tuple, model, path: str) -> None:
@@ -219,17 +224,21 @@ def committed_scores(spark: SparkSession, output: str) -> DataFrame | None:
 
 def run_incremental_scoring(spark: SparkSession, source: str, output: str, model_version: str = "nb-v1",
                             batch_size: int = 200_000, max_retries: int = 3,
-                            threshold_config: str | None = None) -> DataFrame:
+                            threshold_config: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score every comment without a label and write the labels back, resuming after a stop.
 
     Rows are validated before the name prefix is added: pending rows without
-    text go to ``quarantine`` (table, reason, id).  The rest are cut into
-    batches of about ``batch_size`` rows by hash; each batch is written as its
-    own committed folder, so a restart skips committed rows, a run with no
-    pending rows writes nothing, and a batch that fails ``max_retries`` times is
-    recorded in ``dead_letter``.  Finally a new labelled snapshot is written.
+    text go to ``quarantine`` (table, reason, id).  The rest are written once,
+    in batches of about ``batch_size`` rows by hash, and each batch reads its own
+    part; its scores are a committed folder, so a restart skips committed rows
+    and a run with no pending rows writes nothing.  If batches fail
+    ``max_retries`` times, their rows are recorded in ``dead_letter`` and the job
+    fails once the others are done.  Finally a new labelled snapshot is written.
+
+    ``model_path`` names a saved model; without it the one under ``output`` is
+    used, and trained first if there is none.
     """
-    threshold = load_threshold(spark, threshold_config or shipped_threshold_config())
+    threshold = decision_threshold(spark, threshold_config)
     cars = car_models(spark, source)
     comments = canonical(spark, source, keep_raw=True)
     pending = comments.filter(F.col("raw_label").isNull())
@@ -253,15 +262,20 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
         blank.write.mode("errorifexists").parquet(f"{output}/quarantine/run={stamp}")
     if n_todo == 0:
         return done.select(*SCORE_COLUMNS) if done is not None else empty
-    model_path = f"{output}/models/{model_version}"
-    if not committed(spark, f"{model_path}/class_sizes"):
+    own_model = model_path is None
+    model_path = model_path or f"{output}/models/{model_version}"
+    if own_model and not committed(spark, f"{model_path}/class_sizes"):
         train_scoring_model(spark, source).save(model_path)
     model = clf.NaiveBayesModel.load(spark, model_path)
     n_batches = max(1, -(-n_todo // batch_size))
-    batch_key = F.pmod(F.xxhash64("comment_id"), F.lit(n_batches))
+    batches = f"{output}/pending/run={stamp}"
+    todo.select("comment_id", "source_table", "entity_id", "text", "likes", "replies",
+                F.pmod(F.xxhash64("comment_id"), F.lit(n_batches)).cast("int").alias("batch")
+                ).repartition("batch").write.mode("errorifexists").partitionBy("batch").parquet(batches)
+    todo = spark.read.parquet(batches)
     failed: list[int] = []
     for b in range(n_batches):
-        part = todo.filter(batch_key == b)
+        part = todo.filter(F.col("batch") == b)
         for attempt in range(max_retries):
             try:
                 score_pending(model, part, cars, threshold).write.mode("errorifexists").parquet(
@@ -272,9 +286,10 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
                     failed.append(b)
                     LOG.warning("batch %d failed %d times: %s", b, max_retries, str(exc)[:300])
     if failed:
-        dead = todo.filter(batch_key.isin(failed)).select(
+        dead = todo.filter(F.col("batch").isin(failed)).select(
             "source_table", F.lit("scoring_failed").alias("reason"), "comment_id")
         dead.write.mode("errorifexists").parquet(f"{output}/dead_letter/run={stamp}")
+        raise RuntimeError(f"{len(failed)} of {n_batches} batches could not be scored; see {output}/dead_letter")
     scores = committed_scores(spark, output)
     snapshot = comments.join(scores.select("comment_id", F.col("label").alias("_new")), "comment_id", "left")
     snapshot.select("comment_id", "source_table", F.coalesce("_new", "raw_label").alias("sentiment_analysis_results")
@@ -414,7 +429,7 @@ def run_model_release_cycle(spark: SparkSession, source: str, output: str, seed:
                               "model_version": "nb-release", "optimization_date":
                                   datetime.now(timezone.utc).strftime("%Y-%m-%d")}, config)
     scores = run_incremental_scoring(spark, source, f"{output}/scoring", model_version="nb-release",
-                                     threshold_config=config)
+                                     threshold_config=config, model_path=f"{output}/model")
     return spark.createDataFrame([
         ("validation_accuracy", float(argmax_row["accuracy"])),
         ("validation_f1_weighted", float(argmax_row["f1_weighted"])),

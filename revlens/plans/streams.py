@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.plans.common import car_models, raw_comments, run_dir
-from revlens.plans.models import shipped_threshold_config, train_scoring_model
-from revlens.sources.reports import load_threshold
+from revlens.plans.models import decision_threshold, train_scoring_model
 from revlens.sources.tables import read_table
 from revlens.streaming import jobs
 
@@ -28,7 +27,7 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from revlens.operators.classify import NaiveBayesModel
 
     model = NaiveBayesModel.load(spark, f"{output}/model")
-    threshold = load_threshold(spark, shipped_threshold_config())
+    threshold = decision_threshold(spark)
     return jobs.run_stream_scoring(spark, table_files(folder, "review_comments"), raw_comments(spark, folder).schema,
                                    car_models(spark, folder), model, threshold, output)
 

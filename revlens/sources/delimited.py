@@ -52,11 +52,13 @@ def header_columns(spark: SparkSession, path: str, sep: str = "|") -> list[str]:
 def read_labelled_export(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """Read a hand-labelled export with the explicit export schema.
 
-    A file without the label column gets one filled with NULL; an empty label
-    field reads as NULL.
+    Columns may come in any order, and unknown ones are left out.  A file
+    without the label column gets one filled with NULL; an empty label field
+    reads as NULL.
     """
     present = header_columns(spark, path, sep)
-    schema = StructType([f for f in LABELLED_EXPORT_SCHEMA.fields if f.name in present])
+    known = {f.name: f for f in LABELLED_EXPORT_SCHEMA.fields}
+    schema = StructType([known.get(name, StructField(name, StringType())) for name in present])
     df = read_delimited(spark, path, schema, sep)
     for f in LABELLED_EXPORT_SCHEMA.fields:
         if f.name not in present:
