@@ -84,6 +84,16 @@ def keywords_by_category(counts: DataFrame, car_models: DataFrame, k: int = TOP_
     return _ranked_keywords(per_cat, ["category"], k)
 
 
+def cloud_weights(counts: DataFrame, car_models: DataFrame) -> DataFrame:
+    """The keyword lists of cars and categories with display weights: 100 for a list's commonest word, others in proportion."""
+    lists = keywords_by_entity(counts).select(F.lit("car").alias("selection_type"), F.col("entity_id").cast("string").alias("selection"),
+                                              "sentiment_type", "word", "count")
+    lists = lists.unionByName(keywords_by_category(counts, car_models).select(
+        F.lit("type").alias("selection_type"), F.col("category").alias("selection"), "sentiment_type", "word", "count"))
+    most = F.max("count").over(Window.partitionBy("selection_type", "selection", "sentiment_type"))
+    return lists.withColumn("weight", F.lit(100.0) * F.col("count") / most)
+
+
 def vocabulary_counts(comments: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Corpus-wide occurrences of tokens longer than one character that are not stop words."""
     toks = comment_tokens(comments, stopwords)
@@ -206,6 +216,3 @@ def relevance_of_texts(texts: DataFrame, text_col: str, lexicon_terms: DataFrame
     n = F.size(F.array_distinct(tokens(F.col(text_col))))
     return F.least(F.lit(1.0), hits / F.greatest(n, F.lit(2)))
 
-
-def rank_window(keys: list[str], order: list[Column]):
-    return Window.partitionBy(*keys).orderBy(*order)

@@ -125,10 +125,10 @@ def approx_nearest_words(vectors: DataFrame, dims: int, k: int = TOP_NEIGHBOURS,
 
 
 def pair_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Cosine similarity of given ``(word_a, word_b)`` pairs; NULL when a word has no (non-zero) vector."""
+    """``pairs`` with the cosine similarity of ``word_a`` and ``word_b``; NULL when a word has no (non-zero) vector."""
     units = unit_vectors(vectors)
     a = units.select(F.col("word").alias("word_a"), F.col("unit").alias("_ua"))
     b = units.select(F.col("word").alias("word_b"), F.col("unit").alias("_ub"))
     j = pairs.join(a, "word_a", "left").join(b, "word_b", "left")
     dot = F.aggregate(F.zip_with("_ua", "_ub", lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
-    return j.select("word_a", "word_b", dot.alias("similarity"))
+    return j.select(*pairs.columns, dot.alias("similarity"))

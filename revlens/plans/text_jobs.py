@@ -98,6 +98,14 @@ def category_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_category_keywords_job(spark, folder, run_dir(spark, "category_keywords_job"))
 
 
+def keyword_cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-cloud weights of every car's and category's keywords, from one count of the comments."""
+    counts = f"{run_dir(spark, 'keyword_cloud_weights')}/keyword_counts"
+    cars = car_models(spark, folder)
+    kw.keyword_counts(canonical(spark, folder), cars, stopwords(spark, folder)).write.parquet(counts)
+    return kw.cloud_weights(spark.read.parquet(counts), cars)
+
+
 def corpus_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_corpus_vocabulary_job(spark, folder, run_dir(spark, "corpus_vocabulary_job"))
 
@@ -236,3 +244,10 @@ SELECT h.comment_id, CAST(h.hits AS INTEGER) AS hits, CAST(COALESCE(n.tokens, 0)
        least(1.0, h.hits / greatest(COALESCE(n.tokens, 0), 2)) AS relevance
 FROM h LEFT JOIN n USING (comment_id)
 """
+
+KEYWORD_CLOUD_WEIGHTS_SQL = f"""
+SELECT *, 100.0 * count / max(count) OVER (PARTITION BY selection_type, selection, sentiment_type) AS weight
+FROM (SELECT 'car' AS selection_type, CAST(entity_id AS VARCHAR) AS selection, sentiment_type, word, count
+      FROM ({ENTITY_KEYWORDS_SQL})
+      UNION ALL SELECT 'type', category, sentiment_type, word, count FROM ({CATEGORY_KEYWORDS_SQL}))
+"""

@@ -31,6 +31,12 @@ def approx_nearest_words(spark: SparkSession, folder: str) -> DataFrame:
     return nb.approx_nearest_words(word_vectors(lines, dims), dims)
 
 
+def word_pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How close in meaning the word pairs of table ``word_pairs`` are; words are looked up exactly as stored."""
+    pairs = read_table(spark, folder, "word_pairs").select("pair_id", "word_a", "word_b")
+    return nb.pair_similarity(vectors(spark, folder), pairs)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _PARSED = r"""hdr AS (SELECT CAST(string_split(line, ' ')[2] AS INTEGER) AS d FROM vector_lines WHERE line_no = 1),
@@ -43,6 +49,13 @@ vec AS (SELECT word, arg_max(list_transform(vals, lambda v: CAST(v AS FLOAT)), l
 
 WORD_VECTOR_LOAD_SQL = f"WITH {_PARSED} SELECT word, vector FROM vec"
 
+WORD_PAIR_SIMILARITY_SQL = f"""WITH {_PARSED},
+u AS (SELECT word, CAST(vector AS DOUBLE[]) AS v FROM vec
+      WHERE list_sum(list_transform(vector, lambda x: CAST(x AS DOUBLE) * x)) > 0)
+SELECT p.pair_id, p.word_a, p.word_b, list_cosine_similarity(a.v, b.v) AS similarity
+FROM word_pairs p LEFT JOIN u a ON a.word = p.word_a LEFT JOIN u b ON b.word = p.word_b
+"""
+
 NEAREST_WORDS_SQL = f"""WITH {_PARSED},
 u AS (SELECT word, CAST(vector AS DOUBLE[]) AS v FROM vec
       WHERE list_sum(list_transform(vector, lambda x: CAST(x AS DOUBLE) * x)) > 0),

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("car_models", "review_comments", "labelled_comments", "model_scores", "label_updates",
-          "stopword_lines", "domain_terms", "vector_lines")
+          "stopword_lines", "domain_terms", "vector_lines", "word_pairs")
 
 
 def data_dir(name: str) -> str:
