@@ -7,7 +7,10 @@ Writes replace or extend a table in one job and raise if it fails.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict, column: str | None = None,
@@ -21,25 +24,10 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict, colum
     return spark.read.jdbc(url, table, properties=props)
 
 
-def union_tables(spark: SparkSession, url: str, tables: list[str], properties: dict) -> tuple[DataFrame, list[tuple]]:
-    """UNION ALL of same-shaped tables with a ``source_table`` column; tables that fail are skipped.
-
-    Returns the frame and ``(table, error)`` for every skipped table.
-    """
-    from pyspark.sql import functions as F
-
-    frames, skipped = [], []
-    for name in tables:
-        try:
-            frames.append(jdbc_scan(spark, url, name, properties).withColumn("source_table", F.lit(name)))
-        except Exception as exc:
-            skipped.append((name, str(exc)[:500]))
-    if not frames:
-        raise ValueError("no source table could be read")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out, skipped
+def union_tables(spark: SparkSession, url: str, tables: list[str], properties: dict) -> DataFrame:
+    """UNION ALL of same-shaped tables with a ``source_table`` column; a table that can't be read fails the job."""
+    frames = [jdbc_scan(spark, url, name, properties).withColumn("source_table", F.lit(name)) for name in tables]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict, mode: str = "overwrite",
