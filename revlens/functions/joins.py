@@ -29,11 +29,3 @@ def broadcast_checked(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
     """``broadcast(df)`` when its estimated size is known to be below ``max_bytes``, else ``df``."""
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
-
-
-def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect a small lookup table, refusing one that exceeds ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table exceeds {max_rows} rows; join it instead of collecting")
-    return rows

@@ -2,8 +2,8 @@
 
 Every random choice is a seeded hash draw keyed by the output row (and piece
 position), so the same seed gives the same rows under any partitioning.
-Replacement works on exploded pieces joined to the neighbour table and is
-reassembled per row with ``array_sort(collect_list(struct(pos, piece)))``.
+Words are found by joining the substrings of each text to the word list, and
+only the pieces that change are put back into the text.
 """
 
 from __future__ import annotations
@@ -12,44 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.constants import DEFAULT_SEED
-from revlens.functions.joins import broadcast_checked, collect_bounded
+from revlens.functions.joins import broadcast_checked
 from revlens.functions.random import uniform
 from revlens.functions.text import tokens
+from revlens.operators.matching import cut_words, replaced
 from revlens.operators.sampling import number_rows
 
 SLOT = "{car_name}"
 MIN_TEMPLATE_CHARS = 10
 MAX_TEMPLATE_CHARS = 500
-MAX_NAMES = 100_000
 SYNONYM_PROBABILITY = 0.3
 VARIANTS_PER_ROW = 5
 TEMPLATE_SHARE = 0.6
 SYNONYM_SHARE = 0.4
 
 
-def _java_quote(word: str) -> str:
-    """Escape regex metacharacters (Java syntax) in a literal word."""
-    return "".join("\\" + ch if (ch.isascii() and not ch.isalnum()) else ch for ch in word)
-
-
-def longest_first_pattern(words: list[str], fallback: str | None = None) -> str:
-    """An alternation that, at each position, matches the longest listed word."""
-    ordered = sorted(set(w for w in words if w), key=lambda w: (-len(w), w))
-    parts = [_java_quote(w) for w in ordered]
-    if fallback:
-        parts.append(fallback)
-    return "(?s)(" + "|".join(parts) + ")"
-
-
 def extract_templates(labelled: DataFrame, car_models: DataFrame, min_chars: int = MIN_TEMPLATE_CHARS,
                       max_chars: int = MAX_TEMPLATE_CHARS) -> DataFrame:
     """Distinct ``(label, template)``: car names replaced by ``{car_name}``, longest name first."""
-    names = [r["car_name"] for r in collect_bounded(car_models.select("car_name").distinct(), MAX_NAMES)]
-    pattern = longest_first_pattern(names)
-    replaced = labelled.filter(F.col("label").isNotNull()).select(
-        "label", F.regexp_replace("content", pattern, SLOT.replace("$", "\\$")).alias("template"))
+    rows = labelled.filter(F.col("label").isNotNull()).select("label", "content", F.sha2("content", 256).alias("_text"))
+    cuts = cut_words(rows.dropDuplicates(["_text"]), "_text", "content", car_models, "car_name")
+    edits = F.transform("cuts", lambda c: F.struct(c["start"].alias("start"), F.length(c["word"]).alias("length"), F.lit(SLOT).alias("new")))
+    replaced_names = rows.join(cuts, "_text").select("label", replaced(F.col("content"), edits).alias("template"))
     n = F.length("template")
-    return replaced.filter(F.col("template").contains(SLOT) & n.between(min_chars, max_chars)).distinct()
+    return replaced_names.filter(n.between(min_chars, max_chars)).distinct()
 
 
 def fill_templates(draws: DataFrame, templates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -85,10 +71,9 @@ def replace_synonyms(draws: DataFrame, vocabulary: DataFrame, neighbours: DataFr
     car name becomes, with ``probability``, one of its neighbours chosen
     uniformly; the pieces are joined back without a separator.
     """
-    words = [r["word"] for r in collect_bounded(vocabulary.select("word"), MAX_NAMES)]
-    pattern = longest_first_pattern(words, fallback=".")
-    pieces = draws.select("draw_id", "car_name",
-                          F.posexplode(F.regexp_extract_all("content", F.lit(pattern), F.lit(1))).alias("pos", "piece"))
+    cuts = cut_words(draws, "draw_id", "content", vocabulary, "word")
+    pieces = (cuts.select("draw_id", F.inline("cuts").alias("pos", "piece"))
+              .join(draws.select("draw_id", "car_name"), "draw_id"))
     counts = neighbours.groupBy(F.col("word").alias("piece")).agg(F.count(F.lit(1)).alias("_n"))
     terms = protected.select(F.col("term").alias("piece")).distinct().withColumn("_protected", F.lit(True))
     tagged = pieces.join(counts, "piece", "left").join(broadcast_checked(terms), "piece", "left")
@@ -98,12 +83,9 @@ def replace_synonyms(draws: DataFrame, vocabulary: DataFrame, neighbours: DataFr
     chosen = tagged.withColumn("_rank", F.when(eligible, (F.floor(uniform(seed, "synonym:pick", key) * F.col("_n"))
                                                          + 1).cast("int")))
     nb = neighbours.select(F.col("word").alias("piece"), F.col("rank").alias("_rank"), F.col("neighbour"))
-    swapped = chosen.join(nb, ["piece", "_rank"], "left").withColumn("piece", F.coalesce("neighbour", "piece"))
-    rebuilt = swapped.groupBy("draw_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "piece"))), lambda x: x["piece"]), "")
-        .alias("_new"))
-    return draws.join(rebuilt, "draw_id", "left").withColumn(
-        "content", F.coalesce(F.col("_new"), F.col("content"))).drop("_new")
+    edits = chosen.join(nb, ["piece", "_rank"]).groupBy("draw_id").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("pos").alias("start"), F.length("piece").alias("length"), F.col("neighbour").alias("new")))).alias("_edits"))
+    return draws.join(edits, "draw_id", "left").withColumn("content", replaced(F.col("content"), F.col("_edits"))).drop("_edits")
 
 
 def augment(sources: DataFrame, templates: DataFrame, vocabulary: DataFrame, neighbours: DataFrame,

@@ -8,21 +8,20 @@ per (car, label, word) and map task rather than one per token.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.constants import ANY_LABEL_SLICE
-from revlens.functions.joins import broadcast_checked, collect_bounded
-from revlens.functions.text import is_all_ascii, is_all_digits, tokens
+from revlens.functions.joins import broadcast_checked
+from revlens.functions.text import ascii_lower, is_all_ascii, is_all_digits, tokens
 from revlens.operators.comments import category_bridge, known_entities
+from revlens.operators.matching import with_matched_terms
 from revlens.operators.rank import top_k
 
 TOP_KEYWORDS = 70
 TOP_VOCABULARY = 500
 TOP_TFIDF = 30
 TOP_DRILLDOWN = 20
-MAX_LEXICON_TERMS = 50_000
 
 
 def comment_tokens(comments: DataFrame, stopwords: DataFrame, drop_ascii: bool = True,
@@ -130,63 +129,10 @@ def tfidf_keywords(comments: DataFrame, car_models: DataFrame, stopwords: DataFr
                          F.col("tf").cast("bigint").alias("tf"), F.col("df").cast("bigint").alias("df"), "score")
 
 
-def _term_list(terms: DataFrame) -> list[str]:
-    return sorted(r["term"] for r in collect_bounded(terms.select("term").distinct(), MAX_LEXICON_TERMS))
-
-
-def _matcher(term_list: list[str], fold_ascii: bool):
-    """A pandas function returning, per text, the sorted distinct terms it contains.
-
-    Texts are scanned once with an Aho-Corasick automaton, so the cost per
-    text grows with its length, not with the number of terms.
-    """
-    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    state: dict = {}
-
-    def automaton():
-        if "a" not in state:
-            import ahocorasick
-
-            a = ahocorasick.Automaton()
-            for t in term_list:
-                a.add_word(t, t)
-            a.make_automaton()
-            state["a"] = a
-        return state["a"]
-
-    def match(texts: pd.Series) -> pd.Series:
-        if not term_list:
-            return pd.Series([[] for _ in range(len(texts))])
-        a = automaton()
-        out = []
-        for text in texts:
-            if text is None:
-                out.append(None)
-                continue
-            hay = text.translate(fold) if fold_ascii else text
-            out.append(sorted({t for _, t in a.iter(hay)}))
-        return pd.Series(out)
-
-    return match
-
-
-def matched_terms(text: Column, terms: DataFrame, fold_ascii: bool) -> Column:
-    """Sorted distinct lexicon terms occurring in ``text`` as substrings.
-
-    The curated lexicon has a checked size and travels with the function; with
-    ``fold_ascii`` the text's ASCII letters are lower-cased before matching.
-    """
-    match = F.pandas_udf(_matcher(_term_list(terms), fold_ascii), "array<string>")
-    return match(text)
-
-
 def lexicon_filter(comments: DataFrame, lexicon_ascii_folded: DataFrame) -> DataFrame:
     """Comments mentioning any lexicon term, with each matched term once, sorted."""
-    with_terms = comments.filter("has_text").select(
-        "comment_id", "entity_id", "total",
-        matched_terms(F.col("text"), lexicon_ascii_folded, fold_ascii=True).alias("matched_terms"),
-    )
-    return with_terms.filter(F.size("matched_terms") > 0)
+    texts = comments.filter("has_text").select("comment_id", "entity_id", "total", ascii_lower("text").alias("text"))
+    return with_matched_terms(texts, "text", lexicon_ascii_folded).filter(F.size("matched_terms") > 0)
 
 
 def keyword_drilldown(comments: DataFrame, lexicon_ascii_folded: DataFrame, k: int = TOP_DRILLDOWN) -> DataFrame:
@@ -200,19 +146,12 @@ def keyword_drilldown(comments: DataFrame, lexicon_ascii_folded: DataFrame, k: i
 
 def domain_relevance(comments: DataFrame, lexicon_terms: DataFrame) -> DataFrame:
     """Per comment with text: distinct lexicon hits, distinct tokens and ``least(1, hits / max(tokens, 2))``."""
-    scored = comments.filter("has_text").select(
-        "comment_id",
-        F.size(matched_terms(F.col("text"), lexicon_terms, fold_ascii=False)).cast("int").alias("hits"),
-        F.size(F.array_distinct(tokens("text"))).cast("int").alias("tokens"),
-    )
-    return scored.withColumn(
-        "relevance", F.least(F.lit(1.0), F.col("hits") / F.greatest(F.col("tokens"), F.lit(2)))
-    )
-
+    return text_relevance(comments.filter("has_text"), "comment_id", "text", lexicon_terms)
 
-def relevance_of_texts(texts: DataFrame, text_col: str, lexicon_terms: DataFrame) -> Column:
-    """The relevance expression for an arbitrary text column (used for augmented rows)."""
-    hits = F.size(matched_terms(F.col(text_col), lexicon_terms, fold_ascii=False))
-    n = F.size(F.array_distinct(tokens(F.col(text_col))))
-    return F.least(F.lit(1.0), hits / F.greatest(n, F.lit(2)))
 
+def text_relevance(rows: DataFrame, key: str, text: str, lexicon_terms: DataFrame) -> DataFrame:
+    """``key, hits, tokens, relevance`` of any text column; see ``domain_relevance``."""
+    texts = rows.select(key, F.size(F.array_distinct(tokens(text))).cast("int").alias("tokens"), F.col(text).alias("_text"))
+    hits = F.size("matched_terms").cast("int").alias("hits")
+    return with_matched_terms(texts, "_text", lexicon_terms).select(key, hits, "tokens").withColumn(
+        "relevance", F.least(F.lit(1.0), F.col("hits") / F.greatest(F.col("tokens"), F.lit(2))))

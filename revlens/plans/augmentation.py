@@ -13,7 +13,7 @@ from revlens.functions.text import parse_count
 from revlens.operators import augment as aug
 from revlens.operators import neighbours as nb
 from revlens.operators import sampling as smp
-from revlens.operators.keywords import relevance_of_texts
+from revlens.operators.keywords import text_relevance
 from revlens.plans.common import LABELLED_SET_SQL, car_models, labelled, run_dir
 from revlens.plans.datasets import EXPORT_COLUMNS, split_statistics
 from revlens.sources.delimited import LABELLED_EXPORT_SCHEMA, write_verified
@@ -76,10 +76,11 @@ def quality_report(augmented: DataFrame, sources: DataFrame, preds: DataFrame, l
     pairs = augmented.join(sources.select(F.col("id").alias("source_id"), F.col("content").alias("source_content")),
                            "source_id")
     cos = aug.token_count_cosine(pairs, "id", "content", "source_content")
-    detail = pairs.join(cos, "id").join(preds, "id").select(
+    relevance = text_relevance(pairs, "id", "content", lexicon_terms).select("id", "relevance")
+    detail = pairs.join(cos, "id").join(preds, "id").join(relevance, "id").select(
         "id", "source_id", "aug_method", "label", "pred", "cosine",
         (F.col("cosine") >= marks[0]).alias("semantic_ok"), (F.col("pred") == F.col("label")).alias("consistent"),
-        relevance_of_texts(pairs, "content", lexicon_terms).alias("relevance"))
+        "relevance")
     aggs = [F.count(F.lit(1)).alias("row_count"), F.avg(F.col("semantic_ok").cast("double")).alias("semantic_rate"),
             F.avg(F.col("consistent").cast("double")).alias("consistency"), F.avg("relevance").alias("relevance")]
     per_method = detail.groupBy("aug_method").agg(*aggs)
