@@ -7,10 +7,10 @@ bin are kept as a sketch, and pairs whose sketches are too far apart for the
 wanted similarity are passed over.
 
 Equal pieces are collapsed first.  In each bucket the most frequent piece is the
-hub, and every other one is compared with it.  Two pieces that both match the hub
-are connected already; only those that miss it are compared with the rest of the
-bucket.  A large family of variants thus costs one comparison per variant, not one
-per pair, and no link between components is lost.
+hub, and every other one is compared with it.  Two pieces that hubs connect, in this
+bucket or through others, are in one component already; only those outside the hub's
+component are compared with the rest of the bucket.  A large family of variants thus
+costs one comparison per variant, not one per pair, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -229,10 +229,19 @@ def near_copies(docs: DataFrame, how: Resemblance) -> DataFrame:
 
     hubs = met.where(may_match("hub_sketch", "id_sketch")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     with_hub = written(_alike(hubs, texts, how), "hub_links")
-    missed = (met.join(with_hub.select(F.col("a").alias("hub"), F.col("b").alias("id")), ["hub", "id"], "left_anti")
-              .select("band", "id", "id_sketch"))
+
+    # Pieces that the hubs of any buckets connect need no comparison with one another, so in each
+    # bucket only those outside the hub's group still meet the rest.
+    near_hub = connected_components(with_hub, "a", "b")
+
+    def grouped(pairs: DataFrame, role: str) -> DataFrame:
+        group = near_hub.select(F.col("node").alias(role), F.col("component").alias(f"{role}_group"))
+        return pairs.join(group, role, "left").withColumn(f"{role}_group", F.coalesce(f"{role}_group", role))
+
+    outside = (grouped(grouped(met, "hub"), "id").where("id_group != hub_group").select("band", "id", "id_group", "id_sketch"))
     other = met.select("band", F.col("id").alias("other"), F.col("id_sketch").alias("other_sketch"))
-    rest = (missed.join(other, "band").where((F.col("id") != F.col("other")) & may_match("id_sketch", "other_sketch"))
+    near = outside.join(other, "band").where((F.col("id") != F.col("other")) & may_match("id_sketch", "other_sketch"))
+    rest = (grouped(near, "other").where("id_group != other_group")
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     links = with_hub.unionByName(_alike(rest, texts, how))
 
