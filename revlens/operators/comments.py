@@ -19,7 +19,8 @@ def _valid_label(col):
     return F.when(col.between(0, 3), col).cast("int")
 
 
-def canonical_comments(raw: DataFrame, car_models: DataFrame, keep_raw: bool = False) -> DataFrame:
+def canonical_comments(raw: DataFrame, car_models: DataFrame, keep_raw: bool = False,
+                       extra: tuple[str, ...] = ()) -> DataFrame:
     """One typed, cleaned row per raw comment; no row is dropped or merged.
 
     ``entity_id`` is the stripped ``car_id`` read as a decimal integer, falling
@@ -27,7 +28,7 @@ def canonical_comments(raw: DataFrame, car_models: DataFrame, keep_raw: bool = F
     are parsed (``parse_count``), the text is stripped of Unicode whitespace,
     and labels outside 0..3 become NULL.  With ``keep_raw`` the stored
     ``content`` and ``sentiment_analysis_results`` are kept as ``raw_content``
-    and ``raw_label``.
+    and ``raw_label``; ``extra`` names further stored columns to keep.
     """
     tables = broadcast_checked(
         car_models.select(F.col("table_name").alias("_table"), F.col("car_id").alias("_table_car"))
@@ -53,9 +54,10 @@ def canonical_comments(raw: DataFrame, car_models: DataFrame, keep_raw: bool = F
             _valid_label(F.col("sentiment_analysis_results")).alias("label"),
             F.col("content").alias("raw_content"),
             F.col("sentiment_analysis_results").alias("raw_label"),
+            *extra,
         )
     )
-    return out if keep_raw else out.select(*CANONICAL_COLUMNS)
+    return out if keep_raw else out.select(*CANONICAL_COLUMNS, *extra)
 
 
 def known_entities(comments: DataFrame, car_models: DataFrame) -> DataFrame:
