@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.constants import ALL_CATEGORY, LABEL_NAMES, LABELS
-from revlens.functions.joins import broadcast_checked
-from revlens.operators.comments import category_bridge, category_names
+from revlens.functions.text import ascii_lower
+from revlens.operators.comments import category_bridge, category_names, known_entities
+from revlens.operators.matching import with_matched_terms
 
 COUNT_COLUMNS = ("negative_count", "positive_count", "neutral_count", "irrelevant_count")
 
@@ -70,12 +71,16 @@ def category_sentiment(comments: DataFrame, car_models: DataFrame) -> DataFrame:
     A category with no cars, or only unscored ones, has zero counts, NULL
     shares and ``found`` false.
     """
-    per_car = sentiment_counts(comments, car_models)
+    return category_totals(sentiment_counts(comments, car_models), car_models)
+
+
+def category_totals(per_car: DataFrame, car_models: DataFrame) -> DataFrame:
+    """``category_sentiment`` from the counts that ``sentiment_counts`` made."""
     bridge = category_bridge(car_models, include_all=True)
     summed = per_car.join(bridge, "entity_id").groupBy("category").agg(
         *[F.sum(c).alias(c) for c in COUNT_COLUMNS]
     )
-    spark = comments.sparkSession
+    spark = per_car.sparkSession
     names = spark.createDataFrame([(i, n) for i, n in enumerate(category_names(include_all=True))],
                                   "category_order int, category string")
     full = names.join(summed, "category", "left").select(
@@ -187,5 +192,19 @@ def scoring_backlog(canonical_raw: DataFrame, car_models: DataFrame) -> DataFram
                                    for c in ("pending_count", "blank_count", "invalid_count")])
 
 
-def small_dimension(car_models: DataFrame) -> DataFrame:
-    return broadcast_checked(car_models)
+def aspect_sentiment(comments: DataFrame, car_models: DataFrame, aspect_terms: DataFrame) -> DataFrame:
+    """Per car and aspect: label counts of the comments that mention any of the aspect's terms, and the positive rate.
+
+    ``aspect_terms`` holds ``term`` (ASCII letters in lower case) and ``aspect``.  A comment
+    counts once per aspect; cars and aspects without a match get zeros and a NULL rate.
+    """
+    texts = known_entities(comments.filter(F.col("has_text") & F.col("label").isNotNull()), car_models).select(
+        "entity_id", "label", ascii_lower("text").alias("text"))
+    mentions = with_matched_terms(texts, "text", aspect_terms, give="aspect").select(
+        "entity_id", "label", F.explode("matched_terms").alias("aspect"))
+    counts = mentions.groupBy("entity_id", "aspect").agg(*_label_counts())
+    # Two dimensions: the result itself has one row per car and aspect.
+    grid = car_models.select(F.col("car_id").cast("int").alias("entity_id")).crossJoin(aspect_terms.select("aspect").distinct())
+    filled = grid.join(counts, ["entity_id", "aspect"], "left").na.fill(0, list(COUNT_COLUMNS))
+    return filled.withColumn("evaluation_rate", F.expr(
+        f"round(100.0D * positive_count / nullif({' + '.join(COUNT_COLUMNS)}, 0), 2)"))

@@ -24,10 +24,10 @@ def _substrings(text: str, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), F.lit(1))
 
 
-def with_matched_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+def with_matched_terms(rows: DataFrame, text: str, terms: DataFrame, give: str = "term") -> DataFrame:
     """``rows`` with ``text`` replaced by ``matched_terms``: the terms it contains, once each, sorted.
 
-    Rows without a match, or whose text is null, get an empty array.  The other columns travel with every
+    ``give`` names another column of ``terms`` to return in place of the terms themselves.  Rows without a match, or whose text is null, get an empty array.  The other columns travel with every
     substring, so they should be few and narrow.
     """
     others = [c for c in rows.columns if c != text]
@@ -35,9 +35,9 @@ def with_matched_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFram
     # A leading null keeps rows without a match.
     pieces = F.concat(F.array(F.lit(None).cast("string")), *parts)
     cells = rows.withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.explode(pieces).alias("_piece"))
-    listed = broadcast_checked(terms.select("term").distinct())
+    listed = broadcast_checked(terms.select("term", F.col(give).alias("_given")).distinct())
     found = cells.join(listed, cells["_piece"] == listed["term"], "left").where("_piece is null or term is not null")
-    return found.groupBy("_row", *others).agg(F.array_sort(F.collect_set("term")).alias("matched_terms")).drop("_row")
+    return found.groupBy("_row", *others).agg(F.array_sort(F.collect_set("_given")).alias("matched_terms")).drop("_row")
 
 
 def cut_words(texts: DataFrame, key: str, text: str, words: DataFrame, word: str) -> DataFrame:

@@ -119,8 +119,3 @@ def search_entities(car_models: DataFrame, q: str) -> DataFrame:
     return car_models.filter(F.lower("car_name").contains(q.lower())).select(
         F.col("car_id").cast("int").alias("car_id"), "car_name", "car_type", "power_type", "origin_country"
     )
-
-
-def lookup(df: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows of a result table whose key columns appear in a table of requested keys."""
-    return df.join(broadcast_checked(requests), requests.columns, "left_semi")

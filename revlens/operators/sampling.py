@@ -147,17 +147,14 @@ def labelling_batch(eligible: DataFrame, per_table: int = 1000, seed: int = DEFA
         "batch_id", (F.col("_off") + F.col("_rank")).cast("bigint")).drop("_off", "_rank", "_quota")
 
 
-def split_profile(df: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:
-    """Per split (and 'all'): size, class counts and percentages, mean likes and replies."""
-    cube = df.cube(split_col, label_col).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("likes").alias("mean_likes"), F.avg("replies").alias("mean_replies"),
-        F.grouping_id().alias("_g"),
-    )
-    sizes = cube.filter(F.col("_g") == 1).select(F.col(split_col), F.col("count").alias("_size"))
-    total = cube.filter(F.col("_g") == 3).select(F.col("count").alias("_size")).withColumn(split_col, F.lit("all"))
-    classes = cube.filter(F.col("_g").isin(0, 2)).withColumn(split_col, F.coalesce(F.col(split_col), F.lit("all")))
-    all_sizes = sizes.unionByName(total)
-    return classes.join(all_sizes, split_col).select(
-        split_col, label_col, "count", (F.lit(100.0) * F.col("count") / F.col("_size")).alias("percentage"),
-        F.col("_size").alias("split_size"), "mean_likes", "mean_replies",
-    )
+def split_profile(df: DataFrame) -> DataFrame:
+    """``split, class, row_count, share, mean_likes, mean_replies`` per split and class; class 'all' is the whole split.
+
+    ``share`` is the class's percentage of its split.
+    """
+    grouped = df.groupingSets([["split", "label"], ["split"]], "split", "label").agg(
+        F.count("*").alias("row_count"), F.avg("likes").alias("mean_likes"), F.avg("replies").alias("mean_replies"),
+        F.grouping("label").alias("whole"))
+    size = F.max(F.when(F.col("whole") == 1, F.col("row_count"))).over(Window.partitionBy("split"))
+    return grouped.select("split", F.when(F.col("whole") == 1, "all").otherwise(F.col("label").cast("string")).alias("class"),
+                          "row_count", (F.lit(100.0) * F.col("row_count") / size).alias("share"), "mean_likes", "mean_replies")

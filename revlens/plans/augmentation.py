@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from revlens.operators import neighbours as nb
 from revlens.operators import sampling as smp
 from revlens.operators.keywords import text_relevance
 from revlens.plans.common import LABELLED_SET_SQL, car_models, labelled, run_dir
-from revlens.plans.datasets import EXPORT_COLUMNS, split_statistics
+from revlens.plans.datasets import EXPORT_COLUMNS, RECIPES, run_split_dataset_job, split_statistics
 from revlens.sources.delimited import LABELLED_EXPORT_SCHEMA, write_verified
 from revlens.sources.reports import write_json_report
 from revlens.sources.tables import read_table
@@ -165,6 +167,27 @@ def dataset_v4_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_dataset_v4(spark, folder, run_dir(spark, "dataset_v4_job"))
 
 
+def run_split_profile(spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Build the four training sets below ``output`` and profile their splits, and the rows each was made from ('total')."""
+    counts = {"likes": parse_count("like_count"), "replies": parse_count("sub_comment_count")}
+    rows = labelled(spark, source).where("label is not null")
+    sets = {}
+    for name, recipe in RECIPES.items():
+        run_split_dataset_job(spark, f"{source}/labelled_comments.parquet", f"{output}/{name}", seed, **recipe)
+        sets[name] = rows, spark.read.parquet(f"{output}/{name}/assignments")
+    run_dataset_v4(spark, source, f"{output}/v4", seed)
+    augmented = spark.read.parquet(f"{output}/v4/assignments").withColumns(counts)
+    sets["v4"] = augmented, augmented
+    wanted = ["split", "label", "likes", "replies"]
+    profiles = [smp.split_profile(made_from.withColumn("split", F.lit("total")).select(wanted).union(split.select(wanted)))
+                .select(F.lit(name).alias("dataset"), "*") for name, (made_from, split) in sets.items()]
+    return reduce(DataFrame.union, profiles)
+
+
+def split_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return run_split_profile(spark, folder, run_dir(spark, "split_profile"))
+
+
 def run_grouped_v4(spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split source rows first, then augment each split from its own sources, so that no text crosses splits."""
     cars = car_models(spark, source)

@@ -24,6 +24,9 @@ from revlens.sources.delimited import (
 from revlens.sources.reports import write_json_report
 from revlens.sources.tables import read_table
 
+# How the first three training sets are drawn: see ``run_split_dataset_job``.
+RECIPES = {"v1": {"sample_size": 1000}, "v2": {"sample_size": 3000, "weighted": True}, "v3": {}}
+
 EXPORT_COLUMNS = ["id", "car_name", "content", "like_count", "sub_comment_count", "sentiment_analysis_results"]
 
 
@@ -93,16 +96,17 @@ def run_split_dataset_job(spark: SparkSession, input_path: str, output: str, see
 
 def dataset_v1_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_split_dataset_job(spark, f"{folder}/labelled_comments.parquet", run_dir(spark, "dataset_v1_job"),
-                                 sample_size=1000)
+                                 **RECIPES["v1"])
 
 
 def dataset_v2_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_split_dataset_job(spark, f"{folder}/labelled_comments.parquet", run_dir(spark, "dataset_v2_job"),
-                                 sample_size=3000, weighted=True)
+                                 **RECIPES["v2"])
 
 
 def dataset_v3_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_split_dataset_job(spark, f"{folder}/labelled_comments.parquet", run_dir(spark, "dataset_v3_job"))
+    return run_split_dataset_job(spark, f"{folder}/labelled_comments.parquet", run_dir(spark, "dataset_v3_job"),
+                                 **RECIPES["v3"])
 
 
 def proportional_sample(spark: SparkSession, folder: str, n: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -130,6 +130,12 @@ def keyword_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return kw.keyword_drilldown(canonical(spark, folder), terms)
 
 
+def aspect_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each car is praised and criticised for, by the aspects of the domain lexicon."""
+    terms = lexicon(domain_terms(spark, folder).where("aspect is not null"), fold_ascii=True, keep=("aspect",))
+    return agg.aspect_sentiment(canonical(spark, folder), car_models(spark, folder), terms)
+
+
 def domain_relevance_scores(spark: SparkSession, folder: str) -> DataFrame:
     terms = lexicon(domain_terms(spark, folder), fold_ascii=False)
     return kw.domain_relevance(canonical(spark, folder), terms)
@@ -251,3 +257,21 @@ FROM (SELECT 'car' AS selection_type, CAST(entity_id AS VARCHAR) AS selection, s
       FROM ({ENTITY_KEYWORDS_SQL})
       UNION ALL SELECT 'type', category, sentiment_type, word, count FROM ({CATEGORY_KEYWORDS_SQL}))
 """
+
+ASPECT_SENTIMENT_SQL = rf"""WITH canon AS ({CANONICAL_COMMENTS_SQL}),
+lex AS (
+  SELECT DISTINCT aspect, translate(regexp_replace(term, '^[\t\n\x{{0B}}\f\r \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+|[\t\n\x{{0B}}\f\r \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+\z', '', 'g'),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term
+  FROM domain_terms WHERE aspect IS NOT NULL),
+asp AS (SELECT aspect, list(term) AS terms FROM lex WHERE term <> '' GROUP BY aspect),
+hits AS (
+  SELECT c.entity_id, a.aspect, c.label FROM canon c, asp a
+  WHERE c.has_text AND c.label IS NOT NULL AND len(list_filter(a.terms,
+    lambda t: contains(translate(c.text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), t))) > 0),
+n AS (SELECT m.car_id AS entity_id, a.aspect, count(*) FILTER (label = 0) AS negative_count,
+             count(*) FILTER (label = 1) AS positive_count, count(*) FILTER (label = 2) AS neutral_count,
+             count(*) FILTER (label = 3) AS irrelevant_count
+      FROM car_models m CROSS JOIN asp a LEFT JOIN hits h ON h.entity_id = m.car_id AND h.aspect = a.aspect GROUP BY 1, 2)
+SELECT *, round(100.0 * positive_count / nullif(negative_count + positive_count + neutral_count + irrelevant_count, 0), 2) AS evaluation_rate
+FROM n
+"""

@@ -31,9 +31,12 @@ def write_wordlist(words: DataFrame, path: str, word_col: str = "word", order_co
     out.select(F.col(word_col).alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
 
-def lexicon(terms: DataFrame, fold_ascii: bool = False, term_col: str = "term") -> DataFrame:
-    """Distinct domain terms, stripped, empty ones dropped; ASCII letters lower-cased on request."""
+def lexicon(terms: DataFrame, fold_ascii: bool = False, term_col: str = "term", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct domain terms, stripped, empty ones dropped; ASCII letters lower-cased on request.
+
+    ``keep`` names columns that stay beside the term.
+    """
     t = strip_ws(term_col)
     if fold_ascii:
         t = ascii_lower(t)
-    return terms.select(t.alias("term")).filter(F.col("term") != "").distinct()
+    return terms.select(t.alias("term"), *keep).filter(F.col("term") != "").distinct()

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("car_models", "review_comments", "labelled_comments", "model_scores", "label_updates",
-          "stopword_lines", "domain_terms", "vector_lines", "word_pairs")
+          "stopword_lines", "domain_terms", "vector_lines", "word_pairs", "lookup_requests")
 
 
 def data_dir(name: str) -> str:
