@@ -34,16 +34,18 @@ def comment_tokens(comments: DataFrame, stopwords: DataFrame, drop_ascii: bool =
     exploded = comments.filter("has_text").select(
         "comment_id", *extra_cols, F.posexplode(tokens("text")).alias("pos", "token")
     )
+    return _with_keyword_flags(exploded.withColumn("pos", F.col("pos").cast("int")), stopwords, drop_ascii)
+
+
+def _with_keyword_flags(rows: DataFrame, stopwords: DataFrame, drop_ascii: bool = True) -> DataFrame:
+    """``rows`` with ``is_keyword`` and ``is_stopword`` of their ``token``."""
     sw = broadcast_checked(stopwords.select(F.col("word").alias("_sw")).distinct())
-    joined = exploded.join(sw, exploded["token"] == sw["_sw"], "left")
+    joined = rows.join(sw, rows["token"] == sw["_sw"], "left")
     stop = F.col("_sw").isNotNull()
     keyword = ~stop & (F.length("token") > 1) & ~is_all_digits(F.col("token"))
     if drop_ascii:
         keyword = keyword & ~is_all_ascii(F.col("token"))
-    return joined.select(
-        "comment_id", *extra_cols, F.col("pos").cast("int").alias("pos"), "token",
-        keyword.alias("is_keyword"), stop.alias("is_stopword"),
-    )
+    return joined.select(*rows.columns, keyword.alias("is_keyword"), stop.alias("is_stopword"))
 
 
 def keyword_counts(comments: DataFrame, car_models: DataFrame, stopwords: DataFrame,
@@ -116,12 +118,15 @@ def tfidf_keywords(comments: DataFrame, car_models: DataFrame, stopwords: DataFr
     ``df`` counts documents containing the word, ``tf`` the word's occurrences
     in the car's comments.
     """
-    rows = known_entities(comments, car_models)
-    kw = comment_tokens(rows, stopwords, extra_cols=("entity_id",)).filter("is_keyword")
-    n_docs = kw.select("comment_id").distinct().count()
-    df_counts = kw.groupBy(F.col("token").alias("word")).agg(F.count_distinct("comment_id").alias("df"))
-    tf = kw.groupBy("entity_id", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("tf"))
-    scored = tf.join(df_counts, "word").withColumn(
+    rows = known_entities(comments, car_models).filter("has_text")
+    n_docs = comment_tokens(rows, stopwords).filter("is_keyword").select("comment_id").distinct().count()
+    # Sorted, equal tokens stand side by side and the first of them marks one document of the word: one
+    # count with partial sums gives both frequencies, and the keyword rule meets the counts, not the tokens.
+    marked = rows.select("entity_id", F.array_sort(tokens("text")).alias("words")).select("entity_id", F.inline(F.transform(
+        "words", lambda word, i: F.struct(word.alias("token"), (~word.eqNullSafe(F.get("words", i - 1))).alias("first")))))
+    tf = marked.groupBy("entity_id", "token").agg(F.count("*").alias("tf"), F.count_if("first").alias("docs"))
+    tf = _with_keyword_flags(tf, stopwords).filter("is_keyword").withColumnRenamed("token", "word")
+    scored = tf.join(tf.groupBy("word").agg(F.sum("docs").alias("df")), "word").withColumn(
         "score", F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))
     )
     ranked = top_k(scored, ["entity_id"], [F.desc("score"), F.asc("word")], k)

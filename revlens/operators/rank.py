@@ -16,6 +16,8 @@ from revlens.operators.comments import category_bridge, known_entities
 
 TOP_COMMENTS = 50
 PAGE_SIZE = 10
+# Ranked rows of ids and numbers, about 40 bytes each, that may be broadcast.
+BROADCAST_WINNERS = 500_000
 
 
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -68,33 +70,35 @@ def _metric_rows(df: DataFrame) -> DataFrame:
     ).select("*", F.col("_m.t").alias("interaction_type"), F.col("_m.v").alias("interaction_count")).drop("_m")
 
 
+def _top_comments(rows: DataFrame, texts: DataFrame, key: str, k: int, lists: int) -> DataFrame:
+    """Each ``key``'s top-k comments by likes, replies and total, with their text.
+
+    Only ids and numbers are ranked; the texts are looked up for the winners.  There are at
+    most ``3 * k * lists`` of them, so they are broadcast while that is a small table.
+    """
+    ranked = top_k(_metric_rows(rows.select(key, "comment_id", "likes", "replies", "total")), [key, "interaction_type"],
+                   [F.desc("interaction_count"), F.asc("comment_id")], k)
+    winners = ranked.select(key, F.col("interaction_type").cast("int").alias("interaction_type"),
+                            F.col("rank").cast("int").alias("rank"), "comment_id", "interaction_count")
+    if 3 * k * lists <= BROADCAST_WINNERS:
+        winners = F.broadcast(winners)
+    text = next(c for c in texts.columns if c != "comment_id")
+    return texts.join(winners, "comment_id").select(key, "interaction_type", "rank", "comment_id", text, "interaction_count")
+
+
 def top_comments_by_entity(canonical_raw: DataFrame, car_models: DataFrame, k: int = TOP_COMMENTS,
                            excerpt: int = 255) -> DataFrame:
     """Each car's top-k comments by likes, replies and total; ``comment`` is a raw-content excerpt."""
-    rows = known_entities(canonical_raw, car_models).select(
-        "entity_id", "comment_id", "likes", "replies", "total",
-        F.substring("raw_content", 1, excerpt).alias("comment"),
-    )
-    ranked = top_k(_metric_rows(rows), ["entity_id", "interaction_type"],
-                   [F.desc("interaction_count"), F.asc("comment_id")], k)
-    return ranked.select(
-        "entity_id", F.col("interaction_type").cast("int").alias("interaction_type"),
-        F.col("rank").cast("int").alias("rank"), "comment_id", "comment", "interaction_count",
-    )
+    texts = canonical_raw.select("comment_id", F.substring("raw_content", 1, excerpt).alias("comment"))
+    return _top_comments(known_entities(canonical_raw, car_models), texts, "entity_id", k, car_models.count())
 
 
 def top_comments_by_category(canonical_raw: DataFrame, car_models: DataFrame, k: int = TOP_COMMENTS) -> DataFrame:
     """Top-k comments of each body-type and power-type category, with the full raw content."""
-    bridge = broadcast_checked(category_bridge(car_models).select("entity_id", "category"))
-    rows = canonical_raw.select("entity_id", "comment_id", "likes", "replies", "total",
-                                F.col("raw_content").alias("content"))
-    rows = rows.join(bridge, "entity_id")
-    ranked = top_k(_metric_rows(rows), ["category", "interaction_type"],
-                   [F.desc("interaction_count"), F.asc("comment_id")], k)
-    return ranked.select(
-        "category", F.col("interaction_type").cast("int").alias("interaction_type"),
-        F.col("rank").cast("int").alias("rank"), "comment_id", "content", "interaction_count",
-    )
+    bridge = category_bridge(car_models).select("entity_id", "category")
+    texts = canonical_raw.select("comment_id", F.col("raw_content").alias("content"))
+    return _top_comments(canonical_raw.join(broadcast_checked(bridge), "entity_id"), texts, "category", k,
+                         bridge.select("category").distinct().count())
 
 
 def paginate(lists: DataFrame, keys: list[str], page_size: int = PAGE_SIZE) -> DataFrame:

@@ -51,3 +51,11 @@ def test_heavy_key_keeps_exact_top_list(spark):
     got = [r.comment_id for r in top.orderBy("rank").collect()]
     heavy = sorted(((-(i % 997), i) for i in range(0, 30000, 3)))[:50]
     assert got == [i for _, i in heavy]
+
+
+def test_top_lists_rank_ids_and_numbers_only(spark):
+    folder = data_dir("sf0.001")
+    comments, cars = canonical(spark, folder, keep_raw=True), car_models(spark, folder)
+    for top in (rank.top_comments_by_entity, rank.top_comments_by_category):
+        below = _plan(top(comments, cars)).split("WindowGroupLimit", 1)[1]
+        assert "raw_content" not in below and "FileScan parquet [id" in below and ",content#" not in below
