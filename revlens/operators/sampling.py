@@ -17,6 +17,9 @@ from revlens.functions.joins import broadcast_checked
 from revlens.functions.random import uniform
 from revlens.operators.rank import exact_rank
 
+# Draws with replacement that one row stands for until they are dealt over the tasks.
+DRAW_BLOCK = 10_000
+
 
 def class_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
@@ -110,8 +113,11 @@ def draws_with_replacement(sources: DataFrame, quotas: DataFrame, seed: int, pur
     """
     numbered = number_rows(sources, seed, purpose + ":number", id_col, "_no", keys=[key])
     sizes = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    draws = quotas.join(sizes, key).filter(F.col("quota") > 0).select(
-        key, "_n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("quota").cast("bigint"))).alias("draw_no"))
+    # A stratum's draws start as blocks, which are dealt over the tasks before they are written out.
+    blocks = quotas.join(sizes, key).filter(F.col("quota") > 0).select(key, "_n", "quota", F.explode(F.expr(
+        f"sequence(1L, cast(quota as bigint), {DRAW_BLOCK}L)")).alias("_from")).repartition(key, "_from")
+    draws = blocks.select(key, "_n", F.explode(F.expr(
+        f"sequence(_from, least(cast(quota as bigint), _from + {DRAW_BLOCK - 1}))")).alias("draw_no"))
     pick = F.floor(uniform(seed, purpose, F.concat_ws(":", F.col(key).cast("string"), F.col("draw_no").cast("string")))
                    * F.col("_n")) + 1
     chosen = draws.withColumn("_no", pick.cast("bigint")).drop("_n")

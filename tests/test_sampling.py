@@ -67,3 +67,11 @@ def test_exact_rank_is_gap_free_with_many_buckets(spark):
     df = _rows(spark, [5000])
     numbered = smp.number_rows(df, 42, "t", "id", "n")
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 5001))
+
+
+def test_draws_of_several_blocks_are_numbered_without_gaps(spark):
+    sources = spark.range(7).selectExpr("id", "1 as stratum")
+    quotas = spark.createDataFrame([(1, 2 * smp.DRAW_BLOCK + 3)], "stratum int, quota bigint")
+    drawn = smp.draws_with_replacement(sources, quotas, 5, "blocks")
+    row = drawn.selectExpr("count(*)", "count(distinct draw_no)", "min(draw_no)", "max(draw_no)", "count(distinct id)").first()
+    assert tuple(row) == (20_003, 20_003, 1, 20_003, 7)
