@@ -61,8 +61,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs to remove because a near-equal one stays elsewhere."""
-    return passages.repeated_passages(read_table(spark, folder, "documents"))
+    """Passages to remove because an equal run of words or a near-equal paragraph stays elsewhere."""
+    return passages.repeated_spans(read_table(spark, folder, "documents"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,12 @@ def pieces_of(text: str | None, how: Resemblance) -> list[tuple[int, str]]:
     return [(i, line) for i, line in lines if line and line.count(" ") + 1 >= how.least]
 
 
+def line_bounds(text: str | None) -> list[tuple[int, int]]:
+    """Where each line starts and ends, in characters."""
+    ends = list(accumulate((len(line) + 1 for line in (text or "").split("\n")), initial=0))
+    return [(start, end - 1) for start, end in pairwise(ends)]
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     h ^= h >> np.uint64(33)
     h *= np.uint64(0xFF51AFD7ED558CCD)
@@ -140,27 +147,33 @@ def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndar
     return keys.view(np.int64), sketch
 
 
-def _signed(docs: DataFrame, how: Resemblance) -> DataFrame:
-    """``doc_id, line, digest, bands, sketch_0, sketch_1`` of every piece."""
+def _signed(docs: DataFrame, how: Resemblance, spans: bool) -> DataFrame:
+    """``doc_id, line, digest, bands, sketch_0, sketch_1`` of every piece, and with ``spans`` its line's ``start`` and ``end``."""
+    places = ["start", "end"] if spans else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
-                found = [(i, n, p) for i, t in enumerate(batch.column("text").to_pylist()) for n, p in pieces_of(t, how)]
+                whole_texts = batch.column("text").to_pylist()
+                found = [(i, n, p) for i, t in enumerate(whole_texts) for n, p in pieces_of(t, how)]
                 if not found:
                     continue
                 row, line, texts = zip(*found)
                 keys, sketch = signatures(list(texts), how)
+                bounds = [line_bounds(t) for t in whole_texts] if spans else []
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(line, pa.int32()),
                      pa.array([xxhash.xxh3_128_digest(t) for t in texts], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, how.bands), pa.int32()), pa.array(keys.ravel())),
-                     pa.array(sketch[:, 0]), pa.array(sketch[:, 1])], ["doc_id", "line", "digest", "bands", "sketch_0", "sketch_1"])
+                     pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                     *[pa.array([bounds[i][n][side] for i, n in zip(row, line)], pa.int32()) for side in range(len(places))]],
+                    ["doc_id", "line", "digest", "bands", "sketch_0", "sketch_1", *places])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(run, f"doc_id {kind}, line int, digest binary, bands array<long>, sketch_0 long, sketch_1 long"))
+            .mapInArrow(run, ", ".join([f"doc_id {kind}, line int, digest binary, bands array<long>, sketch_0 long, sketch_1 long",
+                                        *[f"{c} int" for c in places]])))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, how: Resemblance) -> DataFrame:
@@ -199,16 +212,18 @@ def _alike(pairs: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def near_copies(docs: DataFrame, how: Resemblance) -> DataFrame:
+def near_copies(docs: DataFrame, how: Resemblance, spans: bool = False) -> DataFrame:
     """Every piece that repeats an earlier one, exactly or nearly, within or across documents.
 
     Returns ``doc_id, line, kept_doc_id, kept_line, group_size``: the piece to remove and the one that
     stays, the first by doc_id and line of its component.  ``group_size`` counts the component's pieces.
+    With ``spans`` also ``start, end, kept_start, kept_end``: where the two lines lie in their texts, in characters.
     Null, empty and blank texts have no pieces; rows without a doc_id are ignored, since
     their pieces could not be named; repeated rows count as one.  Other columns are ignored.
     """
-    rows = written(_signed(docs, how).withColumn("leaf", leaf("doc_id", "line")), "pieces")
-    distinct = written(rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"),
+    place = ["doc_id", "line", *(["start", "end"] if spans else [])]
+    rows = written(_signed(docs, how, spans).withColumn("leaf", leaf("doc_id", "line")), "pieces")
+    distinct = written(rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first"),
                                                   *[F.first(c).alias(c) for c in ("bands", "sketch_0", "sketch_1")],
                                                   F.collect_set("leaf").alias("leaves"))
                        .withColumn("id", F.monotonically_increasing_id()), "distinct_pieces")
@@ -251,9 +266,9 @@ def near_copies(docs: DataFrame, how: Resemblance) -> DataFrame:
     totals = (labelled.groupBy("component").agg(F.sum("copies").alias("group_size"), F.min("first").alias("kept"))
               .where("group_size > 1"))
     verdicts = labelled.join(totals, "component").select("digest", "leaves", "kept", "group_size")
-    return (join_by_leaf(rows.select("doc_id", "line", "digest", "leaf"), verdicts, ["digest"])
-            .where("struct(doc_id, line) != kept")
-            .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "group_size"))
+    return (join_by_leaf(rows.select(*place, "digest", "leaf"), verdicts, ["digest"])
+            .where(F.struct(*place) != F.col("kept"))
+            .select(*place, *[F.col(f"kept.{c}").alias(f"kept_{c}") for c in place], "group_size"))
 
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

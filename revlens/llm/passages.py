@@ -1,19 +1,136 @@
-"""Repeated passages: paragraphs that occur again, exactly or slightly changed, in other documents."""
+"""Repeated passages: runs of words that occur again anywhere, and paragraphs that occur again slightly changed.
+
+Runs are found whatever lines they lie on.  Each document names some of its short
+runs as anchors: of any that start close together, the one with the smallest hash.
+Two equal runs of full length choose equal anchors, so only around anchors that occur more than
+once is every run of full length compared, by a 64-bit hash.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from revlens.llm.common import LEAVES, join_by_leaf, leaf, written
 from revlens.llm.minhash import Resemblance, near_copies
 
 # Five-word shingles.  At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8^4)^14 = 0.999.
 PASSAGES = Resemblance(by="words", shingle=5, bands=14, rows=4, least=40)
+# Words of the shortest run that counts as a repeated passage, and of an anchor.
+RUN = 50
+ANCHOR = 25
+# Three above a multiple of eight, so that runs of the same words in another order differ in most bits.
+BASE = 0x9E3779B97F4A7C13
 
 
-def repeated_passages(docs: DataFrame, how: Resemblance = PASSAGES) -> DataFrame:
+def repeated_passages(docs: DataFrame, how: Resemblance = PASSAGES, spans: bool = False) -> DataFrame:
     """The paragraphs to remove so that one of each group of near-equal ones stays; see ``near_copies``.
 
     A paragraph is a line of text of at least ``how.least`` words: short lines, which
     unrelated documents often have in common, are left alone.
     """
-    return near_copies(docs, how)
+    return near_copies(docs, how, spans)
+
+
+def word_numbers(text: str | None) -> np.ndarray:
+    """A hash of each word; case is ignored."""
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in (text or "").lower().split()], dtype=np.uint64)
+
+
+def run_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive numbers, from differences of one running sum."""
+    powers = np.cumprod(np.full(len(numbers), BASE, dtype=np.uint64))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(numbers * powers)])
+    found = sums[length:] - sums[:-length]
+    found *= np.cumprod(np.full(len(found), pow(BASE, -1, 2**64), dtype=np.uint64))
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xC4CEB9FE1A85EC53)
+    return found ^ (found >> np.uint64(29))
+
+
+def _anchors(text: str | None) -> tuple[np.ndarray, ...] | None:
+    """Place and hash of each anchor."""
+    numbers = word_numbers(text)
+    if len(numbers) < RUN:
+        return None
+    hashes = run_hashes(numbers, ANCHOR)
+    near = np.lib.stride_tricks.sliding_window_view(hashes, RUN - ANCHOR + 1)
+    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    return at.astype(np.int32), hashes[at].view(np.int64)
+
+
+def _runs(text: str | None, places: list[int]) -> tuple[np.ndarray, ...] | None:
+    """Place, first and last character and hash of each run of ``RUN`` words that holds an anchor at one of the places."""
+    hashes = run_hashes(word_numbers(text), RUN) if text else []
+    at = np.unique(np.array(places)[:, None] - np.arange(RUN - ANCHOR + 1))
+    at = at[(at >= 0) & (at < len(hashes))]
+    if not len(at):
+        return None
+    bounds = np.array([w.span() for w in re.finditer(r"\S+", text)], dtype=np.int32)
+    return at.astype(np.int32), bounds[at, 0], bounds[at + RUN - 1, 1], hashes[at].view(np.int64)
+
+
+def _of_each(docs: DataFrame, find: Callable[..., tuple[np.ndarray, ...] | None], columns: dict[str, str]) -> DataFrame:
+    """``doc_id`` and the ``columns`` that ``find`` gives for the other columns of each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 200):
+                batch = whole.slice(start, 200)
+                found = [(i, f) for i, values in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))) if (f := find(*values))]
+                if found:
+                    rows = np.repeat([i for i, _ in found], [len(f[0]) for _, f in found])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *[pa.array(np.concatenate(c)) for c in zip(*(f for _, f in found))]],
+                                                     ["doc_id", *columns])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, ", ".join([f"doc_id {kind}", *[f"{c} {t}" for c, t in columns.items()]]))
+
+
+def _repeated(rows: DataFrame, key: str, *found) -> DataFrame:
+    """Each ``key`` that occurs more than once, with its ``copies``, its ``leaves`` and the aggregates ``found``."""
+    held = F.bit_or(F.expr("shiftleft(1L, leaf)")).alias("held")
+    leaves = F.filter(F.sequence(F.lit(0), F.lit(LEAVES - 1)), lambda i: F.getbit("held", i) == 1)
+    return rows.groupBy(key).agg(F.count("*").alias("copies"), held, *found).where("copies > 1").withColumn("leaves", leaves).drop("held")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Every run of ``RUN`` words or more that occurs earlier too, in this document or another, on whatever lines.
+
+    Returns ``doc_id, start, end, kept_doc_id, kept_start, kept_end, group_size``: where the run to remove
+    and its first occurrence by doc_id and place lie, in characters of their texts (``end`` is the first one after), and how often
+    the most frequent part of ``RUN`` words occurs.  Case and white space are ignored.  A run whose parts
+    occur first in several places has a row for each, and these may overlap.
+    """
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    anchors = written(_of_each(docs, _anchors, {"at": "int", "anchor": "long"}), "anchors").withColumn("leaf", leaf("doc_id", "at"))
+    places = (join_by_leaf(anchors, _repeated(anchors, "anchor").drop("copies"), ["anchor"])
+              .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    runs = written(_of_each(docs.join(places, "doc_id"), _runs, {"at": "int", "start": "int", "end": "int", "run": "long"}), "runs")
+    runs = runs.withColumn("leaf", leaf("doc_id", "at"))
+    first = _repeated(runs, "run", F.min(F.struct("doc_id", "at", "start", "end")).alias("kept"))
+    # A run that overlaps its own first occurrence stays, so that one whole run is left of text that goes round.
+    again = (join_by_leaf(runs, first, ["run"]).where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.end")))
+             .select("doc_id", "at", "start", "end", "copies", (F.col("kept.at") - F.col("at")).alias("shift"),
+                     *[F.col(f"kept.{c}").alias(f"kept_{c}") for c in ("doc_id", "start", "end")]))
+    aligned = ["doc_id", "kept_doc_id", "shift"]
+    return (again.withColumn("stretch", F.col("at") - F.dense_rank().over(Window.partitionBy(*aligned).orderBy("at")))
+            .groupBy(*aligned, "stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_start").alias("kept_start"),
+                 F.max("kept_end").alias("kept_end"), F.max("copies").alias("group_size"))
+            .select("doc_id", "start", "end", "kept_doc_id", "kept_start", "kept_end", "group_size"))
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """All repeated text to remove, as in ``repeated_runs``: those runs, and the near-equal paragraphs of ``repeated_passages``.
+
+    A paragraph that is also part of a run is in both rows.
+    """
+    runs = repeated_runs(docs)
+    return runs.unionByName(repeated_passages(docs, spans=True).select(*runs.columns))

@@ -13,7 +13,7 @@ from helpers import documents, odd_documents, words
 from revlens.llm import exact, minhash, simhash
 from revlens.llm.components import connected_components
 from revlens.llm.lines import LINES, repeated_lines
-from revlens.llm.passages import PASSAGES, repeated_passages
+from revlens.llm.passages import PASSAGES, repeated_passages, repeated_runs, repeated_spans
 
 
 def union_find(nodes, links):
@@ -132,7 +132,47 @@ def test_repeated_pieces_match_brute_force(spark, find, how):
     assert left == {r[0]: "\n".join(x for n, x in enumerate(r[1].split("\n")) if (r[0], n) not in gone) for r in rows[-3:]}
 
 
+def test_runs_are_found_inside_and_across_lines(spark):
+    rng = random.Random(11)
+    rest = [None] * 6
+    fresh = lambda n: " ".join(words(rng, n))
+    run = words(rng, 70)
+    lines = "\n".join(" ".join(run[i:i + 18]) for i in range(0, 70, 18))
+    round_ = " ".join(words(rng, 10) * 12)
+    texts = [f"{fresh(30)} {' '.join(run)} {fresh(40)}", f"{fresh(5)}\n{lines}\n{fresh(9)}", f"{fresh(20)}  {' '.join(run[11:61]).upper()} {fresh(80)}",
+             f"{fresh(20)} {' '.join(run[11:60])} {fresh(80)}", round_, None, fresh(49)]
+    rows = [(i, t, *rest) for i, t in enumerate(texts)] + [(1, texts[1], *rest)]
+    got = {r["doc_id"]: r for r in repeated_runs(documents(spark, rows)).collect() if r["doc_id"] != 4}
+    piece = lambda r, kept="": texts[r[f"{kept}doc_id"]][r[f"{kept}start"]:r[f"{kept}end"]].lower().split()
+    assert {i: (r["kept_doc_id"], piece(r), piece(r, "kept_")) for i, r in got.items()} == {1: (0, run, run), 2: (0, run[11:61], run[11:61])}
+    # Of text that goes round, the first whole run stays.
+    left = {r["start"] for r in repeated_runs(documents(spark, [rows[4]])).collect()}
+    assert len(round_[:min(left)].split()) == 50
+    assert {1, 2} <= {r["doc_id"] for r in repeated_spans(documents(spark, rows)).collect()}
+
+
+def test_runs_match_brute_force(spark):
+    rng = random.Random(12)
+    pool = words(rng, 2000)
+    texts = []
+    for _ in range(60):
+        cuts = [(a, a + rng.randint(20, 120)) for a in rng.choices(range(1800), k=4)]
+        texts.append("\n".join(" ".join(pool[a:b]) for a, b in cuts))
+    first, want = {}, set()
+    for i, t in enumerate(texts):
+        w = t.split()
+        for k in range(len(w) - 49):
+            at = first.setdefault(tuple(w[k:k + 50]), (i, k))
+            if at[0] != i or k >= at[1] + 50:
+                want |= {(i, j) for j in range(k, k + 50)}
+    got = set()
+    for r in repeated_runs(documents(spark, [(i, t, *[None] * 6) for i, t in enumerate(texts)])).collect():
+        before = len(texts[r["doc_id"]][:r["start"]].split())
+        got |= {(r["doc_id"], before + j) for j in range(len(texts[r["doc_id"]][r["start"]:r["end"]].split()))}
+    assert len(want) > 1000 and got == want
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
-    for found in (simhash.simhash_components(none), exact.exact_groups(none), exact.drop_copies(none), repeated_lines(none), repeated_passages(none)):
+    for found in (simhash.simhash_components(none), exact.exact_groups(none), exact.drop_copies(none), repeated_lines(none), repeated_passages(none), repeated_spans(none)):
         assert found.count() == 0
