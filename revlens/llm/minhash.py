@@ -142,8 +142,9 @@ def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndar
     values = _mix32(np.take_along_axis(minima, source % BINS, axis=1) + ((source - np.arange(BINS)).astype(np.uint32) << np.uint32(26)) + np.uint32(1))
     sketch = np.stack([np.packbits((values >> np.uint32(k)) & np.uint32(1), axis=1).view(np.int64)[:, 0] for k in range(2)], axis=1)
     keys = np.zeros((len(pieces), how.bands), dtype=np.uint64) + np.arange(how.bands, dtype=np.uint64)
+    # Each band takes adjacent bins: in short pieces these mostly borrow the same value, so one changed shingle breaks few bands.
     for row in range(how.rows):
-        keys = _mix(keys * np.uint64(31) + values[:, row * how.bands:(row + 1) * how.bands])
+        keys = _mix(keys * np.uint64(31) + values[:, row:how.bands * how.rows:how.rows])
     return keys.view(np.int64), sketch
 
 

@@ -172,6 +172,25 @@ def test_runs_match_brute_force(spark):
     assert len(want) > 1000 and got == want
 
 
+def short_pairs():
+    """Made-up short lines, each with one that differs in its last characters or first ones and is just alike."""
+    rng = random.Random(13)
+    letters = "abcdefghijklmnopqrstuvwxyz      "
+    found = []
+    while len(found) < 4000:
+        line = LINES.normalise("".join(rng.choices(letters, k=rng.randint(12, 34))))
+        changed = line[:-1] + rng.choice("0123456789") if rng.random() < 0.5 else rng.choice("0123456789") + line[1:]
+        one, other = LINES.shingles(line), LINES.shingles(changed)
+        if line != changed and len(one & other) >= LINES.similarity * len(one | other):
+            found.append((line, changed))
+    return found
+
+
+def test_short_alike_lines_share_a_band():
+    one, other = (minhash.signatures(list(lines), LINES)[0] for lines in zip(*short_pairs()))
+    assert (one == other).any(axis=1).mean() > 0.995
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     for found in (simhash.simhash_components(none), exact.exact_groups(none), exact.drop_copies(none), repeated_lines(none), repeated_passages(none), repeated_spans(none)):
