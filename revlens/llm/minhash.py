@@ -4,7 +4,7 @@ A signature is a one-permutation MinHash: each shingle is hashed once, into one
 of 64 bins that keep their smallest value; an empty bin borrows from the next
 filled one.  Pieces that agree on all rows of a band share a bucket.  Two bits of every
 bin are kept as a sketch, and pairs whose sketches are too far apart for the
-wanted similarity are passed over.
+wanted similarity are passed over.  Pieces that fill few bins have no sketch and are always compared.
 
 Equal pieces are collapsed first.  In each bucket the most frequent piece is the
 hub, and every other one is compared with it.  Two pieces that hubs connect, in this
@@ -31,7 +31,9 @@ from revlens.llm.components import connected_components
 
 BINS = 64
 EMPTY = np.uint32(0xFFFFFFFF)
-# Standard errors that the sketch distance of an alike pair may lie above its mean, for pieces of few shingles.
+# Bins that a piece must fill to have a sketch: with fewer, the sketch distance of alike pieces varies too much.
+FILLED = 32
+# Standard errors that the sketch distance of an alike pair may lie above its mean, for pieces that just have a sketch.
 ERRORS = 3.5
 # Shingles hashed at once.
 BLOCK = 1_000_000
@@ -55,10 +57,10 @@ class Resemblance:
     def most_different(self) -> int:
         """Bins in which the sketches of an alike pair differ at most: unequal values agree in two bits one time in four.
 
-        A short piece fills about half of the bins, so the error is that of 32 draws.
+        The error is that of ``FILLED`` draws, the fewest that a sketch stands for.
         """
         apart = 1 - self.similarity
-        return round(0.75 * BINS * (apart + ERRORS * (apart * self.similarity / 32) ** 0.5))
+        return round(0.75 * BINS * (apart + ERRORS * (apart * self.similarity / FILLED) ** 0.5))
 
     def normalise(self, piece: str) -> str:
         return " ".join(piece.lower().split())
@@ -132,8 +134,8 @@ def _minima(pieces: list[str], how: Resemblance) -> np.ndarray:
     return found.reshape(len(pieces), BINS)
 
 
-def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and sketch (two words of one bit per bin) of each normalised piece."""
+def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ma.MaskedArray]:
+    """Band keys and sketch (two words of one bit per bin, masked if too few bins are filled) of each normalised piece."""
     minima = _minima(pieces, how)
     # Empty bins borrow from the next filled bin, going round.
     place = np.where(minima == EMPTY, 2 * BINS, np.arange(BINS))
@@ -145,7 +147,8 @@ def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndar
     # Each band takes adjacent bins: in short pieces these mostly borrow the same value, so one changed shingle breaks few bands.
     for row in range(how.rows):
         keys = _mix(keys * np.uint64(31) + values[:, row:how.bands * how.rows:how.rows])
-    return keys.view(np.int64), sketch
+    few = (minima != EMPTY).sum(axis=1) < FILLED
+    return keys.view(np.int64), np.ma.array(sketch, mask=np.stack([few, few], axis=1))
 
 
 def _signed(docs: DataFrame, how: Resemblance, spans: bool) -> DataFrame:
@@ -167,7 +170,7 @@ def _signed(docs: DataFrame, how: Resemblance, spans: bool) -> DataFrame:
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(line, pa.int32()),
                      pa.array([xxhash.xxh3_128_digest(t) for t in texts], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, how.bands), pa.int32()), pa.array(keys.ravel())),
-                     pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                     *[pa.array(sketch.data[:, k], mask=sketch.mask[:, k]) for k in range(2)],
                      *[pa.array([bounds[i][n][side] for i, n in zip(row, line)], pa.int32()) for side in range(len(places))]],
                     ["doc_id", "line", "digest", "bands", "sketch_0", "sketch_1", *places])
 
@@ -241,7 +244,7 @@ def near_copies(docs: DataFrame, how: Resemblance, spans: bool = False) -> DataF
     def may_match(one: str, other: str):
         apart = F.col(f"{one}.sketch_0").bitwiseXOR(F.col(f"{other}.sketch_0")).bitwiseOR(
             F.col(f"{one}.sketch_1").bitwiseXOR(F.col(f"{other}.sketch_1")))
-        return F.bit_count(apart) <= how.most_different
+        return F.coalesce(F.bit_count(apart) <= how.most_different, F.lit(True))
 
     hubs = met.where(may_match("hub_sketch", "id_sketch")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     with_hub = written(_alike(hubs, texts, how), "hub_links")

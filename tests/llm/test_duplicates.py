@@ -191,6 +191,15 @@ def test_short_alike_lines_share_a_band():
     assert (one == other).any(axis=1).mean() > 0.995
 
 
+def test_alike_short_lines_are_all_compared(spark):
+    pairs = [(a, b) for a, b in short_pairs() if len(a) < 20]
+    one, other = (minhash.signatures(list(lines), LINES)[0] for lines in zip(*pairs))
+    pairs = [pair for pair, met in zip(pairs, (one == other).any(axis=1)) if met][:600]
+    rows = [(2 * i + k, line, *[None] * 6) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    got = {(r["doc_id"], r["kept_doc_id"]) for r in repeated_lines(documents(spark, rows)).collect()}
+    assert got == {(2 * i + 1, 2 * i) for i in range(len(pairs))}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     for found in (simhash.simhash_components(none), exact.exact_groups(none), exact.drop_copies(none), repeated_lines(none), repeated_passages(none), repeated_spans(none)):
