@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels`` and ``pages``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact, lines, mixing, packing, passages, quality, sharding, simhash, toxicity, warc
+from revlens.llm import (codebooks, exact, lines, mixing, packing, passages, quality, sharding, simhash, spelling, toxicity,
+                         vectors, warc)
 from revlens.session import new_run_dir
 from revlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
+# One word in about this many loses a letter before spellings are grouped.
+TYPING_ERRORS = 97
 
 
 def tokenizer_file() -> str:
@@ -79,3 +82,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of words, symbols, lines and repetitions per document, and whether it passes the quality rules."""
     return quality.judge(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings whose cosine reaches 0.95, with each one's number of links."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight codebook entries for every embedding, and what it loses."""
+    return codebooks.compress(read_table(spark, folder, "embeddings"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of the documents, misspelt ones included, with the commoner spelling that each stands for."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"), TYPING_ERRORS)
