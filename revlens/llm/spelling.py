@@ -24,6 +24,8 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORTEST = 5
 FEWEST = 3
+# Signatures that one task sorts and joins.
+TASK_ROWS = 250_000
 
 
 def word_counts(docs: DataFrame, drop_one_in: int | None = None, shortest: int = SHORTEST, fewest: int = FEWEST) -> DataFrame:
@@ -76,15 +78,21 @@ def near_words(words: DataFrame) -> DataFrame:
     length = F.char_length("word")
     three, two = letter_parts(words, 3), letter_parts(words, 2)
     one_apart = F.levenshtein("a.word", "b.word", 1) == 1
+    tasks = 1 + words.count() * 2 * len(three) // TASK_ROWS
+
+    def signatures(parts: list[str], shorter: Column, kind: str) -> DataFrame:
+        return _signatures(words, parts, shorter, kind).repartition(tasks, "key")
 
     def met(left: DataFrame, right: DataFrame, once: Column) -> DataFrame:
         return (left.alias("a").join(right.alias("b"), (F.col("a.key") == F.col("b.key")) & once & one_apart)
                 .select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")))
 
-    equal = _signatures(words, three, length, "equal")
-    pairs = met(equal, equal, F.col("a.word") < F.col("b.word")).unionByName(
-        met(_signatures(words, two, length, "longer"), _signatures(words, two, length - 1, "longer"),
-            F.char_length("a.word") < F.char_length("b.word"))).distinct()
+    equal = signatures(three, length, "equal")
+    longer = signatures(two, length, "longer"), signatures(two, length - 1, "longer")
+    # Written one after the other, so that the two joins don't share the memory of an executor.
+    same_length = written(met(equal, equal, F.col("a.word") < F.col("b.word")), "words_of_equal_length")
+    one_longer = written(met(*longer, F.char_length("a.word") < F.char_length("b.word")), "words_one_letter_longer")
+    pairs = same_length.unionByName(one_longer).distinct()
     ends = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(ends))
