@@ -71,14 +71,17 @@ def result_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) --------------------------------------------------
 
-RESULT_LOOKUP_SQL = f"""WITH lists AS (
+PUBLISHED_LISTS_SQL = f"""
   SELECT entity_id AS car_id, NULL AS category, 'count' AS section, sentiment AS type, 1 AS rank, NULL AS text,
          CAST(count AS DOUBLE) AS value FROM ({ENTITY_SENTIMENT_SHARES_SQL})
   UNION ALL SELECT NULL, category, 'count', sentiment, 1, NULL, count FROM ({CATEGORY_SENTIMENT_SQL})
   UNION ALL SELECT entity_id, NULL, 'keyword', sentiment_type, rank, word, count FROM ({ENTITY_KEYWORDS_SQL})
   UNION ALL SELECT NULL, category, 'keyword', sentiment_type, rank, word, count FROM ({CATEGORY_KEYWORDS_SQL})
   UNION ALL SELECT entity_id, NULL, 'comment', interaction_type, rank, comment, interaction_count FROM ({ENTITY_TOP_COMMENTS_SQL})
-  UNION ALL SELECT NULL, category, 'comment', interaction_type, rank, content, interaction_count FROM ({CATEGORY_TOP_COMMENTS_SQL}))
+  UNION ALL SELECT NULL, category, 'comment', interaction_type, rank, content, interaction_count FROM ({CATEGORY_TOP_COMMENTS_SQL})
+"""
+
+RESULT_LOOKUP_SQL = f"""WITH lists AS ({PUBLISHED_LISTS_SQL})
 SELECT r.request_id, l.section, l.type, l.rank, l.text, l.value
 FROM lookup_requests r JOIN lists l ON r.car_id = l.car_id OR (r.car_id IS NULL AND r.category = l.category)
 """

@@ -20,6 +20,7 @@ from revlens.operators.aggregate import COUNT_COLUMNS
 from revlens.operators.classify import NaiveBayesModel
 from revlens.operators.comments import canonical_comments, split_quarantine, validate_comments
 from revlens.session import run_stamp
+from revlens.sources.buckets import BUCKETS, BucketTable
 from revlens.sources.tables import committed, list_children
 from revlens.constants import LABELS
 
@@ -128,28 +129,39 @@ def run_incremental_rollup(spark: SparkSession, source: str, schema, car_models:
         F.lit(last_commit).cast("timestamp").alias("updated_at"))
 
 
-WINNER_SCHEMA = "comment_id bigint, updated_at timestamp, update_id bigint, new_label int"
+LABEL_SNAPSHOT_SCHEMA = ("comment_id bigint, stored int, "
+                         "winner struct<updated_at:timestamp,update_id:bigint,new_label:int>")
 
 
-def run_stream_label_merge(spark: SparkSession, source: str, schema, comments_raw: DataFrame,
-                           output: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the label change feed as it arrives, whatever the order or repetition of deliveries.
+def latest_decisions(updates: DataFrame) -> DataFrame:
+    """``(comment_id, decision)``: per comment the usable update that is latest, then has the highest id."""
+    usable = updates.where(F.col("comment_id").isNotNull() & F.col("new_label").between(0, 3))
+    return usable.groupBy("comment_id").agg(F.max(F.struct("updated_at", "update_id", "new_label")).alias("decision"))
 
-    The streaming state keeps the winning (latest ``updated_at``, then highest
-    ``update_id``) update per comment, so an older update arriving late never
-    overrides a newer one and a redelivery changes nothing.
-    """
-    from revlens.plans.models import apply_label_winners
 
-    feed = comment_stream(spark, source, schema, max_files_per_trigger).filter(
-        F.col("comment_id").isNotNull() & F.col("new_label").between(0, 3))
-    state = feed.groupBy("comment_id").agg(F.max(F.struct("updated_at", "update_id", "new_label")).alias("w"))
+def run_stream_label_merge(spark: SparkSession, source: str, schema, comments_raw: DataFrame, output: str,
+                           max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Apply the label change feed to a label snapshot as it arrives, whatever the order or repetition of deliveries.
+
+    The snapshot below ``output`` is kept in hash buckets by comment id, and each batch rewrites only the buckets
+    it touches.  Every comment keeps its winning update (latest ``updated_at``, then highest ``update_id``), so an
+    older update arriving late never overrides a newer one and a redelivery or replayed batch changes nothing.
+    """
+    snapshot = BucketTable(spark, f"{output}/snapshot", ["comment_id"], LABEL_SNAPSHOT_SCHEMA, buckets)
+    if snapshot.last_batch() is None:
+        stored = comments_raw.select(F.col("id").cast("bigint").alias("comment_id"), F.col("sentiment_analysis_results").alias("stored"),
+                                     F.lit(None).cast("struct<updated_at:timestamp,update_id:bigint,new_label:int>").alias("winner"))
+        snapshot.replace(stored, list(range(buckets)), -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("comment_id", "w.updated_at", "w.update_id", "w.new_label"),
-                    f"{output}/winners", batch_id)
+        if snapshot.lacks(batch_id):
+            decisions = latest_decisions(batch)
+            touched = snapshot.touched(decisions)
+            merged = snapshot.read(touched).join(decisions, "comment_id", "left").select(
+                "comment_id", "stored", F.greatest("winner", "decision").alias("winner"))
+            snapshot.replace(merged, touched, batch_id)
 
-    _run(state, output, handle, mode="update")
-    winners = read_batches(spark, f"{output}/winners", WINNER_SCHEMA).groupBy("comment_id").agg(
-        F.max(F.struct("updated_at", "update_id", "new_label")).alias("w")).select("comment_id", "w.new_label")
-    return apply_label_winners(comments_raw, winners)
+    _run(comment_stream(spark, source, schema, max_files_per_trigger), output, handle)
+    label = F.col("winner.new_label")
+    changed = label.isNotNull() & ~label.eqNullSafe(F.col("stored"))
+    return snapshot.read().select("comment_id", F.coalesce(label, "stored").cast("int").alias("label"), changed.alias("changed"))
