@@ -1,23 +1,32 @@
-"""Nearest words by cosine similarity: exact block comparison and LSH candidates.
-
-Words are grouped into candidate buckets (one bucket holding every word for
-the exact search; SimHash band buckets for the approximate one).  A bucket
-larger than ``block_size`` words is split into hash blocks and every pair of
-its blocks meets in one ``cogroup`` task, where NumPy multiplies the two unit
-matrices and keeps only each word's best neighbours.  No task ever holds more
-than two blocks, and only top-k rows leave a task, never all pairs.
+"""Nearest words by cosine similarity: exact search in blocks, and a stored index for large vocabularies.
+
+Words that are asked for meet the vocabulary in tasks of at most two blocks,
+where NumPy multiplies the two unit matrices and keeps only each word's best
+neighbours.  No task ever holds more than two blocks, and only top-k rows leave it.
+
+The index groups the vocabulary around k-means centres, about as many as the square root of
+its size, and keeps one list of words per centre.  A search opens only the lists nearest to each
+word, so compared pairs grow more slowly than the square of the vocabulary.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.constants import DEFAULT_SEED
+
 TOP_NEIGHBOURS = 5
 MIN_SIMILARITY = 0.7
 BLOCK_SIZE = 2048
+# Lists of the index that a search opens for each word.
+PROBES = 8
+# Words per centre that k-means is fitted on; every word is put into a list.
+FIT_WORDS = 256
 OUTPUT_SCHEMA = "word string, neighbour string, similarity double"
 
 
@@ -29,99 +38,95 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
         "word", F.transform("vector", lambda x: x.cast("double") / F.col("_norm")).alias("unit"))
 
 
-_EMPTY = pd.DataFrame({"word": pd.Series([], dtype=object), "neighbour": pd.Series([], dtype=object),
-                       "similarity": pd.Series([], dtype=float)})
-
-
 def _pair_top_k(k: int, min_sim: float):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return _EMPTY.copy()
-        lw = left["word"].to_numpy()
-        rw = right["word"].to_numpy()
-        sims = np.stack(left["unit"].to_numpy()) @ np.stack(right["unit"].to_numpy()).T
-        other_bucket = left["bucket"].to_numpy()[:, None] != right["bucket"].to_numpy()[None, :]
-        sims[other_bucket | (lw[:, None] == rw[None, :])] = -np.inf
-        words, neighbours, values = [], [], []
-        for i in range(len(lw)):
-            idx = np.nonzero(sims[i] >= min_sim)[0]
-            if idx.size == 0:
-                continue
-            if idx.size > k:
-                order = np.lexsort((rw[idx], -sims[i, idx]))
-                idx = idx[order[:k]]
-            words.extend([lw[i]] * idx.size)
-            neighbours.extend(rw[idx])
-            values.extend(sims[i, idx])
-        if not words:
-            return _EMPTY.copy()
-        return pd.DataFrame({"word": pd.Series(words, dtype=object).astype(str),
-                             "neighbour": pd.Series(neighbours, dtype=object).astype(str),
-                             "similarity": np.asarray(values, dtype=float)})
+    def run(wanted: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if wanted.empty or words.empty:
+            return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
+        one, other = wanted["word"].to_numpy(), words["word"].to_numpy()
+        sims = np.stack(wanted["unit"].to_numpy()) @ np.stack(words["unit"].to_numpy()).T
+        row, col = np.nonzero((sims >= min_sim) & (one[:, None] != other[None, :]))
+        # Best first, ties by word; then each word's first k.
+        order = np.lexsort((other[col], -sims[row, col], row))
+        row, col = row[order], col[order]
+        first = np.searchsorted(row, row)
+        top = np.arange(len(row)) - first < k
+        return pd.DataFrame({"word": one[row[top]], "neighbour": other[col[top]], "similarity": sims[row[top], col[top]]})
 
     return run
 
 
-def bucket_top_k(bucketed: DataFrame, k: int = TOP_NEIGHBOURS, min_sim: float = MIN_SIMILARITY,
+def best_matches(wanted: DataFrame, words: DataFrame, k: int = TOP_NEIGHBOURS, min_sim: float = MIN_SIMILARITY,
                  block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Best ``k`` neighbours at ``min_sim`` or more of each word among the words sharing a bucket.
+    """The ``k`` best neighbours of each wanted word among ``words``; both are ``(list, word, unit)`` and meet within a list.
 
-    ``bucketed`` has ``(bucket, word, unit)``.  Buckets are hashed into groups
-    of about ``block_size`` rows; a group is split into blocks and each block
-    pair is one task, which only compares words of the same bucket.  The
+    Each side of a list is dealt into blocks of about ``block_size`` words, and every pair of blocks is one task.  The
     result is ranked per word by similarity descending, then neighbour.
     """
-    rows = bucketed.count()
-    n_groups = max(1, -(-rows // block_size))
-    grouped = bucketed.withColumn("_grp", F.pmod(F.xxhash64("bucket"), F.lit(n_groups)))
-    sizes = grouped.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = sizes.select("_grp", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_size)).cast("int").alias("_nb"))
-    tagged = grouped.join(blocks, "_grp").withColumn("_blk", F.pmod(F.xxhash64("word"), F.col("_nb")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    left = tagged.select(F.col("_grp").alias("grp"), F.col("_blk").alias("qb"), every.alias("cb"),
-                         F.col("bucket").alias("bucket"), F.col("word").alias("word"), F.col("unit").alias("unit"))
-    right = tagged.select(F.col("_grp").alias("grp"), every.alias("qb"), F.col("_blk").alias("cb"),
-                          F.col("bucket").alias("bucket"), F.col("word").alias("word"), F.col("unit").alias("unit"))
-    found = left.groupBy("grp", "qb", "cb").cogroup(right.groupBy("grp", "qb", "cb")).applyInPandas(
-        _pair_top_k(k, min_sim), OUTPUT_SCHEMA)
-    distinct = found.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+
+    def blocks(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("list").agg(F.ceil(F.count("*") / block_size).cast("int").alias(name))
+
+    sizes = blocks(wanted, "wanted_blocks").join(blocks(words, "word_blocks"), "list")
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("word"), F.col(own)).cast("int").alias(own[:-1])
+        # New names: both sides may come from one table.
+        own_columns = [F.col(c).alias(c) for c in ("list", "word", "unit")]
+        return table.join(sizes, "list").select(*own_columns, block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
+
+    cell = ["list", "wanted_block", "word_block"]
+    found = dealt(wanted, "wanted_blocks", "word_blocks").groupBy(*cell).cogroup(
+        dealt(words, "word_blocks", "wanted_blocks").groupBy(*cell)).applyInPandas(_pair_top_k(k, min_sim), OUTPUT_SCHEMA)
     w = Window.partitionBy("word").orderBy(F.desc("similarity"), F.asc("neighbour"))
-    ranked = distinct.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")
 
 
 def nearest_words(vectors: DataFrame, k: int = TOP_NEIGHBOURS, min_sim: float = MIN_SIMILARITY,
-                  block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Exact: each word compared with every other word (block by block)."""
-    units = unit_vectors(vectors).withColumn("bucket", F.lit(0).cast("bigint"))
-    return bucket_top_k(units, k, min_sim, block_size)
+                  block_size: int = BLOCK_SIZE, wanted: DataFrame | None = None) -> DataFrame:
+    """Exact: each word, or only those of ``wanted (word)``, compared with every other word."""
+    units = unit_vectors(vectors).withColumn("list", F.lit(0))
+    asked = units if wanted is None else units.join(wanted.select("word").distinct(), "word", "left_semi")
+    return best_matches(asked, units, k, min_sim, block_size)
 
 
-def _simhash_bands(bands: int, bits: int, dims: int, seed: int):
-    def signatures(units: pd.Series) -> pd.Series:
-        planes = np.random.default_rng(seed).standard_normal((bands * bits, dims))
-        matrix = np.stack(units.to_numpy())
-        signs = (matrix @ planes.T) >= 0
-        weights = 1 << np.arange(bits, dtype=np.int64)
-        codes = signs.reshape(len(matrix), bands, bits).astype(np.int64) @ weights
-        return pd.Series(list(codes + (np.arange(bands, dtype=np.int64) << bits)))
+def _nearest_centres(centres: np.ndarray, count: int):
+    def run(units: pd.Series) -> pd.Series:
+        near = np.stack(units.to_numpy()) @ centres.T
+        return pd.Series(list(np.argsort(-near, axis=1, kind="stable")[:, :count].astype(np.int32)))
 
-    return signatures
+    return F.pandas_udf(run, "array<int>")
 
 
-def approx_nearest_words(vectors: DataFrame, dims: int, k: int = TOP_NEIGHBOURS, min_sim: float = MIN_SIMILARITY,
-                         bands: int = 64, bits: int = 10, seed: int = 42, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Approximate: compare only words that share a SimHash band (sign random projections).
+def build_index(vectors: DataFrame, path: str, lists: int | None = None, seed: int = DEFAULT_SEED) -> None:
+    """Write an index of ``vectors (word, vector)`` to ``path``: the centres and one folder of words per centre.
 
-    Two words at cosine s agree on one bit with probability ``1 - acos(s) / pi``;
-    ``bands`` bands of ``bits`` bits make pairs at 0.7 meet in at least one
-    band with probability above 0.95 while unrelated words rarely do.  The
-    similarities reported are exact cosines.
+    The centres are fitted on at most ``FIT_WORDS`` words each, drawn at random; all words are indexed.
     """
     units = unit_vectors(vectors)
-    sig = F.pandas_udf(_simhash_bands(bands, bits, dims, seed), "array<bigint>")
-    bucketed = units.select("word", "unit", F.explode(sig("unit")).alias("bucket"))
-    return bucket_top_k(bucketed, k, min_sim, block_size)
+    size = units.count()
+    lists = lists or max(1, round(size**0.5))
+    units.sample(min(1.0, FIT_WORDS * lists / max(size, 1)), seed).select("unit").write.parquet(f"{path}/sample")
+    sample = units.sparkSession.read.parquet(f"{path}/sample").select(array_to_vector("unit").alias("features"))
+    model = KMeans(k=lists, seed=seed, maxIter=10, initSteps=1, distanceMeasure="cosine").fit(sample)
+    # As many centres as the square root of the vocabulary at most.
+    centres = np.stack([c / np.linalg.norm(c) for c in model.clusterCenters()])
+    units.sparkSession.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)], "list int, centre array<double>").write.parquet(f"{path}/centres")
+    (units.withColumn("list", _nearest_centres(centres, 1)("unit")[0]).repartition("list")
+     .write.partitionBy("list").parquet(f"{path}/words"))
+
+
+def search_index(spark: SparkSession, path: str, wanted: DataFrame | None = None, k: int = TOP_NEIGHBOURS, min_sim: float = MIN_SIMILARITY,
+                 probes: int = PROBES, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Near-complete: the best neighbours of all indexed words, or only of ``wanted (word)``, from the ``probes`` nearest lists of each.
+
+    Similarities are exact; a neighbour in a list that isn't opened is missed.
+    """
+    centres = np.stack([r["centre"] for r in spark.read.parquet(f"{path}/centres").orderBy("list").collect()])
+    words = spark.read.parquet(f"{path}/words")
+    asked = words if wanted is None else words.join(wanted.select("word").distinct(), "word", "left_semi")
+    probed = asked.select("word", "unit", F.explode(_nearest_centres(centres, probes)("unit")).alias("list"))
+    return best_matches(probed, words, k, min_sim, block_size)
 
 
 def pair_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from revlens.operators import augment as aug
 from revlens.operators import neighbours as nb
 from revlens.operators import sampling as smp
 from revlens.operators.keywords import text_relevance
+from revlens.operators.matching import cut_words
 from revlens.plans.common import LABELLED_SET_SQL, car_models, labelled, run_dir
 from revlens.plans.datasets import EXPORT_COLUMNS, RECIPES, run_split_dataset_job, split_statistics
 from revlens.sources.delimited import LABELLED_EXPORT_SCHEMA, write_verified
@@ -38,11 +39,14 @@ def augmentation_inputs(spark: SparkSession, source: str, work: str) -> dict:
     rows = labelled(spark, source).filter(F.col("label").isNotNull())
     cars = car_models(spark, source)
     vectors = _materialise(word_vectors(read_table(spark, source, "vector_lines")), f"{work}/vectors")
+    # Only words that occur in the texts can be replaced, so only their neighbours are searched for.
+    used = cut_words(rows.select("content", F.sha2("content", 256).alias("text")).dropDuplicates(["text"]), "text", "content", vectors, "word")
+    used = used.select(F.explode("cuts.word").alias("word")).distinct()
     return {
         "sources": rows,
         "templates": _materialise(aug.extract_templates(rows, cars), f"{work}/templates"),
         "vectors": vectors,
-        "neighbours": _materialise(nb.nearest_words(vectors), f"{work}/neighbours"),
+        "neighbours": _materialise(nb.nearest_words(vectors, wanted=used), f"{work}/neighbours"),
         "protected": lexicon(read_table(spark, source, "domain_terms")),
     }
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import neighbours as nb
+from revlens.plans.common import run_dir
 from revlens.sources.tables import read_table
-from revlens.sources.vectors import declared_dimension, word_vectors
+from revlens.sources.vectors import word_vectors
 
 
 def vector_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +22,21 @@ def word_vector_load(spark: SparkSession, folder: str) -> DataFrame:
     return vectors(spark, folder)
 
 
+def stored_vectors(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The word vectors, parsed once and written below ``output``."""
+    vectors(spark, folder).write.parquet(f"{output}/vectors")
+    return spark.read.parquet(f"{output}/vectors")
+
+
 def nearest_words(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.nearest_words(vectors(spark, folder))
+    return nb.nearest_words(stored_vectors(spark, folder, run_dir(spark, "nearest_words")))
 
 
 def approx_nearest_words(spark: SparkSession, folder: str) -> DataFrame:
-    lines = vector_lines(spark, folder)
-    dims = declared_dimension(lines)
-    return nb.approx_nearest_words(word_vectors(lines, dims), dims)
+    """Neighbours found through a stored index of the vocabulary, which later searches can use again."""
+    output = run_dir(spark, "approx_nearest_words")
+    nb.build_index(stored_vectors(spark, folder, output), f"{output}/index")
+    return nb.search_index(spark, f"{output}/index")
 
 
 def word_pair_similarity(spark: SparkSession, folder: str) -> DataFrame:

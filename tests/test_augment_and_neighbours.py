@@ -78,18 +78,38 @@ def test_exact_neighbours_match_brute_force_across_blocks(spark):
     assert got == want
 
 
-def test_lsh_neighbours_recall_and_exact_similarities(spark):
+def test_index_recall_and_exact_similarities(spark):
     folder = data_dir("sf0.01")
     from revlens.plans import vector_jobs
 
-    exact = vector_jobs.nearest_words(spark, folder).collect()
+    truth = {(r.word, r.neighbour): r.similarity for r in vector_jobs.nearest_words(spark, folder).collect()}
     approx = vector_jobs.approx_nearest_words(spark, folder).collect()
-    truth = {(r.word, r.neighbour): r.similarity for r in exact}
     found = {(r.word, r.neighbour): r.similarity for r in approx}
     assert len(set(truth) & set(found)) >= 0.9 * len(truth)
     assert all(r.similarity >= 0.7 and r.word != r.neighbour for r in approx)
 
 
+def test_index_search_opens_few_lists_and_takes_wanted_words(spark, tmp_path):
+    """Made-up vectors in loose groups: good recall while each word meets a small part of the vocabulary."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((150, 24))
+    vecs = np.repeat(centres, 20, axis=0) + 0.45 * rng.standard_normal((3000, 24))
+    df = spark.createDataFrame([(f"w{i:04d}", v.tolist()) for i, v in enumerate(vecs)], "word string, vector array<float>")
+    nb.build_index(df, f"{tmp_path}/index")
+    truth = {(r.word, r.neighbour): r.similarity for r in nb.nearest_words(df).collect()}
+    found = {(r.word, r.neighbour): r.similarity for r in nb.search_index(spark, f"{tmp_path}/index").collect()}
+    assert len(truth) > 5000 and len(set(truth) & set(found)) >= 0.9 * len(truth)
+    assert all(abs(truth[p] - found[p]) < 1e-9 for p in set(truth) & set(found))
+    lists = {r["list"]: r["count"] for r in spark.read.parquet(f"{tmp_path}/index/words").groupBy("list").count().collect()}
+    assert sum(lists.values()) == 3000
+    assert nb.PROBES * sum(n * n for n in lists.values()) < 0.3 * 3000**2
+    wanted = spark.createDataFrame([("w0007",), ("w0007",), ("absent",)], "word string")
+    for some in (nb.nearest_words(df, wanted=wanted), nb.search_index(spark, f"{tmp_path}/index", wanted)):
+        got = some.collect()
+        assert got and all(r.word == "w0007" for r in got)
+    assert {(r.word, r.neighbour) for r in nb.nearest_words(df, wanted=wanted).collect()} == {p for p in truth if p[0] == "w0007"}
+
+
 def test_pair_similarity(spark):
     vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("z", [0.0, 0.0])],
                                  "word string, vector array<float>")
