@@ -32,10 +32,10 @@ OUTPUT_SCHEMA = "word string, neighbour string, similarity double"
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``(word, unit array<double>)``; words whose vector has zero length are dropped."""
-    norm = F.sqrt(F.aggregate(F.transform("vector", lambda x: x.cast("double") * x.cast("double")),
-                              F.lit(0.0), lambda a, b: a + b))
-    return vectors.select("word", "vector", norm.alias("_norm")).filter(F.col("_norm") > 0).select(
-        "word", F.transform("vector", lambda x: x.cast("double") / F.col("_norm")).alias("unit"))
+    # The sum is a variable of the last step, so it is computed once per word and not once per value.
+    unit = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"),
+                       lambda total: F.when(total > 0, F.transform("vector", lambda x: x.cast("double") / F.sqrt(total))))
+    return vectors.select("word", unit.alias("unit")).where("unit is not null")
 
 
 def _pair_top_k(k: int, min_sim: float):
