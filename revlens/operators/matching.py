@@ -1,39 +1,62 @@
 """Finding the words of a list inside texts by joining substrings to the list.
 
-Each text gives its substrings of the lengths that occur in the list, and an
-ordinary join keeps those that are listed.  The list may have any size: a small
-one is broadcast, a large one is shuffled.  The substrings of one length come
-from one regular expression, in time linear in the text.
+Each text gives the substrings that may be listed: those whose first two
+characters begin a listed word, in the lengths that the list has.  An ordinary
+join keeps those that are listed.  The list may have any size: a small
+one is broadcast, a large one is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.joins import broadcast_checked
 
 
-def _lengths(words: DataFrame, word: str) -> list[int]:
-    """The distinct word lengths, at most as many as the longest word has characters."""
-    return sorted(r[0] for r in words.select(F.length(word)).where(F.length(word) > 0).distinct().collect())
+# Word beginnings that a task keeps in memory; a list with more is left to the join alone.
+MOST_STARTS = 200_000
+
 
+def _places(words: DataFrame, word: str) -> Callable[[str], Column]:
+    """A function of a text column: ``start`` (from 0) and ``word`` for every place and length at which a listed word may stand.
 
-def _substrings(text: str, length: int) -> Column:
-    """Every substring of ``length`` characters, in order of its start."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), F.lit(1))
+    It looks up the two characters at each place in an index of the list: the beginnings of its words with their lengths.
+    That runs in Python on Arrow batches, since a built-in lambda takes about ten times as long per character.
+    """
+    starts = words.select(F.substring(word, 1, 2).alias("start"), F.length(word).alias("length")).where("length > 0").distinct()
+    found = starts.limit(MOST_STARTS + 1).collect()
+    # At most as many lengths as the longest word has characters.
+    every = [] if len(found) <= MOST_STARTS else sorted(r[0] for r in starts.select("length").distinct().collect())
+    index: dict[str, list[int]] = {}
+    for start, length in found if not every else []:
+        index.setdefault(start, []).append(length)
+
+    def places(text: str | None) -> list[dict]:
+        cut = []
+        for at in range(len(text or "")):
+            # Words of one character begin with that one alone.
+            for n in every or index.get(text[at:at + 2], ()):
+                if at + n <= len(text):
+                    cut.append({"start": at, "word": text[at:at + n]})
+            if not every and text[at] in index and at + 1 < len(text):
+                cut.append({"start": at, "word": text[at]})
+        return cut
+
+    return F.pandas_udf(lambda texts: texts.map(places), "array<struct<start:int,word:string>>")
 
 
 def with_matched_terms(rows: DataFrame, text: str, terms: DataFrame, give: str = "term") -> DataFrame:
     """``rows`` with ``text`` replaced by ``matched_terms``: the terms it contains, once each, sorted.
 
-    ``give`` names another column of ``terms`` to return in place of the terms themselves.  Rows without a match, or whose text is null, get an empty array.  The other columns travel with every
-    substring, so they should be few and narrow.
+    ``give`` names another column of ``terms`` to return in place of the terms themselves.  Rows without a match, or
+    whose text is null, get an empty array.  The other columns travel with every possible match, so they should be few and narrow.
     """
     others = [c for c in rows.columns if c != text]
-    parts = [F.coalesce(_substrings(text, n), F.array().cast("array<string>")) for n in _lengths(terms, "term")]
     # A leading null keeps rows without a match.
-    pieces = F.concat(F.array(F.lit(None).cast("string")), *parts)
+    pieces = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(_places(terms, "term")(text)["word"]))
     cells = rows.withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.explode(pieces).alias("_piece"))
     listed = broadcast_checked(terms.select("term", F.col(give).alias("_given")).distinct())
     found = cells.join(listed, cells["_piece"] == listed["term"], "left").where("_piece is null or term is not null")
@@ -46,11 +69,7 @@ def cut_words(texts: DataFrame, key: str, text: str, words: DataFrame, word: str
     Read left to right, each cut is the longest listed word at its place that does not overlap the one
     before; ``cuts`` holds their ``start`` (from 0) and ``word``.  ``key`` names one text.
     """
-    places = [F.transform(_substrings(text, n), lambda w, i: F.struct(i.alias("start"), w.alias("word")))
-              for n in _lengths(words, word)]
-    if not places:
-        return texts.select(key, F.array().cast("array<struct<start:int,word:string>>").alias("cuts")).limit(0)
-    found = texts.select(key, F.inline(F.concat(*places)))
+    found = texts.select(key, F.inline(_places(words, word)(text)))
     listed = broadcast_checked(words.select(F.col(word).alias("word")).distinct())
     matches = found.join(listed, "word").groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("start", (-F.length("word")).alias("longest_first"), "word"))).alias("matches"))
