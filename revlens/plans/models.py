@@ -222,6 +222,19 @@ def committed_scores(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
+def write_label_snapshot(spark: SparkSession, comments: DataFrame, output: str) -> None:
+    """Write all comments with their labels, new ones included, unless the latest snapshot already holds every committed score."""
+    stamps = {kind: [n.split("=")[1].split("-")[0] for n in list_children(spark, f"{output}/{kind}") if committed(spark, f"{output}/{kind}/{n}")]
+              for kind in ("scores", "snapshots")}
+    if max(stamps["scores"], default="") <= max(stamps["snapshots"], default=""):
+        return
+    scores = committed_scores(spark, output)
+    snapshot = comments.join(scores.select("comment_id", F.col("label").alias("_new")), "comment_id", "left")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    snapshot.select("comment_id", "source_table", F.coalesce("_new", "raw_label").alias("sentiment_analysis_results")
+                    ).write.mode("errorifexists").parquet(f"{output}/snapshots/run={stamp}")
+
+
 def run_incremental_scoring(spark: SparkSession, source: str, output: str, model_version: str = "nb-v1",
                             batch_size: int = 200_000, max_retries: int = 3,
                             threshold_config: str | None = None, model_path: str | None = None) -> DataFrame:
@@ -233,7 +246,8 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
     part; its scores are a committed folder, so a restart skips committed rows
     and a run with no pending rows writes nothing.  If batches fail
     ``max_retries`` times, their rows are recorded in ``dead_letter`` and the job
-    fails once the others are done.  Finally a new labelled snapshot is written.
+    fails once the others are done.  Finally a new labelled snapshot is written, also by a
+    run that finds nothing pending because the one before stopped just short of it.
 
     ``model_path`` names a saved model; without it the one under ``output`` is
     used, and trained first if there is none.
@@ -255,6 +269,8 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
     n_todo = todo.count()
     has_blank = blank.limit(1).count() > 0
     empty = spark.createDataFrame([], "comment_id bigint, label int, probs array<double>")
+    if n_todo == 0:
+        write_label_snapshot(spark, comments, output)
     if n_todo == 0 and not has_blank:
         return done.select(*SCORE_COLUMNS) if done is not None else empty
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -290,10 +306,8 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
             "source_table", F.lit("scoring_failed").alias("reason"), "comment_id")
         dead.write.mode("errorifexists").parquet(f"{output}/dead_letter/run={stamp}")
         raise RuntimeError(f"{len(failed)} of {n_batches} batches could not be scored; see {output}/dead_letter")
+    write_label_snapshot(spark, comments, output)
     scores = committed_scores(spark, output)
-    snapshot = comments.join(scores.select("comment_id", F.col("label").alias("_new")), "comment_id", "left")
-    snapshot.select("comment_id", "source_table", F.coalesce("_new", "raw_label").alias("sentiment_analysis_results")
-                    ).write.mode("errorifexists").parquet(f"{output}/snapshots/run={stamp}")
     return scores.select(*SCORE_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from revlens.operators import aggregate as agg
 from revlens.operators import keywords as kw
 from revlens.operators import rank
 from revlens.operators.comments import canonical_comments as canonical_frame
+from revlens.operators.discovery import discover_words
 from revlens.operators.sketches import approx_top_words
 from revlens.plans.common import CANONICAL_COMMENTS_SQL, canonical, car_models, raw_comments, run_dir
 from revlens.sources.tables import publish, read_published, read_table
@@ -51,6 +52,15 @@ def run_corpus_vocabulary_job(spark: SparkSession, source: str, target: str,
     return result
 
 
+def run_word_discovery(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Find the words of two to six Han characters, publish them with their figures and list them in a text file, most frequent first."""
+    texts = canonical(spark, source).where("has_text")
+    publish(discover_words(texts, stopwords(spark, source), f"{target}/strings"), f"{target}/words")
+    found = read_published(spark, f"{target}/words")
+    write_wordlist(found.orderBy(F.desc("count"), "word"), f"{target}/words.txt")
+    return found
+
+
 def run_all_results_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rebuild the five dashboard tables from one read and one tokenisation.
 
@@ -110,6 +120,10 @@ def corpus_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_corpus_vocabulary_job(spark, folder, run_dir(spark, "corpus_vocabulary_job"))
 
 
+def word_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_word_discovery(spark, folder, run_dir(spark, "word_discovery_job"))
+
+
 def approx_vocabulary_top(spark: SparkSession, folder: str) -> DataFrame:
     toks = kw.comment_tokens(canonical(spark, folder), stopwords(spark, folder))
     kept = toks.filter(~F.col("is_stopword") & (F.length("token") > 1)).select(F.col("token").alias("word"))
@@ -205,6 +219,24 @@ r AS (SELECT *, row_number() OVER (ORDER BY count DESC, word) AS rank FROM c)
 SELECT CAST(rank AS INTEGER) AS rank, word, CAST(count AS BIGINT) AS count FROM r WHERE rank <= 500
 """
 
+WORD_DISCOVERY_SQL = f"""WITH canon AS ({CANONICAL_COMMENTS_SQL}), {_STOP}, {_WORDS},
+runs AS (SELECT unnest(regexp_extract_all(text, '\\p{{Han}}+')) AS r FROM canon WHERE has_text),
+starts AS (SELECT r, unnest(range(1, length(r) + 1)) AS i FROM runs),
+grams AS (SELECT substr(r, i, k) AS w, count(*) AS n FROM (SELECT r, i, unnest(range(1, 8)) AS k FROM starts)
+          WHERE i + k - 1 <= length(r) GROUP BY 1),
+t AS (SELECT sum(n) AS t FROM grams WHERE length(w) = 1),
+f AS (SELECT w, n FROM grams, t WHERE length(w) BETWEEN 2 AND 6 AND n >= 10 AND n >= t / 50000.0 AND w NOT IN (SELECT word FROM words)),
+cuts AS (SELECT w, n, unnest(range(1, length(w))) AS i FROM f),
+c AS (SELECT cuts.w, min(cuts.n * CAST(t AS DOUBLE) / (CAST(a.n AS DOUBLE) * b.n)) AS cohesion FROM cuts
+      JOIN grams a ON a.w = substr(cuts.w, 1, i) JOIN grams b ON b.w = substr(cuts.w, i + 1), t GROUP BY 1),
+after_ AS (SELECT substr(w, 1, length(w) - 1) AS w, sum(n * ln(n)) AS s FROM grams WHERE length(w) > 2 GROUP BY 1),
+before_ AS (SELECT substr(w, 2) AS w, sum(n * ln(n)) AS s FROM grams WHERE length(w) > 2 GROUP BY 1)
+SELECT f.w AS word, CAST(n AS BIGINT) AS count, cohesion,
+       least(ln(n) - COALESCE(x.s, 0) / n, ln(n) - COALESCE(y.s, 0) / n) AS freedom
+FROM f JOIN c USING (w) LEFT JOIN after_ x USING (w) LEFT JOIN before_ y USING (w)
+WHERE cohesion >= 30 AND least(ln(n) - COALESCE(x.s, 0) / n, ln(n) - COALESCE(y.s, 0) / n) >= 1
+"""
+
 TFIDF_KEYWORDS_SQL = f"""{_BASE},
 k AS (SELECT * FROM marked WHERE is_keyword AND entity_id IN (SELECT car_id FROM car_models)),
 n AS (SELECT count(DISTINCT comment_id) AS n FROM k),

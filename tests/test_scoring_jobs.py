@@ -33,6 +33,24 @@ def test_failed_batches_stop_the_job_and_a_restart_completes_it(spark, monkeypat
     assert scores.count() == scores.select("comment_id").distinct().count() == done + lost
 
 
+def test_a_stop_before_the_snapshot_is_made_good_by_the_next_run(spark, monkeypatch):
+    folder, out = data_dir("sf0.001"), new_run_dir(spark, "test_snapshot")
+
+    def stop(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(models, "write_label_snapshot", stop)
+        with pytest.raises(OSError):
+            models.run_incremental_scoring(spark, folder, out)
+    assert not models.list_children(spark, f"{out}/snapshots")
+    scores = models.run_incremental_scoring(spark, folder, out)
+    models.run_incremental_scoring(spark, folder, out)
+    assert len(models.list_children(spark, f"{out}/snapshots")) == 1
+    labels = spark.read.parquet(f"{out}/snapshots/*").join(scores, "comment_id")
+    assert labels.count() == scores.count() > 0 and labels.where("label != sentiment_analysis_results").count() == 0
+
+
 def test_released_model_scores_the_pending_comments(spark, monkeypatch):
     out, used = new_run_dir(spark, "test_release"), []
     load = clf.NaiveBayesModel.load
