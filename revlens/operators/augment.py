@@ -8,6 +8,8 @@ only the pieces that change are put back into the text.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,3 +130,45 @@ def token_count_cosine(df: DataFrame, id_col: str, a_col: str, b_col: str) -> Da
         F.sum(F.col("b") * F.col("b")).alias("nb"))
     cos = F.when((F.col("na") > 0) & (F.col("nb") > 0), F.col("dot") / F.sqrt(F.col("na") * F.col("nb")))
     return df.select(id_col).join(per_row, id_col, "left").select(id_col, F.coalesce(cos, F.lit(0.0)).alias("cosine"))
+
+
+def text_key(text: str):
+    """What stands for a text in joins."""
+    return F.sha2(text, 256)
+
+
+def vocabulary_pieces(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(key, word, n)``: how often each word with a vector is a piece of each distinct text of ``texts (content)``.
+
+    Texts are cut as for synonyms: left to right into the longest words.
+    """
+    distinct = texts.select("content", text_key("content").alias("key")).dropDuplicates(["key"])
+    cuts = cut_words(distinct, "key", "content", vectors, "word")
+    return cuts.select("key", F.explode("cuts.word").alias("word")).groupBy("key", "word").agg(F.count("*").alias("n"))
+
+
+def piece_weights(pieces: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``(word, weight)``: ``ln((N + 1) / (d + 1))`` with d of the N rows of ``corpus (content)`` holding the word."""
+    rows = corpus.groupBy(text_key("content").alias("key")).agg(F.count("*").alias("rows"))
+    held = pieces.join(rows, "key", "left").groupBy("word").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("d"))
+    return held.select("word", F.log(F.lit(float(corpus.count() + 1)) / (F.col("d") + 1)).alias("weight"))
+
+
+def meaning_similarity(pairs: DataFrame, pieces: DataFrame, weights: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``pairs (source_content, content)`` with ``similarity``: the cosine of the two texts' summed word vectors.
+
+    Rare words weigh more.  A text without a weighted word has similarity 0 to any other, itself included.
+    """
+    weighted = pieces.join(weights.where("weight > 0"), "word").join(vectors.select("word", array_to_vector("vector").alias("vector")), "word")
+    summed = weighted.select("key", "vector", (F.col("n") * F.col("weight")).alias("weight")).groupBy("key").agg(
+        Summarizer.sum(F.col("vector"), F.col("weight")).alias("sum")).select("key", vector_to_array("sum").alias("sum"))
+
+    def dot(a: str, b: str):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    found = pairs.withColumns({"_a": text_key("source_content"), "_b": text_key("content")})
+    for side in ("_a", "_b"):
+        found = found.join(summed.select(F.col("key").alias(side), F.col("sum").alias(f"{side}_sum")), side, "left")
+    length = F.sqrt(dot("_a_sum", "_a_sum") * dot("_b_sum", "_b_sum"))
+    cosine = F.when(length > 0, dot("_a_sum", "_b_sum") / length)
+    return found.select(*pairs.columns, F.coalesce(cosine, F.lit(0.0)).alias("similarity"))

@@ -140,6 +140,27 @@ def augmentation_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                          "semantic_pass", "consistency_pass", "relevance_pass")
 
 
+def run_meaning_scores(spark: SparkSession, source: str, output: str, mark: float = SEMANTIC_PASS) -> DataFrame:
+    """Score every augmented row by how close its meaning stays to its source, and report the share at ``mark`` or above per method."""
+    made = run_augmentation_job(spark, source, f"{output}/augmentation", with_report=False)
+    rows = labelled(spark, source).where("label is not null")
+    vectors = spark.read.parquet(f"{output}/augmentation/inputs/vectors")
+    texts = made.select("content").union(rows.select("content"))
+    pieces = _materialise(aug.vocabulary_pieces(texts, vectors), f"{output}/pieces")
+    pairs = made.select("id", "source_id", "aug_method", "content").join(
+        rows.select(F.col("id").alias("source_id"), F.col("content").alias("source_content")), "source_id")
+    scored = aug.meaning_similarity(pairs, pieces, aug.piece_weights(pieces, rows), vectors)
+    result = _materialise(scored.select("id", "source_id", "aug_method", "source_content", "content", "similarity",
+                                        (F.col("similarity") >= mark).alias("preserved")), f"{output}/scores")
+    shares = result.groupBy("aug_method").agg(F.avg(F.col("preserved").cast("double")).alias("share")).collect()
+    write_json_report(spark, {"preserved_share": {r["aug_method"]: r["share"] for r in shares}}, f"{output}/meaning_report.json")
+    return result
+
+
+def augmentation_meaning_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return run_meaning_scores(spark, folder, run_dir(spark, "augmentation_meaning_scores"))
+
+
 def _write_v4_splits(spark: SparkSession, split: DataFrame, output: str, seed: int) -> None:
     """Each split shuffled, renumbered from 1 and written as a verified pipe-separated file, plus statistics."""
     for name in ("train", "validation", "test"):
