@@ -43,8 +43,8 @@ class Encoder:
     """Token ids of texts under a tokenizer file.
 
     Plain byte-level BPE vocabularies are run by tiktoken, which gives the same ids
-    several times faster; other tokenizers, and texts that spell a special token,
-    go through the tokenizers library.
+    several times faster; other tokenizers, texts that spell a special token, and texts that it
+    refuses (a million blanks in a row) go through the tokenizers library.
     """
 
     def __init__(self, path: str):
@@ -71,9 +71,12 @@ class Encoder:
         return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        if self.fast is None or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        if self.fast is not None and not any(s in text for s in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+            except ValueError:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 @lru_cache(maxsize=2)

@@ -220,3 +220,13 @@ def test_small_payloads_are_stored_every_time(spark):
     warc.write_archives(table.where("page_id < 0"), path)
     assert warc.read_archives(spark, path).count() == 0
     assert table.select(warc.payload_digest(F.col("html").cast("binary"))).count() == 4
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer folder")
+def test_endless_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 2_000_000 + "b"
+    pieces = packing.tokenized_pieces(documents(spark, [(1, text, *[None] * 6)]), TOKENIZER).orderBy("piece").collect()
+    want = [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 2]
+    assert np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4").tolist() == want
