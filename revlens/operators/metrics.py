@@ -7,7 +7,7 @@ one pass over the scored rows whatever the number of thresholds or versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.constants import LABELS, THRESHOLD_SCORE_WEIGHTS
@@ -148,21 +148,44 @@ def setting_name(threshold: float) -> str:
     return short if float(short) == float(threshold) else repr(float(threshold))
 
 
+def _thresholds_below(value: Column, thresholds: list[float], first: int = 0) -> Column:
+    """How many of the sorted thresholds ``value`` exceeds, by a binary search written as nested conditions."""
+    if not thresholds:
+        return F.lit(first)
+    half = len(thresholds) // 2
+    return F.when(value > thresholds[half], _thresholds_below(value, thresholds[half + 1:], first + half + 1)).otherwise(
+        _thresholds_below(value, thresholds[:half], first))
+
+
+def _sweep_counts(rows: DataFrame, thresholds: list[float], keys: tuple[str, ...]) -> DataFrame:
+    """``(keys, setting, true_label, pred_label, count)`` of every setting.
+
+    Raising the threshold changes a row's prediction once, from 1 to its likeliest other class.  So rows are counted
+    once per interval between thresholds, and running totals of these counts serve all settings.
+    """
+    passed = _thresholds_below(F.col("probs")[1], thresholds)
+    cells = rows.groupBy(*keys, F.col("label").alias("true_label"), argmax("probs").alias("top"),
+                         threshold_label("probs", float("inf")).alias("other"), passed.alias("passed")).agg(F.count("*").alias("n"))
+    plain = cells.select(*keys, F.lit("argmax").alias("setting"), "true_label", F.col("top").alias("pred_label"), F.col("n").alias("count"))
+    names = F.array(*[F.lit(setting_name(t)) for t in thresholds]) if thresholds else F.array().cast("array<string>")
+    group = [*keys, "true_label", "other"]
+    grid = cells.select(*group).distinct().select(*group, F.posexplode(names).alias("passed", "setting"))
+    # A row that exceeds no more than the thresholds before this one is not positive here.
+    sums = cells.groupBy(*group, "passed").agg(F.sum("n").alias("n"))
+    both = sums.withColumn("setting", F.lit(None).cast("string")).unionByName(grid.withColumn("n", F.lit(0).cast("bigint")))
+    below = F.sum("n").over(Window.partitionBy(*group).orderBy("passed"))
+    total = F.sum("n").over(Window.partitionBy(*group))
+    split = both.select(*group, "setting", below.alias("below"), total.alias("total")).where("setting is not null")
+    sides = F.array(F.struct(F.col("other").alias("pred_label"), F.col("below").alias("count")),
+                    F.struct(F.lit(1).alias("pred_label"), (F.col("total") - F.col("below")).alias("count")))
+    return plain.unionByName(split.select(*keys, "setting", "true_label", F.inline(sides)))
+
+
 def threshold_sweep(rows: DataFrame, thresholds: list[float], keys: tuple[str, ...] = ()) -> DataFrame:
-    """Metrics per setting ('argmax' and each distinct threshold) from one pass over stored probabilities."""
+    """Metrics per setting ('argmax' and each distinct threshold) from one count of the stored probabilities."""
     thresholds = sorted(set(map(float, thresholds)))
-    settings = F.array(
-        F.struct(F.lit("argmax").alias("setting"), F.lit(None).cast("double").alias("threshold")),
-        *[F.struct(F.lit(setting_name(t)).alias("setting"), F.lit(t).alias("threshold")) for t in thresholds],
-    )
-    exploded = rows.select(*keys, "label", "probs", F.explode(settings).alias("_s")).select(
-        *keys, "label", "probs", "_s.setting", "_s.threshold"
-    )
-    pred = F.when(F.col("threshold").isNull(), argmax("probs")).otherwise(
-        threshold_label("probs", F.col("threshold")))
-    decided = exploded.withColumn("pred", pred)
     k = [*keys, "setting"]
-    conf = confusion(decided, k)
+    conf = _sweep_counts(rows, thresholds, keys)
     report = per_class_metrics(conf, k)
     pos = report.filter(F.col("cls") == 1).select(*k, F.col("precision").alias("p_pos"),
                                                    F.col("recall").alias("r_pos"), F.col("f1").alias("f1_pos"))

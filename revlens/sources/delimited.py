@@ -68,12 +68,21 @@ def read_labelled_export(spark: SparkSession, path: str, sep: str = "|") -> Data
     return df.select(*LABELLED_EXPORT_SCHEMA.fieldNames())
 
 
+def table_checksum(df: DataFrame) -> tuple[int, int]:
+    """Row count and a sum of row hashes, the same for any order of the rows.  A null hashes unlike an empty text."""
+    parts = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))).first()
+    return rows, int(total or 0)
+
+
 def write_verified(df: DataFrame, path: str, schema: StructType | None = None, sep: str = "|") -> int:
-    """Write delimited text, read it back and fail unless row counts match; returns the count."""
-    expected = df.count()
+    """Write delimited text, read it back and fail unless all rows are the same; returns their number."""
+    expected = table_checksum(df)
     write_delimited(df, path, sep)
     back = read_delimited(df.sparkSession, path, schema or df.schema, sep)
-    got = back.count()
+    got = table_checksum(back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema]))
+    if got[0] != expected[0]:
+        raise IOError(f"{path}: wrote {expected[0]} rows but read back {got[0]}")
     if got != expected:
-        raise IOError(f"{path}: wrote {expected} rows but read back {got}")
-    return got
+        raise IOError(f"{path}: {got[0]} rows were read back, but not all as they were written")
+    return got[0]

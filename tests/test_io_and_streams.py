@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
@@ -29,6 +30,16 @@ def test_pipe_file_round_trip_keeps_text_nulls_and_empties(spark):
     assert [r.sentiment_analysis_results for r in back] == ["1", None, None, " 2"]
 
 
+def test_a_changed_text_fails_the_write(spark, monkeypatch):
+    from revlens.sources import delimited
+
+    df = spark.createDataFrame([(1, "甲", "好", "1", "0", "1"), (2, "甲", None, "1", "0", "")], LABELLED_EXPORT_SCHEMA)
+    write = delimited.write_delimited
+    monkeypatch.setattr(delimited, "write_delimited", lambda rows, *rest: write(rows.replace("好", "坏"), *rest))
+    with pytest.raises(IOError, match="not all as they were written"):
+        write_verified(df, os.path.join(_tmp("pipe-"), "out"), LABELLED_EXPORT_SCHEMA)
+
+
 def test_missing_label_column_is_added(spark):
     df = spark.createDataFrame([(1, "甲", "甲：好", "1", "0")],
                                "id bigint, car_name string, content string, like_count string, sub_comment_count string")

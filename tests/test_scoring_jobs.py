@@ -1,5 +1,7 @@
 """Batch scoring after failures, the released model, the classifier's inputs and leak-free templates."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +104,24 @@ def test_close_thresholds_stay_apart(spark):
     assert set(got) == {"argmax", "0.40", "0.402", "0.404"}
 
 
+def test_a_fine_grid_equals_predictions_one_by_one(spark):
+    """Probabilities made up for the test, some of them exactly on a threshold."""
+    rng = random.Random(4)
+    grid = [i / 400 for i in range(1, 400)]
+    rows = []
+    for _ in range(300):
+        p = [rng.choice([rng.random(), rng.choice(grid)]) for _ in range(4)]
+        rows.append((rng.randrange(4), p))
+    got = {r["threshold"]: r for r in mt.threshold_sweep(spark.createDataFrame(rows, "label int, probs array<double>"), grid).collect()}
+    assert len(got) == 400
+    for t in (None, *grid[::37]):
+        pred = [p.index(max(p)) if t is None else 1 if p[1] > t else max((0, 2, 3), key=lambda k: (p[k], -k)) for _, p in rows]
+        hits = sum(a == 1 and b == 1 for (a, _), b in zip(rows, pred))
+        assert got[t]["accuracy"] == pytest.approx(sum(a == b for (a, _), b in zip(rows, pred)) / len(rows))
+        assert got[t]["p_pos"] == pytest.approx(hits / max(pred.count(1), 1))
+        assert got[t]["r_pos"] == pytest.approx(hits / sum(a == 1 for a, _ in rows))
+
+
 def test_grouped_set_fills_only_templates_of_its_own_split(spark):
     out = new_run_dir(spark, "test_grouped")
     augmentation.run_grouped_v4(spark, data_dir("sf0.001"), out)
