@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from datetime import datetime, timezone
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from revlens.operators import sampling as smp
 from revlens.operators.comments import labelled_set
 from revlens.plans.common import LABELLED_SET_SQL, canonical, car_models, labelled, raw_comments, run_dir
 from revlens.plans.datasets import load_labelled_input
+from revlens.sources.delimited import read_labelled_export
 from revlens.sources.reports import load_threshold, write_json_report
 from revlens.sources.tables import list_children, committed, publish, read_published, read_table
 
@@ -88,6 +90,12 @@ def dataset_split(rows: DataFrame, version: str, seed: int = DEFAULT_SEED) -> Da
     return smp.stratified_split(rows, seed)
 
 
+def prepared_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The train, validation and test files that a v4 dataset job wrote to ``folder``; ids are unique within a split."""
+    parts = [labelled_set(read_labelled_export(spark, f"{folder}/{name}")).withColumn("split", F.lit(name)) for name in ("train", "validation", "test")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 NB_CANDIDATES = (("naive_bayes", 1.0), ("naive_bayes", 0.5), ("naive_bayes", 0.2))
 LOGISTIC_CANDIDATES = (("logistic", 10, 0.01), ("logistic", 25, 0.01))
 
@@ -128,11 +136,13 @@ def run_classifier_training(spark: SparkSession, input_path: str, output: str, d
 
     Candidates are naive Bayes settings (smoothing) or logistic-regression
     pipelines (``("logistic", max_iter, reg_param)``); the earliest wins ties.
+    ``input_path`` is the labelled export or, for dataset v4, the folder that its job wrote.
     Saves the chosen model under ``output/model`` (its spec in
     ``output/model_spec.json``) and per-candidate metrics under
     ``output/candidates``; returns the chosen model's validation scores.
     """
-    split = dataset_split(labelled_set(load_labelled_input(spark, input_path)), dataset, seed)
+    split = prepared_split(spark, input_path) if dataset == "v4" else dataset_split(
+        labelled_set(load_labelled_input(spark, input_path)), dataset, seed)
     split.write.mode("errorifexists").parquet(f"{output}/split")
     split = spark.read.parquet(f"{output}/split")
     train = split.filter(F.col("split") == "train")
@@ -173,8 +183,14 @@ def classifier_training_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_model_evaluation(spark: SparkSession, input_path: str, output: str, dataset: str = "v3") -> DataFrame:
-    """Train the classifier, score its held-out split, write the confusion matrix and a JSON report."""
+    """Train the classifier, score its held-out split, write the confusion matrix and a JSON report.
+
+    Dataset v4 has a test split of its own; earlier ones are judged on their validation split.
+    """
     scores = run_classifier_training(spark, input_path, f"{output}/training", dataset)
+    if dataset == "v4":
+        test = spark.read.parquet(f"{output}/training/split").where("split = 'test'")
+        scores = trained_classifier(spark, f"{output}/training")(test).join(test.select("id", "label"), "id")
     conf = mt.confusion(scores.withColumn("_k", F.lit(0)), ["_k"])
     report = mt.classification_report(conf, ["_k"]).drop("_k")
     publish(conf.drop("_k"), f"{output}/confusion_matrix")
@@ -375,12 +391,15 @@ def label_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stage_split(spark: SparkSession, source: str, rows: DataFrame, stage: str, output: str, seed: int) -> DataFrame:
+    """The stage's rows with ``split`` and ``source_id``, the comment that each was made from."""
     if stage != "v4":
-        return dataset_split(rows, stage, seed)
-    from revlens.plans.augmentation import run_augmentation_job
+        return dataset_split(rows, stage, seed).withColumn("source_id", F.col("id"))
+    from revlens.plans.augmentation import run_grouped_v4
 
-    augmented = run_augmentation_job(spark, source, f"{output}/{stage}/augmentation", seed, with_report=False)
-    return smp.three_way_split(augmented, seed).withColumn("likes", parse_count("like_count")).withColumn(
+    run_grouped_v4(spark, source, f"{output}/{stage}/grouped", seed)
+    made = [spark.read.parquet(f"{output}/{stage}/grouped/variants_{name}") for name in ("train", "validation", "test")]
+    # Ids start anew in each split.
+    return made[0].unionByName(made[1]).unionByName(made[2]).withColumn("likes", parse_count("like_count")).withColumn(
         "replies", parse_count("sub_comment_count"))
 
 
@@ -388,18 +407,21 @@ def run_staged_training(spark: SparkSession, source: str, output: str, seed: int
                         stages: tuple[str, ...] = ("v1", "v2", "v3", "v4")) -> DataFrame:
     """Train stage by stage on the v1..v4 sets, each stage adding its training counts to the previous model.
 
+    A stage is validated only on comments, and on variants of comments, that no stage so far has trained on.
     Returns per-stage validation metrics: ``(stage, train_rows, validation_rows, accuracy, f1_weighted)``.
     """
     rows = labelled(spark, source)
     stop = _stopwords(spark, source)
     model = None
+    trained_on = []
     results = []
     for stage in stages:
         split = _stage_split(spark, source, rows, stage, output, seed)
         split.write.mode("errorifexists").parquet(f"{output}/{stage}/split")
         split = spark.read.parquet(f"{output}/{stage}/split")
         train = split.filter(F.col("split") == "train")
-        valid = split.filter(F.col("split") == "validation")
+        trained_on.append(train.select("source_id"))
+        valid = split.filter(F.col("split") == "validation").join(reduce(DataFrame.union, trained_on), "source_id", "left_anti")
         step = clf.fit_naive_bayes(train, stop)
         model = step if model is None else model.merged_with(step)
         model.save(f"{output}/{stage}/model")
