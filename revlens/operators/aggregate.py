@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.constants import ALL_CATEGORY, LABEL_NAMES, LABELS
+from revlens.functions.joins import broadcast_checked
 from revlens.functions.text import ascii_lower
 from revlens.operators.comments import category_bridge, category_names, known_entities
-from revlens.operators.matching import with_matched_terms
+from revlens.operators.matching import cut_words, with_matched_terms
 
 COUNT_COLUMNS = ("negative_count", "positive_count", "neutral_count", "irrelevant_count")
 
@@ -208,3 +209,21 @@ def aspect_sentiment(comments: DataFrame, car_models: DataFrame, aspect_terms: D
     filled = grid.join(counts, ["entity_id", "aspect"], "left").na.fill(0, list(COUNT_COLUMNS))
     return filled.withColumn("evaluation_rate", F.expr(
         f"round(100.0D * positive_count / nullif({' + '.join(COUNT_COLUMNS)}, 0), 2)"))
+
+
+def rival_mentions(comments: DataFrame, car_models: DataFrame) -> DataFrame:
+    """Per car and rival: how many of the car's comments name the rival, by label, and the share among those that name any.
+
+    Texts are read left to right for the longest car name at each place, ASCII case aside.  A comment counts once per rival; a
+    name that several cars bear counts for each, but never for a car of the comment's own name.
+    """
+    cars = car_models.select(F.col("car_id").cast("int").alias("rival_id"), ascii_lower("car_name").alias("name")).where("name != ''")
+    rows = known_entities(comments.where("has_text"), car_models).select("comment_id", "entity_id", "label", ascii_lower("text").alias("text"))
+    named = cut_words(rows, "comment_id", "text", cars, "name").select("comment_id", F.explode(F.array_distinct("cuts.word")).alias("name"))
+    own = car_models.select(F.col("car_id").cast("int").alias("entity_id"), ascii_lower("car_name").alias("own_name"))
+    mentions = (named.join(rows.drop("text"), "comment_id").join(broadcast_checked(own), "entity_id")
+                .where(~F.col("name").eqNullSafe(F.col("own_name"))))
+    any_rival = mentions.groupBy("entity_id").agg(F.count_distinct("comment_id").alias("with_rival"))
+    counts = mentions.groupBy("entity_id", "name").agg(F.count("*").alias("comment_count"), *_label_counts())
+    return counts.join(broadcast_checked(cars), "name").join(any_rival, "entity_id").select(
+        "entity_id", "rival_id", "comment_count", *COUNT_COLUMNS, (F.lit(100.0) * F.col("comment_count") / F.col("with_rival")).alias("share"))

@@ -150,6 +150,11 @@ def aspect_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
     return agg.aspect_sentiment(canonical(spark, folder), car_models(spark, folder), terms)
 
 
+def rival_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which other cars each car is compared with, and with what sentiment."""
+    return agg.rival_mentions(canonical(spark, folder), car_models(spark, folder))
+
+
 def domain_relevance_scores(spark: SparkSession, folder: str) -> DataFrame:
     terms = lexicon(domain_terms(spark, folder), fold_ascii=False)
     return kw.domain_relevance(canonical(spark, folder), terms)
@@ -307,3 +312,16 @@ n AS (SELECT m.car_id AS entity_id, a.aspect, count(*) FILTER (label = 0) AS neg
 SELECT *, round(100.0 * positive_count / nullif(negative_count + positive_count + neutral_count + irrelevant_count, 0), 2) AS evaluation_rate
 FROM n
 """
+
+_FOLD = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+RIVAL_MENTIONS_SQL = f"""WITH canon AS ({CANONICAL_COMMENTS_SQL}),
+cars AS (SELECT car_id, {_FOLD.format('car_name')} AS name FROM car_models WHERE car_name <> ''),
+pat AS (SELECT '(' || string_agg(regexp_escape(name), '|' ORDER BY length(name) DESC, name) || ')' AS p FROM (SELECT DISTINCT name FROM cars)),
+named AS (SELECT DISTINCT comment_id, entity_id, label, unnest(regexp_extract_all({_FOLD.format('text')}, pat.p)) AS name FROM canon, pat WHERE has_text),
+m AS (SELECT n.*, r.car_id AS rival_id FROM named n JOIN cars own ON own.car_id = n.entity_id JOIN cars r ON r.name = n.name WHERE r.name <> own.name),
+total AS (SELECT entity_id, count(DISTINCT comment_id) AS t FROM m GROUP BY 1)
+SELECT entity_id, rival_id, count(*) AS comment_count, count(*) FILTER (label = 0) AS negative_count, count(*) FILTER (label = 1) AS positive_count,
+       count(*) FILTER (label = 2) AS neutral_count, count(*) FILTER (label = 3) AS irrelevant_count, 100.0 * count(*) / any_value(t) AS share
+FROM m JOIN total USING (entity_id) GROUP BY 1, 2
+"""

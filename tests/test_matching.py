@@ -3,6 +3,7 @@
 import pytest
 
 from oracle import assert_same, data_dir, duck
+from revlens.operators.aggregate import rival_mentions
 from revlens.operators.augment import replace_synonyms
 from revlens.operators.matching import cut_words, with_matched_terms
 from revlens.plans import augmentation, text_jobs
@@ -36,7 +37,16 @@ def test_synonyms_spare_protected_words_and_the_car_name(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (text_jobs.lexicon_filter, text_jobs.LEXICON_FILTER_SQL), (text_jobs.keyword_drilldown, text_jobs.KEYWORD_DRILLDOWN_SQL),
-    (text_jobs.domain_relevance_scores, text_jobs.DOMAIN_RELEVANCE_SQL),
+    (text_jobs.domain_relevance_scores, text_jobs.DOMAIN_RELEVANCE_SQL), (text_jobs.rival_mentions_job, text_jobs.RIVAL_MENTIONS_SQL),
     (augmentation.template_extraction, augmentation.TEMPLATE_EXTRACTION_SQL)])
 def test_word_list_queries_match_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, data_dir(folder)), duck(data_dir(folder)), sql)
+
+
+def test_longest_rival_counts_once_and_namesakes_are_none(spark):
+    """Cars and comments made up for the test."""
+    cars = spark.createDataFrame([(1, "Ant"), (2, "ant pro"), (3, "Bee"), (4, "bee"), (5, "")], "car_id int, car_name string")
+    comments = spark.createDataFrame([(1, 1, "ANT PRO beats ant pro, bee", 0), (2, 1, "ant", 1), (3, 3, "bee like Bee or ant", None), (4, 9, "bee", 1),
+                                      (5, 1, "Bee", 7)], "comment_id long, entity_id int, text string, label int").selectExpr("*", "true as has_text")
+    got = {(r.entity_id, r.rival_id): (r.comment_count, r.negative_count, r.share) for r in rival_mentions(comments, cars).collect()}
+    assert got == {(1, 2): (1, 1, 50.0), (1, 3): (2, 1, 100.0), (1, 4): (2, 1, 100.0), (3, 1): (1, 0, 100.0)}
