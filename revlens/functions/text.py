@@ -48,17 +48,17 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, STRIP_PATTERN, "")
 
 
-def parse_count(col: Column | str) -> Column:
+def parse_count(col: Column | str, unreadable: float | None = 0.0) -> Column:
     """Read a scraped engagement count as a double.
 
     Only decimal digits (of any script) and dots are kept, the rest is read as a
-    decimal number; NULL, empty or unreadable input gives 0.  So ``'1.2万'`` is
+    decimal number; NULL, empty or unreadable input gives ``unreadable``.  So ``'1.2万'`` is
     1.2, ``'-5'`` is 5, ``'1,234'`` is 1234 and ``'1.2.3'`` is 0.
     """
     c = F.col(col) if isinstance(col, str) else col
     kept = F.regexp_replace(c, r"[^\p{Nd}.]", "")
     ascii_digits = F.translate(kept, NON_ASCII_DIGITS, ASCII_DIGIT_VALUES)
-    return F.coalesce(ascii_digits.try_cast("double"), F.lit(0.0))
+    return F.coalesce(ascii_digits.try_cast("double"), F.lit(unreadable))
 
 
 def parse_int_code(col: Column | str) -> Column:

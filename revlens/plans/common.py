@@ -43,9 +43,9 @@ def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '{_STRIP}', '', 'g')"
 
 
-def count_sql(expr: str) -> str:
+def count_sql(expr: str, unreadable: str = "0.0") -> str:
     kept = f"regexp_replace({expr}, '[^\\p{{Nd}}.]', '', 'g')"
-    return f"COALESCE(TRY_CAST(translate({kept}, '{NON_ASCII_DIGITS}', '{ASCII_DIGIT_VALUES}') AS DOUBLE), 0.0)"
+    return f"COALESCE(TRY_CAST(translate({kept}, '{NON_ASCII_DIGITS}', '{ASCII_DIGIT_VALUES}') AS DOUBLE), {unreadable})"
 
 
 def _entity_sql() -> str:

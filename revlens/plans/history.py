@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.functions.text import parse_count, strip_ws
 from revlens.operators.comments import canonical_comments, known_entities
-from revlens.plans.common import CANONICAL_COMMENTS_SQL, car_models, raw_comments, run_dir
+from revlens.plans.common import CANONICAL_COMMENTS_SQL, car_models, count_sql, raw_comments, run_dir, strip_sql
 from revlens.sources.tables import publish, read_published, read_table
 
 CLASS_COUNTS = ("negative_count", "positive_count", "neutral_count", "irrelevant_count")
@@ -48,6 +49,51 @@ def merge_recrawls(comments: DataFrame) -> DataFrame:
                          F.col("newest.crawled_at").alias("last_crawled_at")).unionByName(alone)
 
 
+# Days before a day that tell how many rows to expect.
+CRAWL_HISTORY = 28
+
+
+def crawl_health(raw: DataFrame) -> DataFrame:
+    """Per source table and day (UTC) of crawling: rows, incomplete rows, days without rows until the next one, and an alert.
+
+    A day is unusual when its rows differ from the mean of the 28 days before by more than three standard
+    deviations; days without rows count as zero, and a table needs 28 days of history.
+    """
+    day = F.to_date(F.to_utc_timestamp("crawled_at", F.current_timezone()))
+    unreadable = parse_count("like_count", None).isNull() | parse_count("sub_comment_count", None).isNull()
+    days = raw.groupBy("source_table", day.alias("day")).agg(
+        F.count("*").alias("row_count"), F.count_if(F.coalesce(strip_ws("content"), F.lit("")) == "").alias("blank_count"),
+        F.count_if(unreadable).alias("unreadable_count")).withColumn("number", F.unix_date("day"))
+    # One row per table and day from here on.
+    table = Window.partitionBy("source_table")
+    before = table.orderBy("number").rangeBetween(-CRAWL_HISTORY, -1)
+    latest = days.agg(F.max("number").alias("latest"))
+    days = days.crossJoin(F.broadcast(latest)).withColumns({
+        "gap_days": F.coalesce(F.lead("number").over(table.orderBy("number")) - F.col("number") - 1, F.col("latest") - F.col("number")),
+        "total": F.coalesce(F.sum("row_count").over(before), F.lit(0)),
+        "squares": F.coalesce(F.sum(F.col("row_count") * F.col("row_count")).over(before), F.lit(0)),
+        "enough": F.min("number").over(table) <= F.col("number") - CRAWL_HISTORY})
+    # In whole numbers, so that a difference of exactly three deviations is no alert.
+    spread = CRAWL_HISTORY * F.col("squares") - F.col("total") * F.col("total")
+    away = CRAWL_HISTORY * F.col("row_count") - F.col("total")
+    return days.select("source_table", "day", "row_count", "blank_count", "unreadable_count", F.col("gap_days").cast("int").alias("gap_days"),
+                       F.when(F.col("enough"), F.col("total") / CRAWL_HISTORY).alias("expected"),
+                       F.when(F.col("enough"), F.sqrt(spread) / CRAWL_HISTORY).alias("spread"),
+                       (F.col("enough") & (away * away > 9 * spread)).alias("alert"))
+
+
+def run_crawl_health(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Publish ``crawl_health`` and, apart from it, the days that call for a look as ``crawl_alerts``."""
+    publish(crawl_health(raw_comments(spark, source)), f"{target}/crawl_health")
+    found = read_published(spark, f"{target}/crawl_health")
+    publish(found.where("alert"), f"{target}/crawl_alerts")
+    return found
+
+
+def crawl_health_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_crawl_health(spark, folder, run_dir(spark, "crawl_health_job"))
+
+
 def review_overrides(updates: DataFrame) -> DataFrame:
     """How often a review confirms or overturns the latest strictly earlier model label of the same comment."""
     valid = updates.distinct().where("comment_id is not null and new_label between 0 and 3")
@@ -117,3 +163,20 @@ p AS (SELECT m.origin, m.new_label AS model_label, r.new_label AS review_label
 SELECT *, 100.0 * review_count / sum(review_count) OVER (PARTITION BY origin, model_label) AS share
 FROM (SELECT origin, model_label, review_label, count(*) AS review_count FROM p GROUP BY ALL)
 """
+
+CRAWL_HEALTH_SQL = f"""
+WITH d AS (
+  SELECT source_table, CAST(crawled_at AS DATE) AS day, count(*) AS row_count,
+         count(*) FILTER (COALESCE({strip_sql('content')}, '') = '') AS blank_count,
+         count(*) FILTER ({count_sql('like_count', 'NULL')} IS NULL OR {count_sql('sub_comment_count', 'NULL')} IS NULL) AS unreadable_count
+  FROM review_comments GROUP BY 1, 2),
+h AS (
+  SELECT a.source_table, a.day, COALESCE(sum(b.row_count), 0) AS s, COALESCE(sum(b.row_count * b.row_count), 0) AS q
+  FROM d a LEFT JOIN d b ON b.source_table = a.source_table AND b.day BETWEEN a.day - 28 AND a.day - 1 GROUP BY 1, 2),
+f AS (SELECT source_table, min(day) AS first_day FROM d GROUP BY 1)
+SELECT d.*, CAST(COALESCE(lead(day) OVER (PARTITION BY source_table ORDER BY day) - day - 1, (SELECT max(day) FROM d) - day) AS INTEGER) AS gap_days,
+       CASE WHEN first_day <= day - 28 THEN s / 28.0 END AS expected,
+       CASE WHEN first_day <= day - 28 THEN sqrt(28 * q - s * s) / 28 END AS spread,
+       first_day <= day - 28 AND (28 * row_count - s) * (28 * row_count - s) > 9 * (28 * q - s * s) AS alert
+FROM d JOIN h USING (source_table, day) JOIN f USING (source_table)
+"""

@@ -9,7 +9,8 @@ from revlens.plans import history
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (history.sentiment_trend_job, history.SENTIMENT_TREND_SQL),
-    (history.review_override_report, history.REVIEW_OVERRIDE_SQL)])
+    (history.review_override_report, history.REVIEW_OVERRIDE_SQL),
+    (history.crawl_health_job, history.CRAWL_HEALTH_SQL)])
 def test_history_reports_match_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, data_dir(folder)), duck(data_dir(folder)), sql)
 
