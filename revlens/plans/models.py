@@ -74,6 +74,32 @@ def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     return run_naive_bayes_scores(spark, folder, run_dir(spark, "naive_bayes_scores"))
 
 
+AUDIT_FOLDS = 5
+
+
+def run_label_audit(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Find hand labels that a model which never saw them contradicts, and list them for relabelling, most confident first.
+
+    Rows fall into folds by id, and each fold is scored by a naive Bayes model of the other folds' rows only.
+    """
+    rows = labelled(spark, source).where("label is not null")
+    stop = _stopwords(spark, source)
+    fold = F.pmod("id", F.lit(AUDIT_FOLDS))
+    for k in range(AUDIT_FOLDS):
+        held_out = rows.where(fold == k)
+        clf.fit_naive_bayes(rows.where(fold != k), stop).save(f"{output}/model_{k}")
+        scored = clf.score_naive_bayes(clf.NaiveBayesModel.load(spark, f"{output}/model_{k}"), held_out, stop)
+        scored.join(held_out.select("id", "label"), "id").where("pred != label").select(
+            "id", F.col("label").cast("int").alias("label"), "pred", F.col("probs")[F.col("pred")].alias("confidence"),
+            F.col("probs")[F.col("label")].alias("label_probability")).write.parquet(f"{output}/doubtful/fold={k}")
+    publish(spark.read.parquet(f"{output}/doubtful").drop("fold").orderBy(F.desc("confidence"), "id"), f"{output}/relabelling_list")
+    return read_published(spark, f"{output}/relabelling_list")
+
+
+def label_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_label_audit(spark, folder, run_dir(spark, "label_audit_job"))
+
+
 # --- MLlib classifier -------------------------------------------------------------------------
 
 
@@ -523,3 +549,9 @@ allp AS (SELECT l.id, c.k AS label, COALESCE(p.p, 0.0) AS p FROM lab l CROSS JOI
 arr AS (SELECT id, list(p ORDER BY label) AS probs FROM allp GROUP BY id)
 SELECT id, probs, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS pred FROM arr
 """
+
+# Each fold is scored with its own labels hidden from the model.
+LABEL_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT id, l.label, pred, probs[pred + 1] AS confidence, probs[l.label + 1] AS label_probability
+FROM ({NAIVE_BAYES_SQL.replace(LABELLED_SET_SQL, f"SELECT * REPLACE (CASE WHEN id % {AUDIT_FOLDS} <> {k} THEN label END AS label) FROM ({LABELLED_SET_SQL})")}) p
+JOIN ({LABELLED_SET_SQL}) l USING (id) WHERE l.label <> pred AND id % {AUDIT_FOLDS} = {k}""" for k in range(AUDIT_FOLDS))

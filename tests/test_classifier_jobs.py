@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import data_dir
+from oracle import assert_same, data_dir, duck
 from revlens.plans import augmentation, models
 from revlens.sources.reports import read_json_report
 from revlens.sources.tables import read_published
@@ -46,3 +46,7 @@ def test_stages_are_validated_on_comments_they_never_saw(spark, tmp_path):
         assert s["train_rows"] == (split.split == "train").sum()
         assert s["validation_rows"] == (~split.source_id[split.split == "validation"].isin(seen)).sum() > 0
         assert 0 < s["accuracy"] <= 1
+
+
+def test_doubtful_labels_match_reference_sql(spark):
+    assert_same(models.label_audit_job(spark, data_dir("sf0.001")), duck(data_dir("sf0.001")), models.LABEL_AUDIT_SQL)
