@@ -17,14 +17,23 @@ LEAST_COUNT = 10
 LEAST_SHARE = 1 / 50_000
 COHESION = 30.0
 FREEDOM = 1.0
+# Places of a run that are read together.
+STRETCH = 256
 
 
 def string_counts(texts: DataFrame, longest: int) -> DataFrame:
-    """``(word, n)``: occurrences of every string of up to ``longest`` characters within runs of Han characters."""
+    """``(word, n)``: occurrences of every string of up to ``longest`` characters within runs of Han characters.
+
+    Each place is counted once, with the longest string that begins there; the shorter ones follow from these counts.
+    """
     runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(HAN_RUN), F.lit(0))).alias("run"))
-    ahead = runs.select(F.explode(F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{longest}}}))."), F.lit(1))).alias("ahead"))
-    strings = ahead.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("ahead")), lambda n: F.substring("ahead", F.lit(1), n))).alias("word"))
-    return strings.groupBy("word").agg(F.count("*").alias("n"))
+    # Finding a place takes time in proportion to the text before it, so long runs are read in stretches.
+    stretches = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"), F.lit(STRETCH))).alias("start")).select(
+        F.substring("run", F.col("start"), F.lit(STRETCH + longest - 1)).alias("run"), F.least(F.lit(STRETCH), F.length("run") - F.col("start") + 1).alias("places"))
+    ahead = stretches.select("run", F.explode(F.sequence(F.lit(1), "places")).alias("at")).select(F.substring("run", F.col("at"), F.lit(longest)).alias("ahead"))
+    counted = ahead.groupBy("ahead").agg(F.count("*").alias("n"))
+    beginnings = F.array(*[F.when(F.length("ahead") >= k, F.substring("ahead", 1, k)) for k in range(1, longest + 1)])
+    return counted.select("n", F.explode(beginnings).alias("word")).where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def discover_words(texts: DataFrame, stopwords: DataFrame, work: str) -> DataFrame:
