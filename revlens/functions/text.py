@@ -17,7 +17,8 @@ WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters, one by one.
+WHITESPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # A class code 0..3 written as a whole number, optionally padded or with zero decimals.
 CODE_PATTERN = rf"^{WHITESPACE_CLASS}*\+?0*([0-3])(?:\.0*)?{WHITESPACE_CLASS}*$"
@@ -45,7 +46,7 @@ NON_ASCII_DIGITS, ASCII_DIGIT_VALUES = _decimal_digit_tables()
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tab, newline, U+3000...)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, STRIP_PATTERN, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def parse_count(col: Column | str, unreadable: float | None = 0.0) -> Column:

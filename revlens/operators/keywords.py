@@ -120,13 +120,17 @@ def tfidf_keywords(comments: DataFrame, car_models: DataFrame, stopwords: DataFr
     """
     rows = known_entities(comments, car_models).filter("has_text")
     n_docs = comment_tokens(rows, stopwords).filter("is_keyword").select("comment_id").distinct().count()
-    # Sorted, equal tokens stand side by side and the first of them marks one document of the word: one
-    # count with partial sums gives both frequencies, and the keyword rule meets the counts, not the tokens.
-    marked = rows.select("entity_id", F.array_sort(tokens("text")).alias("words")).select("entity_id", F.inline(F.transform(
-        "words", lambda word, i: F.struct(word.alias("token"), (~word.eqNullSafe(F.get("words", i - 1))).alias("first")))))
-    tf = marked.groupBy("entity_id", "token").agg(F.count("*").alias("tf"), F.count_if("first").alias("docs"))
+    # Each comment gives its tokens twice, with repeats for tf and without for the documents: one count with
+    # partial sums gives both frequencies, and the keyword rule meets the counts, not the tokens.
+    found = rows.select("entity_id", tokens("text").alias("words"))
+    sides = found.select("entity_id", F.inline(F.array(
+        F.struct("words", F.lit(1).alias("tf"), F.lit(0).alias("docs")),
+        F.struct(F.array_distinct("words").alias("words"), F.lit(0).alias("tf"), F.lit(1).alias("docs")))))
+    tf = sides.select("entity_id", "tf", "docs", F.explode("words").alias("token")).groupBy("entity_id", "token").agg(
+        F.sum("tf").alias("tf"), F.sum("docs").alias("docs"))
     tf = _with_keyword_flags(tf, stopwords).filter("is_keyword").withColumnRenamed("token", "word")
-    scored = tf.join(tf.groupBy("word").agg(F.sum("docs").alias("df")), "word").withColumn(
+    # A word has one row per car at most.
+    scored = tf.withColumn("df", F.sum("docs").over(Window.partitionBy("word"))).withColumn(
         "score", F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))
     )
     ranked = top_k(scored, ["entity_id"], [F.desc("score"), F.asc("word")], k)

@@ -104,3 +104,13 @@ def test_approx_vocabulary_matches_exact_within_error(spark):
     total = sum(exact.values())
     assert all(abs(approx[w] - exact[w]) <= 0.001 * total for w in approx if w in exact)
     assert len(approx) <= 500
+
+
+def test_tfidf_counts_the_tokens_once(spark):
+    """Comments made up for the test: one repeats its word, one has no keyword."""
+    comments = spark.createDataFrame([(1, 1, "座椅，座椅"), (2, 1, "座椅"), (3, 2, "外观"), (4, 2, "ok")], "comment_id long, entity_id int, text string").selectExpr(
+        "*", "true as has_text")
+    cars = spark.createDataFrame([(1,), (2,)], "car_id int")
+    found = kw.tfidf_keywords(comments, cars, spark.createDataFrame([], "word string"))
+    assert sorted((r.entity_id, r.word, r.tf, r.df) for r in found.collect()) == [(1, "座椅", 3, 2), (2, "外观", 1, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
