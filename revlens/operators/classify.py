@@ -115,7 +115,8 @@ def score_naive_bayes(model: NaiveBayesModel, rows: DataFrame, stopwords: DataFr
                  if m is not None else F.lit(0.0) for m in found]
     else:
         extra = [F.lit(0.0)] * len(LABELS)
-    scored = rows.select(id_col, *[e.alias(f"e{k}") for k, e in zip(LABELS, extra)]).join(sums, id_col, "left").select(
+    # The sums are as many as the rows: a merge join keeps them on the executors, whatever the size of a batch.
+    scored = rows.select(id_col, *[e.alias(f"e{k}") for k, e in zip(LABELS, extra)]).join(sums.hint("merge"), id_col, "left").select(
         id_col, *[(F.coalesce(f"s{k}", F.lit(0.0)) + F.col(f"e{k}")).alias(f"s{k}") for k in LABELS])
     scores = [F.lit(priors[k]) + F.coalesce(F.col(f"s{k}"), F.lit(0.0)) if priors[k] is not None else None
               for k in LABELS]

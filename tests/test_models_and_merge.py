@@ -14,6 +14,16 @@ from revlens.plans import models
 from revlens.plans.common import labelled
 
 
+def test_scores_of_a_batch_are_not_gathered_for_a_broadcast(spark):
+    # made-up labelled texts
+    rows = spark.createDataFrame([(1, "座椅舒服", 1), (2, "座椅很差", 0), (2, "座椅很差", 0)], "id bigint, content string, label int")
+    stop = spark.createDataFrame([], "word string")
+    scored = clf.score_naive_bayes(clf.fit_naive_bayes(rows, stop), rows, stop)
+    assert sorted((r.id, r.pred) for r in scored.collect()) == [(1, 1), (2, 0), (2, 0)]
+    top = next(line for line in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in top and "LeftOuter" in top
+
+
 def test_naive_bayes_matches_brute_force(spark):
     # made-up labelled texts
     train = [(1, "座椅舒服", 1), (2, "座椅很差", 0), (3, "外观漂亮", 1), (4, "外观一般", 2)]
