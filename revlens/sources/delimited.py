@@ -32,8 +32,11 @@ def _options(sep: str) -> dict:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", single_file: bool = False) -> str:
-    """Write ``df`` as delimited text with a header into the new folder ``path``."""
-    out = df.coalesce(1) if single_file else df
+    """Write ``df`` as delimited text with a header into the new folder ``path``.
+
+    For a single file only the finished rows meet in one task; the work before that stays spread.
+    """
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(nullValue=_NULL_MARKER, **_options(sep)).csv(path)
     return path
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from oracle import data_dir
@@ -30,6 +31,14 @@ def test_pipe_file_round_trip_keeps_text_nulls_and_empties(spark):
     assert [r.sentiment_analysis_results for r in back] == ["1", None, None, " 2"]
 
 
+def test_a_single_file_is_written_by_one_task_but_computed_by_many(spark):
+    task = F.udf(lambda _: str(TaskContext.get().taskAttemptId()))
+    path = os.path.join(_tmp("pipe-"), "out")
+    write_delimited(spark.range(0, 8, 1, 4).select(task("id").alias("task")), path, single_file=True)
+    assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 1
+    assert spark.read.csv(path, header=True).distinct().count() == 4
+
+
 def test_a_changed_text_fails_the_write(spark, monkeypatch):
     from revlens.sources import delimited
 
