@@ -18,6 +18,8 @@ from revlens.functions.joins import broadcast_checked
 
 # Word beginnings that a task keeps in memory; a list with more is left to the join alone.
 MOST_STARTS = 200_000
+# Words that a task keeps in memory, so that texts are cut where they lie; with more, substrings are joined to the list.
+MOST_WORDS = 200_000
 
 
 def _places(words: DataFrame, word: str) -> Callable[[str], Column]:
@@ -63,14 +65,38 @@ def with_matched_terms(rows: DataFrame, text: str, terms: DataFrame, give: str =
     return found.groupBy("_row", *others).agg(F.array_sort(F.collect_set("_given")).alias("matched_terms")).drop("_row")
 
 
+def _cutter(words: list[str]) -> Callable[[str], Column]:
+    """A function of a text column: its cuts into ``words``, as ``cut_words`` gives them."""
+    listed = set(words)
+    lengths: dict[str, set[int]] = {}
+    for word in words:
+        lengths.setdefault(word[0], set()).add(len(word))
+    longest_first = {first: sorted(found, reverse=True) for first, found in lengths.items()}
+
+    def cut(text: str | None) -> list[dict]:
+        at, cuts = 0, []
+        while at < len(text or ""):
+            word = next((text[at:at + n] for n in longest_first.get(text[at], ()) if text[at:at + n] in listed), None)
+            if word:
+                cuts.append({"start": at, "word": word})
+            at += len(word or " ")
+        return cuts
+
+    return F.pandas_udf(lambda texts: texts.map(cut), "array<struct<start:int,word:string>>")
+
+
 def cut_words(texts: DataFrame, key: str, text: str, words: DataFrame, word: str) -> DataFrame:
     """``key, cuts`` for texts that contain a listed word.
 
     Read left to right, each cut is the longest listed word at its place that does not overlap the one
     before; ``cuts`` holds their ``start`` (from 0) and ``word``.  ``key`` names one text.
     """
+    distinct = words.select(F.col(word).alias("word")).where("word != ''").distinct()
+    held = distinct.limit(MOST_WORDS + 1).collect()
+    if len(held) <= MOST_WORDS:
+        return texts.select(key, _cutter([r["word"] for r in held])(text).alias("cuts")).where(F.size("cuts") > 0)
     found = texts.select(key, F.inline(_places(words, word)(text)))
-    listed = broadcast_checked(words.select(F.col(word).alias("word")).distinct())
+    listed = broadcast_checked(distinct)
     matches = found.join(listed, "word").groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("start", (-F.length("word")).alias("longest_first"), "word"))).alias("matches"))
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,word:string>>").alias("cuts"))

@@ -3,6 +3,7 @@
 import pytest
 
 from oracle import assert_same, data_dir, duck
+from revlens.operators import matching
 from revlens.operators.aggregate import rival_mentions
 from revlens.operators.augment import replace_synonyms
 from revlens.operators.matching import cut_words, with_matched_terms
@@ -25,6 +26,20 @@ def test_longest_word_wins_and_cuts_never_overlap_in_a_list_of_150000(spark):
     assert got == {1: [(0, "abcd"), (4, "e"), (5, "ab"), (8, "w149999;")], 2: [(3, "e")]}
 
 
+def test_texts_are_cut_in_place_and_a_longer_list_is_joined_alike(spark, monkeypatch):
+    words = spark.createDataFrame([("ab",), ("abcd",), ("cde",), ("e",), ("𠮷野",), ("",), (None,)], "word string")
+    texts = spark.createDataFrame([(1, "abcdeab𠮷野cd"), (2, "ab"), (3, "zz"), (4, None)], "k int, text string")
+
+    def cuts():
+        found = cut_words(texts, "k", "text", words, "word")
+        return {r.k: [(c.start, c.word) for c in r.cuts] for r in found.collect()}, found._jdf.queryExecution().toString()
+
+    got, plan = cuts()
+    assert got == {1: [(0, "abcd"), (4, "e"), (5, "ab"), (7, "𠮷野")], 2: [(0, "ab")]} and "Join" not in plan and "Exchange" not in plan
+    monkeypatch.setattr(matching, "MOST_WORDS", 2)
+    assert cuts()[0] == got
+
+
 def test_synonyms_spare_protected_words_and_the_car_name(spark):
     draws = spark.createDataFrame([(1, "car", "car fast red.old"), (2, "car", "none")], "draw_id long, car_name string, content string")
     near = spark.createDataFrame([("car", 1, "bus"), ("fast", 1, "quick"), ("red", 1, "blue"), ("old", 1, "aged")],
