@@ -8,6 +8,8 @@ only the pieces that change are put back into the text.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ SYNONYM_PROBABILITY = 0.3
 VARIANTS_PER_ROW = 5
 TEMPLATE_SHARE = 0.6
 SYNONYM_SHARE = 0.4
+# Numbers of the commonest words' vectors that a task keeps in memory, 32 MB in all.
+HELD_VALUES = 4_000_000
 
 
 def extract_templates(labelled: DataFrame, car_models: DataFrame, min_chars: int = MIN_TEMPLATE_CHARS,
@@ -138,19 +142,19 @@ def text_key(text: str):
 
 
 def vocabulary_pieces(texts: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(key, word, n)``: how often each word with a vector is a piece of each distinct text of ``texts (content)``.
+    """``(key, words)``: the pieces of each distinct text of ``texts (content)`` that are words with a vector, repeats included.
 
     Texts are cut as for synonyms: left to right into the longest words.
     """
     distinct = texts.select("content", text_key("content").alias("key")).dropDuplicates(["key"])
-    cuts = cut_words(distinct, "key", "content", vectors, "word")
-    return cuts.select("key", F.explode("cuts.word").alias("word")).groupBy("key", "word").agg(F.count("*").alias("n"))
+    return cut_words(distinct, "key", "content", vectors, "word").select("key", F.col("cuts.word").alias("words"))
 
 
 def piece_weights(pieces: DataFrame, corpus: DataFrame) -> DataFrame:
     """``(word, weight)``: ``ln((N + 1) / (d + 1))`` with d of the N rows of ``corpus (content)`` holding the word."""
     rows = corpus.groupBy(text_key("content").alias("key")).agg(F.count("*").alias("rows"))
-    held = pieces.join(rows, "key", "left").groupBy("word").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("d"))
+    held = pieces.join(rows, "key", "left").select("rows", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("d"))
     return held.select("word", F.log(F.lit(float(corpus.count() + 1)) / (F.col("d") + 1)).alias("weight"))
 
 
@@ -159,16 +163,34 @@ def meaning_similarity(pairs: DataFrame, pieces: DataFrame, weights: DataFrame,
 
     Rare words weigh more.  A text without a weighted word has similarity 0 to any other, itself included.
     """
-    weighted = pieces.join(weights.where("weight > 0"), "word").join(vectors.select("word", array_to_vector("vector").alias("vector")), "word")
-    summed = weighted.select("key", "vector", (F.col("n") * F.col("weight")).alias("weight")).groupBy("key").agg(
-        Summarizer.sum(F.col("vector"), F.col("weight")).alias("sum")).select("key", vector_to_array("sum").alias("sum"))
-
-    def dot(a: str, b: str):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    weighted = weights.where("weight > 0").join(vectors.select("word", F.col("vector").cast("array<double>").alias("vector")), "word")
+    width = (weighted.select(F.size("vector").alias("width")).first() or {"width": 1})["width"]
+    # The commonest words weigh least.
+    held = weighted.orderBy("weight", "word").limit(max(1, HELD_VALUES // max(1, width))).collect()
+    matrix = np.array([[r["weight"] * x for x in r["vector"]] for r in held]).reshape(len(held), width)
+    places = {r["word"]: i for i, r in enumerate(held)}
+    texts, columns = pieces, ["words"]
+    if weighted.count() > len(held):
+        # Vectors of rarer words are added up by text beforehand.
+        common = F.broadcast(pairs.sparkSession.createDataFrame([(word,) for word in places], "word string"))
+        rare = pieces.select("key", F.explode("words").alias("word")).join(weighted.join(common, "word", "left_anti"), "word")
+        sums = rare.groupBy("key").agg(Summarizer.sum(array_to_vector("vector"), F.col("weight")).alias("rest"))
+        texts, columns = pieces.join(sums.select("key", vector_to_array("rest").alias("rest")), "key", "left"), ["words", "rest"]
+
+    def total(words: np.ndarray | None, rest: np.ndarray | None = None) -> np.ndarray:
+        place, n = np.unique([places[w] for w in (() if words is None else words) if w in places], return_counts=True)
+        return n @ matrix[place.astype(int)] + (0.0 if rest is None else rest)
+
+    def cosines(*sides: pd.Series) -> pd.Series:
+        found = []
+        for row in zip(*sides):
+            a, b = total(*row[:len(columns)]), total(*row[len(columns):])
+            length = np.sqrt((a @ a) * (b @ b))
+            found.append(a @ b / length if length > 0 else 0.0)
+        return pd.Series(found, dtype=float)
 
     found = pairs.withColumns({"_a": text_key("source_content"), "_b": text_key("content")})
     for side in ("_a", "_b"):
-        found = found.join(summed.select(F.col("key").alias(side), F.col("sum").alias(f"{side}_sum")), side, "left")
-    length = F.sqrt(dot("_a_sum", "_a_sum") * dot("_b_sum", "_b_sum"))
-    cosine = F.when(length > 0, dot("_a_sum", "_b_sum") / length)
-    return found.select(*pairs.columns, F.coalesce(cosine, F.lit(0.0)).alias("similarity"))
+        found = found.join(texts.select(F.col("key").alias(side), *[F.col(c).alias(side + c) for c in columns]), side, "left")
+    sides = [side + c for side in ("_a", "_b") for c in columns]
+    return found.select(*pairs.columns, F.pandas_udf(cosines, "double")(*sides).alias("similarity"))

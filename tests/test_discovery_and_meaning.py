@@ -1,10 +1,13 @@
 """Discovered words against the reference query, and similarity of meaning against plain NumPy sums."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from oracle import assert_same, data_dir, duck
 from revlens.operators import augment as aug
+from revlens.operators.discovery import string_counts
 from revlens.plans import augmentation, text_jobs
 
 
@@ -25,6 +28,28 @@ def test_discovery_finds_long_words_and_leaves_stop_words_out(spark, tmp_path):
     assert text_jobs.discover_words(texts.limit(0), none, f"{tmp_path}/c").count() == 0
 
 
+def test_long_runs_are_counted_whole_and_each_place_once(spark):
+    """A made-up run of 600 characters."""
+    run = "".join(chr(0x4E00 + i % 7 * (i % 5)) for i in range(600))
+    counts = string_counts(spark.createDataFrame([(run,), ("的",)], "text string"), 3)
+    expected = Counter(run[i:i + n] for i in range(600) for n in (1, 2, 3) if i + n <= 600) + Counter("的")
+    assert {r["word"]: r["n"] for r in counts.collect()} == expected
+    # Places are counted before their shorter strings are written out.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+
+
+@pytest.mark.parametrize("held", [2, 4, 100])
+def test_meaning_is_the_same_however_many_vectors_a_task_keeps(spark, monkeypatch, held):
+    table = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.5, 1.0]), ("c", [0.0, -1.0])], "word string, vector array<float>")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0)], "word string, weight double")
+    pairs = spark.createDataFrame([("ab", "ba"), ("a", "c"), ("ab", "a"), ("c", "cc")], "source_content string, content string")
+    pieces = aug.vocabulary_pieces(pairs.select("content").union(pairs.select("source_content")), table)
+    monkeypatch.setattr(aug, "HELD_VALUES", held)
+    found = aug.meaning_similarity(pairs, pieces, weights, table)
+    assert {(r.source_content, r.content): r.similarity for r in found.collect()} == pytest.approx(
+        {("ab", "ba"): 1.0, ("a", "c"): 0.0, ("ab", "a"): 0.5**0.5, ("c", "cc"): 1.0})
+
+
 def test_meaning_weighs_rare_words_and_ignores_order(spark):
     vectors = {"ab": [1.0, 0.0], "a": [0.0, 1.0], "c": [1.0, 1.0], "d": [-1.0, 0.5], "z": [3.0, 3.0]}
     corpus = ["abc", "abc", "c", "acz", "z", "dz", "z"]
