@@ -28,6 +28,16 @@ def leaf(*ids: Column | str) -> Column:
     return F.pmod(F.xxhash64(*ids), F.lit(LEAVES)).cast("int")
 
 
+def held_leaves() -> Column:
+    """Aggregate ``held``: the leaves of a group's rows as the bits of one number."""
+    return F.bit_or(F.expr("shiftleft(1L, leaf)")).alias("held")
+
+
+def leaves_in(held: str) -> Column:
+    """The array of leaves that the bits of ``held`` stand for."""
+    return F.filter(F.sequence(F.lit(0), F.lit(LEAVES - 1)), lambda i: F.getbit(held, i) == 1)
+
+
 def join_by_leaf(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join group results to member rows on ``keys`` without a hot key.
 

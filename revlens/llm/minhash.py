@@ -2,9 +2,10 @@
 
 A signature is a one-permutation MinHash: each shingle is hashed once, into one
 of 64 bins that keep their smallest value; an empty bin borrows from the next
-filled one.  Pieces that agree on all rows of a band share a bucket.  Two bits of every
-bin are kept as a sketch, and pairs whose sketches are too far apart for the
-wanted similarity are passed over.  Pieces that fill few bins have no sketch and are always compared.
+filled one.  Pieces that agree on all rows of a band share a bucket.  Those that do get a
+map of their shingles: each shingle flips one of 1,024 bits.  Two maps differ in no more bits than the
+pieces do in shingles, so pairs whose maps are too far apart for the wanted similarity are
+passed over, and no alike pair is among them.
 
 Equal pieces are collapsed first.  In each bucket the most frequent piece is the
 hub, and every other one is compared with it.  Two pieces that hubs connect, in this
@@ -26,17 +27,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.common import join_by_leaf, leaf, unused, written
+from revlens.llm.common import held_leaves, join_by_leaf, leaf, leaves_in, unused, written
 from revlens.llm.components import connected_components
 
 BINS = 64
 EMPTY = np.uint32(0xFFFFFFFF)
-# Bins that a piece must fill to have a sketch: with fewer, the sketch distance of alike pieces varies too much.
-FILLED = 32
-# Standard errors that the sketch distance of an alike pair may lie above its mean, for pieces that just have a sketch.
-ERRORS = 3.5
-# Shingles hashed at once.
+# 64-bit words of a shingle map.
+MAP_WORDS = 16
+# Shingles hashed at once, and pieces at most.
 BLOCK = 1_000_000
+PIECES = 2_000
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,9 @@ class Resemblance:
     least: int = 1
 
     @property
-    def most_different(self) -> int:
-        """Bins in which the sketches of an alike pair differ at most: unequal values agree in two bits one time in four.
-
-        The error is that of ``FILLED`` draws, the fewest that a sketch stands for.
-        """
-        apart = 1 - self.similarity
-        return round(0.75 * BINS * (apart + ERRORS * (apart * self.similarity / FILLED) ** 0.5))
+    def most_different(self) -> float:
+        """The share of both pieces' shingles that only one of them has, at most, in an alike pair."""
+        return (1 - self.similarity) / (1 + self.similarity)
 
     def normalise(self, piece: str) -> str:
         return " ".join(piece.lower().split())
@@ -110,49 +106,73 @@ def _mix32(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _minima(pieces: list[str], how: Resemblance) -> np.ndarray:
-    """The smallest shingle hash of each piece in each bin."""
-    found = np.full(len(pieces) * BINS, EMPTY, dtype=np.uint32)
+def _hashed(pieces: list[str], how: Resemblance, factor: int, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of a piece and a hash for each of its shingles, in order, a block of whole pieces at a time."""
     elements = [how.elements(p) for p in pieces]
     sizes = np.array([len(e) for e in elements])
     ends = np.cumsum(sizes)
     at = 0
     while at < len(pieces):
-        # Whole pieces, at least one, up to a block of elements.
-        upto = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + BLOCK, side="right")))
-        stream = np.concatenate(elements[at:upto])
-        hashes = np.zeros(len(stream) - how.shingle + 1, dtype=np.uint32)
-        for k in range(how.shingle):
-            hashes *= np.uint32(0x9E3779B1)
-            hashes += stream[k:k + len(hashes)]
-        owner = np.repeat(np.arange(at * BINS, upto * BINS, BINS), sizes[at:upto])
+        # At least one piece, up to a block of elements.
+        upto = min(max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + BLOCK, side="right"))), at + PIECES)
+        stream = np.concatenate(elements[at:upto]).astype(kind)
+        # Hashes of longer stretches come from two of half the length.
+        hashes, length = stream, 1
+        for bit in f"{how.shingle:b}"[1:]:
+            hashes = hashes[:-length] * kind(pow(factor, length, 2**(8 * stream.itemsize))) + hashes[length:]
+            length *= 2
+            if bit == "1":
+                hashes = hashes[:-1] * kind(factor) + stream[length:]
+                length += 1
+        owner = np.repeat(np.arange(at, upto), sizes[at:upto])
         # Shingles that would run into the next piece are left out.
         inside = owner[:len(hashes)] == owner[how.shingle - 1:]
-        hashes = _mix32(hashes[inside])
-        np.minimum.at(found, owner[:len(inside)][inside] + (hashes >> np.uint32(26)), hashes & np.uint32(0x03FFFFFF))
+        yield owner[:len(inside)][inside], hashes[inside]
         at = upto
+
+
+def _minima(pieces: list[str], how: Resemblance) -> np.ndarray:
+    """The smallest shingle hash of each piece in each bin."""
+    found = np.full(len(pieces) * BINS, EMPTY, dtype=np.uint32)
+    for owner, hashes in _hashed(pieces, how, 0x9E3779B1, np.uint32):
+        hashes = _mix32(hashes)
+        np.minimum.at(found, owner * BINS + (hashes >> np.uint32(26)), hashes & np.uint32(0x03FFFFFF))
     return found.reshape(len(pieces), BINS)
 
 
-def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ma.MaskedArray]:
-    """Band keys and sketch (two words of one bit per bin, masked if too few bins are filled) of each normalised piece."""
+def signatures(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of each normalised piece, and the smallest shingle hash in each of its bins."""
     minima = _minima(pieces, how)
     # Empty bins borrow from the next filled bin, going round.
     place = np.where(minima == EMPTY, 2 * BINS, np.arange(BINS))
     place = np.concatenate([place, np.where(place < BINS, place + BINS, place)], axis=1)
     source = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :BINS]
     values = _mix32(np.take_along_axis(minima, source % BINS, axis=1) + ((source - np.arange(BINS)).astype(np.uint32) << np.uint32(26)) + np.uint32(1))
-    sketch = np.stack([np.packbits((values >> np.uint32(k)) & np.uint32(1), axis=1).view(np.int64)[:, 0] for k in range(2)], axis=1)
     keys = np.zeros((len(pieces), how.bands), dtype=np.uint64) + np.arange(how.bands, dtype=np.uint64)
     # Each band takes adjacent bins: in short pieces these mostly borrow the same value, so one changed shingle breaks few bands.
     for row in range(how.rows):
         keys = _mix(keys * np.uint64(31) + values[:, row:how.bands * how.rows:how.rows])
-    few = (minima != EMPTY).sum(axis=1) < FILLED
-    return keys.view(np.int64), np.ma.array(sketch, mask=np.stack([few, few], axis=1))
+    return keys.view(np.int64), minima
+
+
+def shingle_maps(pieces: list[str], how: Resemblance) -> tuple[np.ndarray, np.ndarray]:
+    """How many different shingles each normalised piece has, and their map: every shingle flips one bit."""
+    sizes, maps, bits = [np.empty(0, np.int64)], [np.empty((0, MAP_WORDS), np.int64)], 64 * MAP_WORDS
+    for owner, hashes in _hashed(pieces, how, 0x9E3779B97F4A7C15, np.uint64):
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        for start, end in pairwise([*starts, len(owner)]):
+            hashes[start:end].sort()
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        new[starts] = True
+        owner = owner[new] - owner[0]
+        flips = np.bincount(owner * bits + (_mix(hashes[new]) >> np.uint64(32)).astype(np.int64) % bits, minlength=len(starts) * bits)
+        sizes.append(np.bincount(owner))
+        maps.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(-1, MAP_WORDS))
+    return np.concatenate(sizes), np.concatenate(maps)
 
 
 def _signed(docs: DataFrame, how: Resemblance, spans: bool) -> DataFrame:
-    """``doc_id, line, digest, bands, sketch_0, sketch_1`` of every piece, and with ``spans`` its line's ``start`` and ``end``."""
+    """``doc_id, line, digest, bands`` of every piece, and with ``spans`` its line's ``start`` and ``end``."""
     places = ["start", "end"] if spans else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,24 +184,24 @@ def _signed(docs: DataFrame, how: Resemblance, spans: bool) -> DataFrame:
                 if not found:
                     continue
                 row, line, texts = zip(*found)
-                keys, sketch = signatures(list(texts), how)
+                keys, _ = signatures(list(texts), how)
                 bounds = [line_bounds(t) for t in whole_texts] if spans else []
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(line, pa.int32()),
                      pa.array([xxhash.xxh3_128_digest(t) for t in texts], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, how.bands), pa.int32()), pa.array(keys.ravel())),
-                     *[pa.array(sketch.data[:, k], mask=sketch.mask[:, k]) for k in range(2)],
                      *[pa.array([bounds[i][n][side] for i, n in zip(row, line)], pa.int32()) for side in range(len(places))]],
-                    ["doc_id", "line", "digest", "bands", "sketch_0", "sketch_1", *places])
+                    ["doc_id", "line", "digest", "bands", *places])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(run, ", ".join([f"doc_id {kind}, line int, digest binary, bands array<long>, sketch_0 long, sketch_1 long",
+            .mapInArrow(run, ", ".join([f"doc_id {kind}, line int, digest binary, bands array<long>",
                                         *[f"{c} int" for c in places]])))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, how: Resemblance) -> DataFrame:
-    """``(id, piece)`` of the wanted pieces, read from the documents that hold them."""
+    """``(id, piece, size, map_0, map_1, ...)`` of the wanted pieces, read from the documents that hold them."""
+    columns = [f"map_{k}" for k in range(MAP_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,10 +213,13 @@ def _texts(docs: DataFrame, wanted: DataFrame, how: Resemblance) -> DataFrame:
                     # A doc_id may be repeated with another text.
                     if piece is not None and xxhash.xxh3_128_digest(piece) == place["digest"]:
                         ids.append(place["id"]), texts.append(piece)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], ["id", "piece"])
+            sizes, maps = shingle_maps(texts, how)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(sizes), *[pa.array(c) for c in maps.T]],
+                                             ["id", "piece", "size", *columns])
 
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "digest", "id")).alias("places"))
-    return docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(run, "id long, piece string")
+    return docs.select("doc_id", "text").join(places, "doc_id").select("text", "places").mapInArrow(
+        run, ", ".join(["id long, piece string, size long", *[f"{c} long" for c in columns]]))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, how: Resemblance) -> DataFrame:
@@ -228,26 +251,27 @@ def near_copies(docs: DataFrame, how: Resemblance, spans: bool = False) -> DataF
     place = ["doc_id", "line", *(["start", "end"] if spans else [])]
     rows = written(_signed(docs, how, spans).withColumn("leaf", leaf("doc_id", "line")), "pieces")
     distinct = written(rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first"),
-                                                  *[F.first(c).alias(c) for c in ("bands", "sketch_0", "sketch_1")],
-                                                  F.collect_set("leaf").alias("leaves"))
+                                                  F.first("bands").alias("bands"), held_leaves())
+                       .withColumn("leaves", leaves_in("held")).drop("held")
                        .withColumn("id", F.monotonically_increasing_id()), "distinct_pieces")
     bucket = Window.partitionBy("band").orderBy(F.desc("copies"), "id")
     met = (distinct.select("id", F.col("copies").cast("int").alias("copies"), F.explode("bands").alias("band"))
            .withColumn("hub", F.first("id").over(bucket)).where("id != hub").select("band", "hub", "id"))
-    for role in ("hub", "id"):
-        sketch = distinct.select(F.col("id").alias(role), F.struct("sketch_0", "sketch_1").alias(f"{role}_sketch"))
-        met = met.join(sketch, role)
     met = written(met, "buckets")
     named = met.select("id").union(met.select("hub")).distinct()
     texts = written(_texts(docs, distinct.join(named, "id").select("id", "digest", "first.*"), how), "piece_texts")
+    words = [f"map_{k}" for k in range(MAP_WORDS)]
+
+    def mapped(rows: DataFrame, role: str) -> DataFrame:
+        return rows.join(texts.select(F.col("id").alias(role), F.struct("size", *words).alias(f"{role}_map")), role)
 
     def may_match(one: str, other: str):
-        apart = F.col(f"{one}.sketch_0").bitwiseXOR(F.col(f"{other}.sketch_0")).bitwiseOR(
-            F.col(f"{one}.sketch_1").bitwiseXOR(F.col(f"{other}.sketch_1")))
-        return F.coalesce(F.bit_count(apart) <= how.most_different, F.lit(True))
+        apart = sum(F.bit_count(F.col(f"{one}.{w}").bitwiseXOR(F.col(f"{other}.{w}"))) for w in words)
+        # The small addition is for rounding.
+        return apart <= how.most_different * (F.col(f"{one}.size") + F.col(f"{other}.size")) + 1e-6
 
-    hubs = met.where(may_match("hub_sketch", "id_sketch")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    with_hub = written(_alike(hubs, texts, how), "hub_links")
+    hubs = mapped(mapped(met.select("hub", "id").distinct(), "hub"), "id").where(may_match("hub_map", "id_map"))
+    with_hub = written(_alike(hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")), texts, how), "hub_links")
 
     # Pieces that the hubs of any buckets connect need no comparison with one another, so in each
     # bucket only those outside the hub's group still meet the rest.
@@ -257,11 +281,12 @@ def near_copies(docs: DataFrame, how: Resemblance, spans: bool = False) -> DataF
         group = near_hub.select(F.col("node").alias(role), F.col("component").alias(f"{role}_group"))
         return pairs.join(group, role, "left").withColumn(f"{role}_group", F.coalesce(f"{role}_group", role))
 
-    outside = (grouped(grouped(met, "hub"), "id").where("id_group != hub_group").select("band", "id", "id_group", "id_sketch"))
-    other = met.select("band", F.col("id").alias("other"), F.col("id_sketch").alias("other_sketch"))
-    near = outside.join(other, "band").where((F.col("id") != F.col("other")) & may_match("id_sketch", "other_sketch"))
-    rest = (grouped(near, "other").where("id_group != other_group")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    members = written(grouped(grouped(met, "hub"), "id"), "bucket_groups")
+    outside = members.where("id_group != hub_group").select("band", "id", "id_group")
+    other = (members.join(outside.select("band").distinct(), "band", "left_semi")
+             .select("band", F.col("id").alias("other"), F.col("id_group").alias("other_group")))
+    near = mapped(outside, "id").join(mapped(other, "other"), "band").where((F.col("id_group") != F.col("other_group")) & may_match("id_map", "other_map"))
+    rest = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     links = with_hub.unionByName(_alike(rest, texts, how))
 
     groups = connected_components(links, "a", "b")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.common import LEAVES, join_by_leaf, leaf, written
+from revlens.llm.common import held_leaves, join_by_leaf, leaf, leaves_in, written
 from revlens.llm.minhash import Resemblance, near_copies
 
 # Five-word shingles.  At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8^4)^14 = 0.999.
@@ -95,9 +95,8 @@ def _of_each(docs: DataFrame, find: Callable[..., tuple[np.ndarray, ...] | None]
 
 def _repeated(rows: DataFrame, key: str, *found) -> DataFrame:
     """Each ``key`` that occurs more than once, with its ``copies``, its ``leaves`` and the aggregates ``found``."""
-    held = F.bit_or(F.expr("shiftleft(1L, leaf)")).alias("held")
-    leaves = F.filter(F.sequence(F.lit(0), F.lit(LEAVES - 1)), lambda i: F.getbit("held", i) == 1)
-    return rows.groupBy(key).agg(F.count("*").alias("copies"), held, *found).where("copies > 1").withColumn("leaves", leaves).drop("held")
+    return (rows.groupBy(key).agg(F.count("*").alias("copies"), held_leaves(), *found).where("copies > 1")
+            .withColumn("leaves", leaves_in("held")).drop("held"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

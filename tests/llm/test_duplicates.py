@@ -200,6 +200,21 @@ def test_alike_short_lines_are_all_compared(spark):
     assert got == {(2 * i + 1, 2 * i) for i in range(len(pairs))}
 
 
+def test_large_family_of_unlike_variants_is_hardly_compared(spark, monkeypatch):
+    rng = random.Random(14)
+    line = words(rng, 60)
+    # Made-up variants of one line: each differs from any other in about eight words, too many to be alike.
+    changed = [[w if rng.random() > 0.07 else words(rng, 1)[0] for w in line] for _ in range(80)]
+    rows = [(i, " ".join(c), *[None] * 6) for i, c in enumerate(changed)]
+    compared = []
+    alike = minhash._alike
+    monkeypatch.setattr(minhash, "_alike", lambda pairs, *rest: compared.append(pairs.count()) or alike(pairs, *rest))
+    got = {(r["doc_id"], r["line"], r["kept_doc_id"], r["kept_line"]) for r in repeated_lines(documents(spark, rows)).collect()}
+    links = sum(len(a & b) >= 0.8 * len(a | b) for a, b in combinations([LINES.shingles(LINES.normalise(r[1])) for r in rows], 2))
+    assert got == brute_force_copies(rows, LINES)
+    assert sum(compared) <= 1.2 * links + 20
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     for found in (simhash.simhash_components(none), exact.exact_groups(none), exact.drop_copies(none), repeated_lines(none), repeated_passages(none), repeated_spans(none)):
