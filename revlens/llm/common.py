@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.session import new_run_dir
+from revlens.sources.tables import remove_folder
 
 # A group's rows are spread over this many leaves by row, so that one group holding
 # a third of a table still meets its group-level result in many tasks.
 LEAVES = 64
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
+def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder, or in ``folder``, and read back.
 
-    This cuts lineage: a lost executor costs a re-read, not a recomputation.
+    This cuts lineage: a lost executor costs a re-read, not a recomputation.  The shuffle files
+    of the write are of no more use then, and Spark is told to remove them at its end.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, f"scratch/{name}")
-    df.write.parquet(path)
+    path = f"{folder}/{name}" if folder else new_run_dir(spark, f"scratch/{name}")
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``written`` for tables that are needed only inside the ``with`` block; their new folder is removed at its end."""
+    folder = new_run_dir(spark, "scratch/steps")
+    try:
+        yield lambda df, name: written(df, name, folder)
+    finally:
+        remove_folder(spark, folder)
+
+
 def leaf(*ids: Column | str) -> Column:
     """The leaf (0 to LEAVES - 1) of a row, from its own identifiers only."""
     return F.pmod(F.xxhash64(*ids), F.lit(LEAVES)).cast("int")

@@ -39,6 +39,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, join_path(path, "_SUCCESS"))

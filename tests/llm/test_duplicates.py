@@ -10,10 +10,11 @@ import pytest
 import xxhash
 from helpers import documents, odd_documents, words
 
-from revlens.llm import exact, minhash, simhash
+from revlens.llm import common, exact, minhash, passages, simhash
 from revlens.llm.components import connected_components
 from revlens.llm.lines import LINES, repeated_lines
 from revlens.llm.passages import PASSAGES, repeated_passages, repeated_runs, repeated_spans
+from revlens.sources.tables import path_exists
 
 
 def union_find(nodes, links):
@@ -172,6 +173,28 @@ def test_runs_match_brute_force(spark):
     assert len(want) > 1000 and got == want
 
 
+def test_copies_of_a_text_are_not_compared_run_by_run(spark, monkeypatch):
+    """Thirty copies of a made-up text of 300 words and one with a changed word."""
+    words = [f"w{i * i % 977}" for i in range(300)]
+    texts = [" ".join(words)] * 30 + [" ".join([*words[:150], "changed", *words[151:]])]
+    write, rows, folders = common.written, {}, set()
+
+    def counted(df, name, folder=None):
+        table = write(df, name, folder)
+        rows[name] = table.count()
+        folders.add(folder)
+        return table
+
+    monkeypatch.setattr(common, "written", counted)
+    monkeypatch.setattr(passages, "written", counted)
+    found = {(r["doc_id"], r["start"], r["end"]) for r in repeated_runs(documents(spark, [(i, t, *[None] * 6) for i, t in enumerate(texts)])).collect()}
+    size, before, after = len(texts[0]), len(" ".join(words[:150])), len(" ".join(words[151:]))
+    assert found == {(i, 0, size) for i in range(1, 30)} | {(30, 0, before), (30, len(texts[30]) - after, len(texts[30]))}
+    assert rows["runs"] < 2 * len(words)
+    # Tables on the way are removed.
+    assert not any(path_exists(spark, f) for f in folders if f)
+
+
 def short_pairs():
     """Made-up short lines, each with one that differs in its last characters or first ones and is just alike."""
     rng = random.Random(13)
