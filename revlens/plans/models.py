@@ -325,6 +325,8 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
     if own_model and not committed(spark, f"{model_path}/class_sizes"):
         train_scoring_model(spark, source).save(model_path)
     model = clf.NaiveBayesModel.load(spark, model_path)
+    # Batches grow in number with the comments and the model with its training set: were it broadcast, each batch would send all of it through the driver.
+    model = clf.NaiveBayesModel(model.token_counts.hint("merge"), model.class_sizes)
     n_batches = max(1, -(-n_todo // batch_size))
     batches = f"{output}/pending/run={stamp}"
     todo.select("comment_id", "source_table", "entity_id", "text", "likes", "replies",

@@ -62,6 +62,19 @@ def test_released_model_scores_the_pending_comments(spark, monkeypatch):
     assert set(used) == {f"{out}/model"} and steps["rescored_rows"] > 0
 
 
+def test_batches_do_not_send_the_model_through_the_driver(spark, monkeypatch):
+    score, plans = models.score_pending, []
+
+    def noted(*args):
+        scores = score(*args)
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        return scores
+
+    monkeypatch.setattr(models, "score_pending", noted)
+    models.run_incremental_scoring(spark, data_dir("sf0.001"), new_run_dir(spark, "test_model_joins"), batch_size=400)
+    assert len(plans) > 1 and all("SortMergeJoin [token" in p for p in plans)
+
+
 def test_shipped_threshold_needs_no_cluster_file():
     assert models.decision_threshold(None) == 0.4
 
