@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revlens.session import run_stamp
 from revlens.sources.tables import latest_version, list_children, publish
@@ -47,13 +48,25 @@ class BucketTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def touched(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the keys of ``rows``, at most as many as the table has."""
+        """The buckets that hold the keys of ``rows``, at most as many as the table has; none, without a look at ``rows``, while it is empty."""
+        if not any(r["path"] for r in self._files()):
+            return []
         return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The current rows, or those of some buckets only; no other file is opened."""
-        paths = [r["path"] for r in self._files() if r["path"] and (buckets is None or r["bucket"] in buckets)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return self._rows([r["path"] for r in self._files() if r["path"] and (buckets is None or r["bucket"] in buckets)])
+
+    def rewritten(self, batch: int) -> DataFrame:
+        """The current rows of the buckets that ``batch`` was the last to write."""
+        return self._rows([r["path"] for r in self._files() if r["path"] and r["batch"] == batch])
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        # Known to be empty when a query is planned, so that joins with it cost nothing.
+        columns = [F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(self.schema)]
+        return self.spark.range(1).where(F.lit(False)).select(*columns)
 
     def replace(self, rows: DataFrame, buckets: list[int], batch: int) -> None:
         """Make ``rows`` the whole content of ``buckets``, as the result of ``batch``."""
@@ -61,7 +74,7 @@ class BucketTable:
         # One task and one file per bucket.
         rows.withColumn("bucket", self.bucket()).repartition("bucket").write.partitionBy("bucket").parquet(folder)
         written = {int(n.split("=")[1]) for n in list_children(self.spark, folder) if n.startswith("bucket=")}
-        files = [(r["bucket"], r["path"], batch) for r in self._files() if r["path"] and r["bucket"] not in buckets]
+        files = [(r["bucket"], r["path"], r["batch"]) for r in self._files() if r["path"] and r["bucket"] not in buckets]
         files += [(b, f"{folder}/bucket={b}", batch) for b in sorted(written)]
         # The first row names the batch even while the table is empty.
         publish(self.spark.createDataFrame([(-1, None, batch), *files], _FILES).coalesce(1), f"{self.root}/files")

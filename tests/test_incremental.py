@@ -31,6 +31,11 @@ def test_bucket_table_rewrites_only_touched_buckets(spark):
     assert table.last_batch() == 2 and table.read().count() == 49 and not table.lacks(2)
 
 
+def test_rows_for_an_empty_bucket_table_are_not_read_twice(spark):
+    table = BucketTable(spark, _tmp("empty-"), ["k"], "k int, n bigint", 8)
+    assert table.touched(spark.range(3).select(F.raise_error(F.lit("read for its buckets")).cast("int").alias("k"))) == []
+
+
 def test_label_snapshot_is_current_after_every_batch(spark):
     folder = data_dir("sf0.001")
     raw = spark.read.parquet(f"{folder}/review_comments.parquet")
@@ -85,6 +90,21 @@ def test_results_equal_a_rebuild_after_every_run(spark, feeds):
         assert_same(streams.result_rows(spark, output, cars), con, streams.INCREMENTAL_RESULTS_SQL)
 
 
+def test_a_relabelled_comment_leaves_other_buckets_unread(spark, feeds):
+    _, raw, updates, _, _ = feeds
+    source, output = _tmp("relabel-feed-"), _tmp("relabel-out-")
+    few = raw.where("sentiment_analysis_results = 0 and car_id is not null").orderBy("id").limit(60)
+    few.write.parquet(f"{source}/comments0")
+    updates.limit(0).write.parquet(f"{source}/updates0")
+    _run(spark, feeds, source, output)
+    # An update made up for the test.
+    one = few.limit(1).selectExpr("bigint(1) as update_id", "id as comment_id", "1 as new_label", "'review' as origin", "crawled_at as updated_at")
+    one.select([F.col(c.name).cast(c.dataType) for c in updates.schema]).write.parquet(f"{source}/updates1")
+    changes = _run(spark, feeds, source, output).label_changes(1)
+    assert sorted((r["label"], r["n"]) for r in changes.collect()) == [(0, -1), (1, 1)]
+    assert len(changes.inputFiles()) == 1 and "/batch=1/" in changes.inputFiles()[0]
+
+
 def test_results_survive_a_stop_between_tables(spark, feeds, monkeypatch):
     folder, raw, updates, _, _ = feeds
     source, output = _tmp("stopped-feed-"), _tmp("stopped-out-")
