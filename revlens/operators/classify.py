@@ -61,6 +61,10 @@ class NaiveBayesModel:
         sizes = self.class_sizes.unionByName(other.class_sizes).groupBy("label").agg(F.sum("n").alias("n"))
         return NaiveBayesModel(counts, sizes)
 
+    def kept_on_executors(self) -> "NaiveBayesModel":
+        """The model for scoring without a broadcast, which would send all of it through the driver for every batch of rows."""
+        return NaiveBayesModel(self.token_counts.hint("merge"), self.class_sizes)
+
     def save(self, path: str) -> None:
         self.token_counts.write.mode("errorifexists").parquet(f"{path}/token_counts")
         self.class_sizes.write.mode("errorifexists").parquet(f"{path}/class_sizes")
@@ -74,8 +78,9 @@ def fit_naive_bayes(train: DataFrame, stopwords: DataFrame, text_col: str = "con
                     label_col: str = "label", engagement: bool = False, max_tokens: int | None = None) -> NaiveBayesModel:
     """Count tokens per class over labelled training rows."""
     rows = train.filter(F.col(label_col).isNotNull())
+    # The labels are as many as the training rows: a merge join keeps them on the executors.
     toks = model_tokens(rows, text_col, stopwords, id_col, engagement, max_tokens).join(
-        rows.select(id_col, F.col(label_col).alias("_label")), id_col)
+        rows.select(id_col, F.col(label_col).alias("_label")).hint("merge"), id_col)
     counts = toks.groupBy("token").agg(*[F.count_if(F.col("_label") == k).cast("bigint").alias(f"c{k}")
                                          for k in LABELS])
     sizes = rows.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n"))

@@ -277,15 +277,20 @@ def write_label_snapshot(spark: SparkSession, comments: DataFrame, output: str)
                     ).write.mode("errorifexists").parquet(f"{output}/snapshots/run={stamp}")
 
 
+# Pending rows that are scored and committed together, unless that makes more batches than this: every batch reads the whole model.
+BATCH_ROWS = 200_000
+MAX_BATCHES = 8
+
+
 def run_incremental_scoring(spark: SparkSession, source: str, output: str, model_version: str = "nb-v1",
-                            batch_size: int = 200_000, max_retries: int = 3,
+                            batch_size: int | None = None, max_retries: int = 3,
                             threshold_config: str | None = None, model_path: str | None = None) -> DataFrame:
     """Score every comment without a label and write the labels back, resuming after a stop.
 
     Rows are validated before the name prefix is added: pending rows without
     text go to ``quarantine`` (table, reason, id).  The rest are written once,
-    in batches of about ``batch_size`` rows by hash, and each batch reads its own
-    part; its scores are a committed folder, so a restart skips committed rows
+    in batches of about ``batch_size`` rows by hash (by default 200,000, or an eighth of the
+    rows if that is more), and each batch reads its own part; its scores are a committed folder, so a restart skips committed rows
     and a run with no pending rows writes nothing.  If batches fail
     ``max_retries`` times, their rows are recorded in ``dead_letter`` and the job
     fails once the others are done.  Finally a new labelled snapshot is written, also by a
@@ -324,10 +329,8 @@ def run_incremental_scoring(spark: SparkSession, source: str, output: str, model
     model_path = model_path or f"{output}/models/{model_version}"
     if own_model and not committed(spark, f"{model_path}/class_sizes"):
         train_scoring_model(spark, source).save(model_path)
-    model = clf.NaiveBayesModel.load(spark, model_path)
-    # Batches grow in number with the comments and the model with its training set: were it broadcast, each batch would send all of it through the driver.
-    model = clf.NaiveBayesModel(model.token_counts.hint("merge"), model.class_sizes)
-    n_batches = max(1, -(-n_todo // batch_size))
+    model = clf.NaiveBayesModel.load(spark, model_path).kept_on_executors()
+    n_batches = max(1, -(-n_todo // (batch_size or max(BATCH_ROWS, -(-n_todo // MAX_BATCHES)))))
     batches = f"{output}/pending/run={stamp}"
     todo.select("comment_id", "source_table", "entity_id", "text", "likes", "replies",
                 F.pmod(F.xxhash64("comment_id"), F.lit(n_batches)).cast("int").alias("batch")
@@ -479,9 +482,9 @@ def run_model_release_cycle(spark: SparkSession, source: str, output: str, seed:
     valid = split.filter(F.col("split") == "validation")
     model = clf.fit_naive_bayes(train, no_stopwords(spark), engagement=True)
     model.save(f"{output}/model")
-    model = clf.NaiveBayesModel.load(spark, f"{output}/model")
+    model = clf.NaiveBayesModel.load(spark, f"{output}/model").kept_on_executors()
     scored = clf.score_naive_bayes(model, valid, no_stopwords(spark), engagement=True).join(
-        valid.select("id", "label"), "id")
+        valid.select("id", "label").hint("merge"), "id")
     scored.write.mode("errorifexists").parquet(f"{output}/validation_scores")
     scored = spark.read.parquet(f"{output}/validation_scores")
     sweep = mt.threshold_sweep(scored, list(THRESHOLD_GRID)).collect()

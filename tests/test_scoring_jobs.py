@@ -75,6 +75,19 @@ def test_batches_do_not_send_the_model_through_the_driver(spark, monkeypatch):
     assert len(plans) > 1 and all("SortMergeJoin [token" in p for p in plans)
 
 
+def test_batches_grow_with_the_pending_comments(spark, monkeypatch):
+    monkeypatch.setattr(models, "BATCH_ROWS", 10, raising=False)
+    out = new_run_dir(spark, "test_batches")
+    assert models.run_incremental_scoring(spark, data_dir("sf0.001"), out).count() > 10 * 8
+    assert len(models.list_children(spark, f"{out}/scores")) == 8
+
+
+def test_training_labels_stay_on_the_executors(spark):
+    rows = spark.createDataFrame([(1, "座椅舒服", 1), (2, "座椅很差", 0)], "id long, content string, label int")
+    plan = clf.fit_naive_bayes(rows, models.no_stopwords(spark)).token_counts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id" in plan
+
+
 def test_shipped_threshold_needs_no_cluster_file():
     assert models.decision_threshold(None) == 0.4
 
